@@ -64,6 +64,9 @@ def lookup_join(
     keys = list(on)
     if fits_broadcast(lookup if no_larger_than is None else no_larger_than):
         return facts.join(F.broadcast(lookup), keys, how)
+    if facts.isStreaming:
+        # Its keys cannot be counted in advance; the size of a micro-batch bounds them instead.
+        return facts.join(lookup, keys, how)
 
     hot = F.broadcast(_hot_keys(facts, keys))
     salts = F.coalesce("_salts", F.lit(1))
