@@ -22,6 +22,21 @@ def is_whole_duration(name: str) -> Column:
     return F.col(name).isNotNull() & F.col(name).rlike(DURATION_PREFIX + r"\z")
 
 
+def _any_units(name: str) -> Column:
+    total = F.lit(0.0)
+    for group, minutes in enumerate(UNIT_MINUTES, start=1):
+        digits = F.concat(F.lit("0"), F.regexp_extract(name, DURATION_PREFIX, group))
+        total += digits.cast("double") * minutes
+    return total
+
+
+def _hours_and_minutes(name: str) -> Column:
+    """Nearly all durations read ``PTnHnM``; cutting those up is much cheaper than capturing."""
+    hours = F.substring(F.substring_index(name, "H", 1), 3, 6).cast("int")
+    minutes = F.substring_index(F.substring_index(name, "M", 1), "H", -1).cast("int")
+    return F.when(F.col(name).rlike("^PT[0-9]{1,6}H[0-9]{1,6}M"), hours * 60 + minutes)
+
+
 def minutes_of(name: str, *, strict: bool = False, fail: bool = False) -> Column:
     """A duration's length in minutes, as a double.
 
@@ -29,10 +44,7 @@ def minutes_of(name: str, *, strict: bool = False, fail: bool = False) -> Column
     is ignored (``PT1H30M45S`` is 90, ``P2W`` is 0) unless ``strict``. Text that cannot be read
     gives null, or stops the job with ``fail``.
     """
-    total = F.lit(0.0)
-    for group, minutes in enumerate(UNIT_MINUTES, start=1):
-        digits = F.concat(F.lit("0"), F.regexp_extract(name, DURATION_PREFIX, group))
-        total += digits.cast("double") * minutes
+    total = F.coalesce(_hours_and_minutes(name), _any_units(name))
     read = F.when(is_whole_duration(name) if strict else is_duration(name), total)
     if not fail:
         return read

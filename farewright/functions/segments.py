@@ -5,17 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SEPARATOR = "||"
 
-def segment_items(name: str) -> Column:
-    """The list's items in order, empty ones included."""
-    return F.split(name, r"\|\|", -1)
+# A number in a list has 1 to 15 digits, which a double holds exactly.
+NUMBER = "[0-9]{1,15}+"
+
+
+def has_one_item(name: str) -> Column:
+    """True for the list of a single flight. An empty item counts as an item."""
+    return ~F.col(name).contains(SEPARATOR)
+
+
+def first_item(name: str) -> Column:
+    """The list's first item."""
+    return F.substring_index(name, SEPARATOR, 1)
+
+
+def last_item(name: str) -> Column:
+    """The list's last item. Separators are found from the left, so ``a|||b`` ends in ``|b``."""
+    after_split = F.element_at(F.split(name, r"\|\|", -1), -1)
+    ambiguous = F.col(name).contains("|||")
+    return F.when(ambiguous, after_split).otherwise(F.substring_index(name, SEPARATOR, -1))
 
 
 def item_number(item: Column) -> Column:
-    """An item of 1 to 15 digits, which a double holds exactly; null for any other item."""
-    return F.when(item.rlike(r"^[0-9]{1,15}\z"), item.cast("double"))
+    """An item as a number; null if it is not one."""
+    return F.when(item.rlike(rf"^{NUMBER}\z"), item.cast("long"))
 
 
 def segment_total(name: str) -> Column:
     """Sum of the list's items; null if any is not a number."""
-    return F.aggregate(segment_items(name), F.lit(0.0), lambda sum_, item: sum_ + item_number(item))
+    all_numbers = F.col(name).rlike(rf"^{NUMBER}(?:\|\|{NUMBER})*+\z")
+    # Splitting at a single character spares Java from compiling a pattern for every row.
+    numbers = F.split(F.replace(name, F.lit(SEPARATOR), F.lit(",")), ",").cast("array<long>")
+    return F.when(all_numbers, F.aggregate(numbers, F.lit(0.0), lambda total, item: total + item))

@@ -7,6 +7,7 @@ tabulated once per model and a row needs just one lookup per tree.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from typing import Any
 
@@ -41,24 +42,26 @@ def with_contributions(model: Model, rows: DataFrame) -> DataFrame:
     if model.spec.family == "forest":
         weights = [1 / len(weights)] * len(weights)
 
-    baseline = 0.0
-    lookups: dict[str, list[str]] = {name: [] for name in features}
     # PySpark does not wrap tree nodes, so they are read from the model's JVM side.
-    for at, (tree, weight) in enumerate(zip(ensemble._java_obj.trees(), weights, strict=True)):
-        root = tree.rootNode()
+    roots = [tree.rootNode() for tree in ensemble._java_obj.trees()]
+    nothing = [0.0] * len(features)
+    baseline, table = 0.0, []
+    for root, weight in zip(roots, weights, strict=True):
         baseline += weight * root.prediction()
-        by_leaf = _leaf_credits(root, root.prediction(), [0.0] * len(features))
-        for name, credits in zip(features, zip(*by_leaf, strict=True), strict=True):
-            if any(credits):
-                table = ", ".join(f"{weight * credit!r}D" for credit in credits)
-                lookups[name].append(f"array({table})[int(_leaves[{at}])]")
+        leaves = _leaf_credits(root, root.prediction(), nothing)
+        table.append([[weight * credit for credit in credits] for credits in leaves])
 
-    contributions = {
-        f"{name}_contribution": F.expr(" + ".join(terms) or "0D") for name, terms in lookups.items()
-    }
+    # By tree, leaf and feature. Sent as one JSON text, it becomes a single constant of the plan.
+    credits = F.from_json(F.lit(json.dumps(table)), "array<array<array<double>>>")
+    reached = vector_to_array(F.col("_leaves"))
+    per_tree = F.transform(reached, lambda leaf, tree: credits[tree][leaf.cast("int")])
+    totals = F.aggregate(
+        per_tree, F.lit(nothing), lambda sums, more: F.zip_with(sums, more, lambda a, b: a + b)
+    )
+    contributions = {f"{name}_contribution": F.col("_totals")[at] for at, name in enumerate(features)}
     return (
         ensemble.transform(model.vectorize(rows), {ensemble.leafCol: "_leaves"})
-        .withColumn("_leaves", vector_to_array(F.col("_leaves")))
+        .withColumn("_totals", totals)
         .withColumns({"baseline": F.lit(baseline), **contributions})
-        .drop("_leaves")
+        .drop("_leaves", "_totals")
     )

@@ -1,0 +1,69 @@
+"""Reducing a large training table to one weighted row per occupied cell.
+
+Spark's trees see a feature only through its bin, and under squared loss they need from the rows
+that share all their bins only the count and the mean label. Fitted on those cells, trees get the
+same splits and leaves as on the binned rows, but their memory and their dozens of passes grow with
+the number of cells, which levels off, instead of with the number of rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+WEIGHT = "weight"
+
+# Bin edges are quantiles of a sample of about this many rows, as they are within Spark's trees.
+EDGE_SAMPLE_ROWS = 100_000
+
+
+def fit_bins(
+    rows: DataFrame, row_count: int, columns: Sequence[str], bins: int, seed: int
+) -> Bucketizer:
+    """A stage that adds ``<column>_bin`` for each column with more values than ``bins``."""
+    shares = [edge / bins for edge in range(1, bins)]
+    profiles = (
+        F.struct(F.approx_count_distinct(name), F.percentile_approx(name, shares, 1000))
+        for name in columns
+    )
+    sample = rows.select(*(F.col(name).cast("double") for name in columns)).sample(
+        min(1.0, EDGE_SAMPLE_ROWS / row_count), seed=seed
+    )
+    _, *profile = sample.agg(F.count("*"), *profiles).first()
+    edges = {
+        name: [-math.inf, *sorted(set(quantiles)), math.inf]
+        for name, (values, quantiles) in zip(columns, profile, strict=True)
+        if values > bins
+    }
+    return Bucketizer(
+        inputCols=list(edges),
+        outputCols=[f"{name}_bin" for name in edges],
+        splitsArray=list(edges.values()),
+    )
+
+
+def cell_columns(binner: Bucketizer, features: Sequence[str]) -> list[str]:
+    """For each feature, the column that places a row in its cell: its bin, or else itself."""
+    binned = dict(zip(binner.getInputCols(), binner.getOutputCols(), strict=True))
+    return [binned.get(name, name) for name in features]
+
+
+def to_cells(binner: Bucketizer, rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Per occupied cell: its bins, feature values that lie in it, its mean label and ``weight``."""
+    cells = (
+        binner.transform(rows)
+        .groupBy(*cell_columns(binner, features))
+        .agg(
+            *(F.min(name).alias(name) for name in binner.getInputCols()),
+            F.avg(label).alias(label),
+            F.count("*").cast("double").alias(WEIGHT),
+        )
+    )
+    # Bins are ordered; Bucketizer's mark would make trees split them as unordered categories.
+    for name in binner.getOutputCols():
+        cells = cells.withMetadata(name, {})
+    return cells

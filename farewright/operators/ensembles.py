@@ -6,8 +6,8 @@ import math
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import MinMaxScaler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import Bucketizer, MinMaxScaler
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -19,10 +19,17 @@ from pyspark.sql import functions as F
 
 from farewright.functions import metrics
 from farewright.functions.draws import SEED
+from farewright.operators.binning import WEIGHT, cell_columns, fit_bins, to_cells
 from farewright.operators.vectors import VECTOR, assembler, category_levels
+from farewright.sources.workspace import checkpointed
 
 PREDICTION = "prediction"
 SCALED_VECTOR = "scaled_features"
+BINNED_VECTOR = "binned_features"
+
+# A fit on more rows than this works on weighted cells instead; see the binning module.
+CELLS_ABOVE_SETTING = "spark.farewright.cellsAboveRows"
+DEFAULT_CELLS_ABOVE = 1_000_000
 
 REGRESSORS = {"forest": RandomForestRegressor, "boosted": GBTRegressor}
 
@@ -86,6 +93,14 @@ class Model:
         """Append the feature vector and ``prediction``."""
         return self.stages.transform(rows)
 
+    def weighted_inputs(self, rows: DataFrame) -> DataFrame:
+        """Rows with a ``weight`` that the model scores just as it does the given ones, but fewer."""
+        first = self.stages.stages[0]
+        if isinstance(first, Bucketizer):
+            cells = to_cells(first, rows, self.spec.features, self.spec.label)
+            return cells.drop(*first.getOutputCols())
+        return rows.withColumn(WEIGHT, F.lit(1.0))
+
     def evaluate(self, rows: DataFrame) -> Accuracy:
         """Count and score the rows in one pass."""
         scored = (self.spec.label, PREDICTION)
@@ -103,36 +118,52 @@ def fit_model(spec: ModelSpec, rows: DataFrame) -> Model:
     """Fit assembler, optional scaler and trees as one unit.
 
     Columns marked as categories are split as unordered sets, with ``max_bins`` raised to their
-    number of levels if need be. The rows are read several times, and again after the loss of an
-    executor, so they should come from a stored table rather than straight from a shuffle.
+    number of levels if need be. A large table is first reduced to weighted cells, in which every
+    row still counts; a forest then draws its bootstrap samples from the cells.
+
+    The rows are read several times, and again after the loss of an executor, so they should come
+    from a stored table rather than straight from a shuffle.
     """
     rows = rows.select(*spec.features, spec.label)
     count = rows.count()
     if not count:
         raise ValueError("there are no rows to fit a model on")
-
     spec = spec.suited_to(rows)
-    for name in spec.features:
+    if count <= int(rows.sparkSession.conf.get(CELLS_ABOVE_SETTING, str(DEFAULT_CELLS_ABOVE))):
+        unfitted = Pipeline(stages=[assembler(spec.features), *_learners(spec, VECTOR)])
+        return Model(spec, unfitted.fit(_arranged(spec, rows, count)), count)
+
+    numbers = [name for name in spec.features if spec.scaled or not category_levels(rows, name)]
+    binner = fit_bins(rows, count, numbers, spec.max_bins, spec.seed)
+    inputs = cell_columns(binner, spec.features)
+    cells = to_cells(binner, rows, spec.features, spec.label).select(*inputs, spec.label, WEIGHT)
+    cells = checkpointed(cells.sortWithinPartitions(*inputs))
+    learners = _learners(spec, BINNED_VECTOR, weightCol=WEIGHT)
+    unfitted = Pipeline(stages=[assembler(inputs, BINNED_VECTOR), *learners])
+    fitted = unfitted.fit(_arranged(spec, cells, cells.count()))
+    return Model(spec, PipelineModel([binner, assembler(spec.features), *fitted.stages]), count)
+
+
+def _arranged(spec: ModelSpec, rows: DataFrame, count: int) -> DataFrame:
+    """The rows in no more tasks than they can keep busy, and with no more levels than rows."""
+    for name in rows.columns:
         if category_levels(rows, name) > count:
             # Spark allows no more bins than rows, so such a category has to count as a number.
             rows = rows.withMetadata(name, {})
-
-    tasks = math.ceil(count / MIN_ROWS_PER_TASK[spec.family])
-    return Model(spec, _unfitted(spec).fit(rows.coalesce(tasks)), count)
+    return rows.coalesce(math.ceil(count / MIN_ROWS_PER_TASK[spec.family]))
 
 
-def _unfitted(spec: ModelSpec) -> Pipeline:
-    stages = [assembler(spec.features)]
-    if spec.scaled:
-        stages.append(MinMaxScaler(inputCol=VECTOR, outputCol=SCALED_VECTOR))
+def _learners(spec: ModelSpec, vector: str, **settings: str) -> list[Estimator]:
+    scalers = [MinMaxScaler(inputCol=vector, outputCol=SCALED_VECTOR)] if spec.scaled else []
     size = {"numTrees" if spec.family == "forest" else "maxIter": spec.num_trees}
     regressor = REGRESSORS[spec.family](
-        featuresCol=stages[-1].getOutputCol(),
+        featuresCol=SCALED_VECTOR if spec.scaled else vector,
         labelCol=spec.label,
         predictionCol=PREDICTION,
         maxDepth=spec.max_depth,
         maxBins=spec.max_bins,
         seed=spec.seed,
         **size,
+        **settings,
     )
-    return Pipeline(stages=[*stages, regressor])
+    return [*scalers, regressor]

@@ -6,44 +6,46 @@ Each row is scored once per variant inside the task that read it, and only sums
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewright.functions import draws
 from farewright.functions.metrics import squared_error
+from farewright.operators.binning import WEIGHT
 from farewright.operators.ensembles import PREDICTION, Model
 
 # Rows are shuffled within random blocks of about this size.
 SHUFFLE_BLOCK_ROWS = 2_000
 
 
-def _mean_per_variant(
-    model: Model, rows: DataFrame, variants: Sequence[Mapping[str, Column]], measure: Column
-) -> list[float | None]:
-    """Mean of ``measure`` over the scored rows, for each set of replaced features."""
-    variant = F.col("_variant")
-    features = {
-        name: F.coalesce(
-            *(F.when(variant == at, new[name]) for at, new in enumerate(variants) if name in new),
-            F.col(name),
+def _score_variants(model: Model, rows: DataFrame, variants: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Each row scored once per ``(feature, new value)``, whose position is given as ``variant``."""
+    features = model.spec.features
+    slots = F.lit([features.index(feature) for feature, _ in variants])
+    values = F.posexplode(F.array(*(value.cast("double") for _, value in variants)))
+    changed = {
+        name: F.when(slots[F.col("variant")] == slot, F.col("_value")).otherwise(
+            F.col(name).cast("double")
         )
-        for name in model.spec.features
+        for slot, name in enumerate(features)
     }
-    varied = rows.withColumn("_variant", F.explode(F.lit(list(range(len(variants))))))
-    measured = model.predict(varied.withColumns(features)).select(variant, measure.alias("_measure"))
-    # One aggregate row adds up every variant in the same order: equal inputs, equal means.
-    means = (F.avg(F.when(variant == at, F.col("_measure"))) for at in range(len(variants)))
-    return list(measured.agg(*means).first())
+    return model.predict(rows.select("*", values.alias("variant", "_value")).withColumns(changed))
 
 
 def mean_predictions(
-    model: Model, rows: DataFrame, settings: Sequence[tuple[str, float]]
-) -> list[float | None]:
+    model: Model, rows: DataFrame, settings: Iterable[tuple[str, float]]
+) -> dict[tuple[str, float], float]:
     """Partial dependence: the mean prediction when one feature is set to one value in all rows."""
-    variants = [{feature: F.lit(value)} for feature, value in settings]
-    return _mean_per_variant(model, rows, variants, F.col(PREDICTION))
+    distinct = sorted(set(settings))
+    variants = [(feature, F.lit(value)) for feature, value in distinct]
+    means = (
+        _score_variants(model, model.weighted_inputs(rows), variants)
+        .groupBy("variant")
+        .agg(F.sum(F.col(PREDICTION) * F.col(WEIGHT)) / F.sum(WEIGHT))
+    )
+    return {distinct[variant]: mean for variant, mean in means.collect()}
 
 
 def with_shuffled(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -67,12 +69,18 @@ def shuffled_errors(
     """The model's RMSE as it is, and with each feature's values redistributed among the rows."""
     features, label = model.spec.features, model.spec.label
     shuffled = with_shuffled(rows.select(key, *features, label), features, key)
-    variants = [{}, *({name: F.col("shuffled")[name]} for name in features)]
-    squares = _mean_per_variant(model, shuffled, variants, squared_error(label, PREDICTION))
-    baseline, *errors = (None if square is None else math.sqrt(square) for square in squares)
+    unchanged = (features[0], F.col(features[0]))
+    variants = [unchanged, *((name, F.col("shuffled")[name]) for name in features)]
+    squares = _score_variants(model, shuffled, variants).select(
+        "variant", squared_error(label, PREDICTION).alias("square")
+    )
+    # One aggregate row adds up all variants in the same order, so equal errors give equal sums.
+    means = (F.avg(F.when(F.col("variant") == at, F.col("square"))) for at in range(len(variants)))
+    baseline, *errors = squares.agg(*map(F.sqrt, means)).first()
     return baseline, dict(zip(features, errors, strict=True))
 
 
 def errors_by_tree_count(model: Model, rows: DataFrame) -> list[float]:
     """Mean squared error of a boosted model's first 1, 2, 3, ... trees, from one pass."""
-    return list(model.ensemble.evaluateEachIteration(model.vectorize(rows), "squared"))
+    vectors = model.vectorize(rows).withColumn(WEIGHT, F.lit(1.0))
+    return list(model.ensemble.evaluateEachIteration(vectors, "squared"))

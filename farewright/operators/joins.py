@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from farewright.sources.workspace import checkpointed
+from farewright.sources.tables import small_table
 
 BROADCAST_LIMIT_SETTING = "spark.farewright.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+
+# Hot keys are looked for in a sample with this many rows per shuffle partition.
+_SAMPLED_PER_TASK = 500
+
+# A hot key is cut finer than one piece per task, because pieces land on tasks at random.
+_SALTS_PER_TASK = 8
 
 # What a hash table spends on each row and on each value, before the value's own bytes.
 _ROW_BYTES = 32
@@ -51,36 +57,58 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    no_larger_than: DataFrame | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
     """Join ``facts`` (``inner`` or ``left``) to a lookup that has one row per key.
 
     A lookup that is measured to be small is broadcast. A larger one is joined by shuffle, with
-    each hot key spread over as many tasks as its share of the rows calls for. The lookup is read
-    once more to measure it, unless ``no_larger_than`` offers a cheaper table that bounds it.
+    each hot key spread over as many tasks as its share of the rows calls for. Measuring reads the
+    inputs again, so they should be plain scans or stored results. With ``has_copies`` the lookup
+    may repeat a row; the copies are removed here, after the measuring.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
     keys = list(on)
-    if fits_broadcast(lookup if no_larger_than is None else no_larger_than):
-        return facts.join(F.broadcast(lookup), keys, how)
-    if facts.isStreaming:
-        # Its keys cannot be counted in advance; the size of a micro-batch bounds them instead.
-        return facts.join(lookup, keys, how)
-
-    hot = F.broadcast(_hot_keys(facts, keys))
+    unique = lookup.dropDuplicates(keys) if has_copies else lookup
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(unique), keys, how)
+    # A stream's keys cannot be counted in advance; the size of a micro-batch bounds them instead.
+    hot_keys = [] if facts.isStreaming else _hot_keys(facts, keys)
+    if not hot_keys:
+        return facts.join(unique, keys, how)
+
+    hot = F.broadcast(small_table(facts.sparkSession, hot_keys, "_hash bigint, _salts bigint"))
     salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(hot, F.xxhash64(*keys) == F.col("_hash"), "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
+
     # The task number separates exact copies, and neither it nor the hash depends on row order.
-    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), salts)
+    one_salt = F.pmod(F.xxhash64(*facts.columns, "_task"), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    key_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
+    return (
+        salted(facts.withColumn("_task", F.spark_partition_id()), one_salt)
+        .join(salted(unique.withColumns(key_types), every_salt), [*keys, "_salt"], how)
+        .drop("_task", "_salt")
+    )
+
 
+def _hot_keys(facts: DataFrame, keys: list[str]) -> list[Row]:
+    """Hash and number of salts of each key that would fill half a task or more.
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys with more rows than one task's even share, so at most one per shuffle partition."""
+    There can be no more of them than about twice the number of shuffle partitions.
+    """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    even_share = max(facts.count() / tasks, 1)
-    counts = facts.groupBy(*keys).agg(F.ceil(F.count("*") / even_share).alias("_salts"))
-    return checkpointed(counts.where(F.col("_salts") > 1))
+    size = max(facts.count(), 1)
+    sampled = min(size, _SAMPLED_PER_TASK * tasks)
+    tasks_filled = F.count("*") * tasks / sampled
+    return (
+        facts.sample(sampled / size, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("hash"))
+        .agg(tasks_filled.alias("filled"))
+        .where(F.col("filled") >= 0.5)
+        .select("hash", F.ceil(F.col("filled") * _SALTS_PER_TASK))
+        .collect()
+    )

@@ -1,64 +1,84 @@
 """Exact order statistics and distribution distances for groups of any size.
 
 Spark's ``percentile`` and ``median`` gather a group's values in one task's memory. Here rows are
-first reduced to counts per distinct value, and those counts are accumulated across many tasks.
+reduced to counts before any shuffle, and the counts are accumulated across many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farewright.operators.joins import lookup_join
 from farewright.operators.ordering import with_running_totals
+from farewright.sources.workspace import checkpointed
 
+# Bands are 1/16 wide on a logarithmic scale, so all finite doubles fit in under 25,000 of them.
+_BANDS_PER_UNIT = 16
 
-class Ranked:
-    """The non-null values of a column, ranked in ascending order within each group.
+_BAND_FACTS = ("_below", "size", "mean")
 
-    The properties and :meth:`value_at` are building blocks for :meth:`summarize`::
 
-        fares = Ranked(quotes, ["route"], "fare")
-        fares.summarize(median=fares.median, second_highest=fares.value_at(fares.size - 1))
-    """
+def _band(value: str) -> Column:
+    """A coarse band number that never falls as the value rises."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_UNIT).alias("_band")
 
-    def __init__(self, rows: DataFrame, group_by: Sequence[str], value: str) -> None:
-        self._group_by = list(group_by)
-        self._value = F.col(value)
-        present = rows.where(self._value.isNotNull())
-        counts = present.groupBy(*group_by, value).agg(F.count("*").alias("copies"))
-        self._ranked = with_running_totals(counts, group_by, [value], ["copies"])
 
-    @property
-    def size(self) -> Column:
-        """The group's number of values, for use inside a rank."""
-        return F.col("total_copies")
+def order_statistics(
+    rows: DataFrame, group_by: Sequence[str], value: str, **ranks: Callable[[Column], Column]
+) -> DataFrame:
+    """Per group: its ``size``, its ``mean``, and the exact value at each of the named ranks.
 
-    @property
-    def count(self) -> Column:
-        """The group's number of values, as a result."""
-        return F.sum("copies")
+    A rank counts from 1 in ascending order and is given as a function of the group's size::
 
-    @property
-    def mean(self) -> Column:
-        """The group's mean."""
-        return F.sum(self._value * F.col("copies")) / self.count
+        order_statistics(quotes, ["route"], "fare", second_highest=lambda size: size - 1)
 
-    @property
-    def median(self) -> Column:
-        """The middle value, or the mean of the two middle values."""
-        lower, upper = F.ceil(self.size / 2), F.floor(self.size / 2) + 1
-        return self.value_at(lower) / 2 + self.value_at(upper) / 2
+    A first pass counts the values in coarse bands, which locates each rank. A second pass ranks
+    only the values of those few bands. Values must be finite and group keys not null.
+    """
+    in_band = [*group_by, "_band"]
+    banded = rows.select(*group_by, _band(value), value)
+    wanted = checkpointed(_bands_holding(banded, group_by, value, list(ranks.values())))
+    counts = (
+        lookup_join(banded, wanted, in_band)
+        .groupBy(*in_band, value)
+        .agg(F.count("*").alias("copies"), *(F.max(name).alias(name) for name in _BAND_FACTS))
+    )
+    # Each distinct value occupies the ranks above `last - copies`, up to and including `last`.
+    last, size = F.col("_below") + F.col("running_copies"), F.col("size")
+    picks = (
+        F.min(F.when(rank(size).between(last - F.col("copies") + 1, last), F.col(value))).alias(name)
+        for name, rank in ranks.items()
+    )
+    return (
+        with_running_totals(counts, in_band, [value], ["copies"])
+        .groupBy(*group_by)
+        .agg(F.max(size).alias("size"), F.max("mean").alias("mean"), *picks)
+    )
 
-    def value_at(self, rank: Column) -> Column:
-        """The value at a rank counted from 1."""
-        return F.min(F.when(F.col("running_copies") >= rank, self._value))
 
-    def summarize(self, **results: Column) -> DataFrame:
-        """One row per group with the named results."""
-        named = (result.alias(name) for name, result in results.items())
-        return self._ranked.groupBy(*self._group_by).agg(*named)
+def _bands_holding(
+    banded: DataFrame, group_by: Sequence[str], value: str, ranks: Sequence[Callable]
+) -> DataFrame:
+    """The bands in which the ranks lie, with the number of values below each."""
+    group = Window.partitionBy(*group_by)
+    lower = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = (
+        banded.groupBy(*group_by, "_band")
+        .agg(F.count("*").alias("_count"), F.sum(value).alias("_sum"))
+        .withColumns(
+            {
+                "_below": F.coalesce(F.sum("_count").over(lower), F.lit(0)),
+                "size": F.sum("_count").over(group),
+                "mean": F.sum("_sum").over(group) / F.sum("_count").over(group),
+            }
+        )
+    )
+    first, last = F.col("_below") + 1, F.col("_below") + F.col("_count")
+    holds = F.array(*(rank(F.col("size")).between(first, last) for rank in ranks))
+    return bands.where(F.array_contains(holds, True)).select(*group_by, "_band", *_BAND_FACTS)
 
 
 def compare_distributions(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,18 +88,20 @@ def compare_distributions(left: DataFrame, right: DataFrame, columns: Sequence[s
     between the two cumulative distributions. Whatever needs an empty table is null.
     """
     sides = ("left", "right")
-    numbers = [F.col(name).cast("double") for name in columns]
-    # A row that belongs to neither side keeps every column in the result.
-    neither = left.sparkSession.range(1).select(F.lit(None), *(F.lit(0.0) for _ in columns))
-    tagged = (
-        left.select(F.lit("left").alias("side"), *numbers)
-        .union(right.select(F.lit("right"), *numbers))
-        .union(neither)
-    )
+    numbers = F.array(*(F.col(name).cast("double") for name in columns))
+
+    def cells(rows: DataFrame, values: Column, *counts: int) -> DataFrame:
+        weights = (F.lit(count).alias(side) for side, count in zip(sides, counts, strict=True))
+        return rows.select(F.posexplode(values).alias("at", "value"), *weights)
+
+    # A row that counts for neither side keeps every column in the result.
+    neither = cells(left.sparkSession.range(0, 1, 1, 1), F.lit([0.0] * len(columns)), 0, 0)
     counts = (
-        tagged.unpivot("side", list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+        cells(left, numbers, 1, 0)
+        .union(cells(right, numbers, 0, 1))
+        .union(neither)
+        .groupBy("at", "value")
+        .agg(*(F.sum(side).alias(side) for side in sides))
     )
     shares = [F.try_divide(f"running_{side}", f"total_{side}") for side in sides]
 
@@ -88,7 +110,7 @@ def compare_distributions(left: DataFrame, right: DataFrame, columns: Sequence[s
         return F.try_divide(total, F.sum(side)).alias(f"{side}_mean")
 
     return (
-        with_running_totals(counts, ["column_name"], ["value"], sides)
-        .groupBy("column_name")
+        with_running_totals(counts, ["at"], ["value"], sides)
+        .groupBy(F.lit(list(columns))[F.col("at")].alias("column_name"))
         .agg(*map(mean, sides), F.max(F.abs(shares[0] - shares[1])).alias("max_gap"))
     )

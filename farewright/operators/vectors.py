@@ -25,9 +25,9 @@ def category_levels(rows: DataFrame, name: str) -> int:
     return attribute.get("num_vals", len(attribute.get("vals", ())))
 
 
-def assembler(features: Sequence[str]) -> VectorAssembler:
-    """Packs numbers and flags, in order, into a ``features`` vector that keeps category marks."""
-    return VectorAssembler(inputCols=list(features), outputCol=VECTOR)
+def assembler(features: Sequence[str], vector: str = VECTOR) -> VectorAssembler:
+    """Packs numbers and flags, in order, into a vector that keeps their category marks."""
+    return VectorAssembler(inputCols=list(features), outputCol=vector)
 
 
 def vector_slots(names: Sequence[str], vector: str = VECTOR) -> list[Column]:

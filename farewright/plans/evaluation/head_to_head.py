@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewright.operators.cleaning import stack
-from farewright.plans.evaluation.pairs import comparable_estimates, with_quoted_fare
+from farewright.plans.evaluation.pairs import comparable_estimates, quoted_fares
 from farewright.sources.tables import read_table, small_table
 from farewright.sources.workspace import materialize
 
@@ -34,7 +34,7 @@ def _errors_by_quote(estimates: DataFrame, feed: DataFrame, models: Sequence[str
             for at, model in enumerate(models)
         )
     )
-    return with_quoted_fare(latest, feed).select(
+    return latest.join(quoted_fares(feed).dropDuplicates(["quote_id"]), "quote_id").select(
         *(
             F.abs(F.col(f"estimate_{at}") - F.col("total_fare")).alias(f"error_{at}")
             for at in range(len(models))

@@ -18,16 +18,16 @@ def comparable_estimates(estimates: DataFrame) -> DataFrame:
     return estimates.where(F.col("quote_id").isNotNull() & is_finite("estimate"))
 
 
-def with_quoted_fare(estimates: DataFrame, feed: DataFrame, *quote_columns: str) -> DataFrame:
-    """Append the finite ``total_fare`` and ``quote_columns`` of each row's quote, if it has one."""
-    priced = feed.where(is_finite("total_fare")).select("quote_id", "total_fare", *quote_columns)
-    return lookup_join(estimates, priced.distinct(), ["quote_id"], no_larger_than=priced)
+def quoted_fares(feed: DataFrame, *quote_columns: str) -> DataFrame:
+    """Id, fare and ``quote_columns`` of the feed rows that have a finite fare, copies included."""
+    return feed.where(is_finite("total_fare")).select("quote_id", "total_fare", *quote_columns)
 
 
 def estimate_pairs(estimates: DataFrame, feed: DataFrame, *quote_columns: str) -> DataFrame:
     """Each finite estimate beside its quote's fare. Stored copies count once; retries all count."""
     entries = comparable_estimates(estimates).select("estimate_id", "quote_id", "model", "estimate")
-    return with_quoted_fare(entries.distinct(), feed, *quote_columns)
+    fares = quoted_fares(feed, *quote_columns)
+    return lookup_join(entries, fares, ["quote_id"], has_copies=True).distinct()
 
 
 def read_pairs(spark: SparkSession, data_dir: str, *quote_columns: str) -> DataFrame:

@@ -32,23 +32,25 @@ _COLUMN_TYPES = {field.name: field.dataType.simpleString() for field in FARE_QUO
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line, its ``names`` and the ``places`` of the quote columns among them.
+    """Each file's first line, its ``names``, and how many of them are ``matched`` quote columns.
 
-    ``names`` is null for a header that is empty or badly quoted. Places count from 1, and a
-    column that the header lacks has none.
+    ``<column>_at`` is a quote column's place among the names, from 1. All of these are null for a
+    header that is empty or badly quoted.
     """
     first = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_text")
     )
     text = F.col("header_text")
-    places = F.transform(
-        F.lit([name_key(name) for name in FARE_QUOTES.names]),
-        lambda key: F.nullif(F.array_position("keys", key), F.lit(0)).cast("int"),
-    )
+    keys = {name: name_key(name) for name in FARE_QUOTES.names}
+    places = {
+        f"{name}_at": F.expr(f"int(nullif(array_position(keys, '{key}'), 0))")
+        for name, key in keys.items()
+    }
+    matched = F.array_size(F.array_intersect("keys", F.lit(list(keys.values()))))
     return checkpointed(
         first.withColumn("names", F.when(text != "", split_fields(text)))
         .withColumn("keys", F.transform("names", header_key))
-        .withColumn("places", places)
+        .withColumns({**places, "matched": matched})
         .drop("keys")
     )
 
@@ -78,12 +80,9 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def _with_column_text(classified: DataFrame) -> DataFrame:
     """Add the 26 quote columns as they are written; they are null unless the line is loaded."""
-    loaded = F.when(F.col("status") == LOADED, F.col("fields"))
-    return classified.withColumns(
-        {
-            name: F.try_element_at(loaded, F.col("places")[at])
-            for at, name in enumerate(FARE_QUOTES.names)
-        }
+    loaded = classified.withColumn("fields", F.when(F.col("status") == LOADED, F.col("fields")))
+    return loaded.withColumns(
+        {name: F.try_element_at("fields", F.col(f"{name}_at")) for name in FARE_QUOTES.names}
     )
 
 
@@ -141,13 +140,12 @@ def quote_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, kind in _COLUMN_TYPES.items()
         if kind != "string"
     )
-    in_header = F.col("status") == HEADER
-    matched = F.max(F.when(in_header, F.array_size(F.array_compact("places"))))
+    matched = F.max("matched")
     return (
         _with_column_text(classify_lines(lines, file_headers(lines)))
         .groupBy("file_name")
         .agg(
-            F.count_if(~in_header).alias("body_lines"),
+            F.count_if(F.col("status") != HEADER).alias("body_lines"),
             *(
                 F.count_if(F.col("status") == status).alias(f"{status}_lines")
                 for status in (LOADED, SKIPPED, MALFORMED)
@@ -162,23 +160,22 @@ def quote_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_quote_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column names and types of every delivered file from all of its loaded lines."""
     lines = read_table(spark, data_dir, "quote_lines")
-    in_header = F.col("status") == HEADER
-    counted = (F.col("status") == LOADED) | (in_header & F.col("width").isNotNull())
-    fields = classify_lines(lines, file_headers(lines)).select(
-        "file_name",
-        in_header.alias("in_header"),
-        F.posexplode_outer(F.when(counted, F.col("fields"))).alias("at", "text"),
-    )
-    value = F.when(~F.col("in_header"), F.col("text")).otherwise("")
-    columns = (
-        fields.where(F.col("at").isNotNull())
-        .groupBy("file_name", "at", F.when(F.col("in_header"), F.col("text")).alias("name"))
-        .agg(F.bit_and(fitting_types(value)).alias("types"), F.count_if(value != "").alias("filled"))
-    )
-    return columns.groupBy("file_name", (F.col("at") + 1).alias("column_no")).agg(
-        F.max("name").alias("column_name"),
-        narrowest_type(F.bit_and("types")).alias("inferred_type"),
-        F.sum("filled").alias("filled_values"),
+    headers = file_headers(lines)
+    # A file's lines show only a few patterns of types, so they are counted before being taken apart.
+    pattern = F.when(F.col("status") == LOADED, F.transform("fields", fitting_types))
+    patterns = classify_lines(lines, headers).groupBy("file_name", pattern.alias("pattern")).count()
+    evidence = patterns.select(
+        "file_name", F.posexplode_outer("pattern").alias("at", "types"), "count"
+    ).dropna()
+    names = headers.select("file_name", F.posexplode("names").alias("at", "name"))
+    return (
+        names.unionByName(evidence, allowMissingColumns=True)
+        .groupBy("file_name", (F.col("at") + 1).alias("column_no"))
+        .agg(
+            F.max("name").alias("column_name"),
+            narrowest_type(F.bit_and("types")).alias("inferred_type"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("filled_values"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farewright.functions.dates import year_month
 from farewright.functions.values import has_text, is_positive
 from farewright.operators.joins import broadcast_if_small
-from farewright.operators.quantiles import Ranked
+from farewright.operators.quantiles import order_statistics
 from farewright.plans.preparation.rules import FLAGS
 from farewright.sources.tables import read_table
 
@@ -68,8 +68,19 @@ def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("days_ahead", F.datediff("flight_date", "search_date"))
         .where(has_text("destination_airport") & (F.col("days_ahead") >= 0))
     )
-    fares = Ranked(quotes, ["destination_airport", "days_ahead"], "total_fare")
-    curve = fares.summarize(quotes=fares.count, mean_fare=fares.mean, median_fare=fares.median)
+    point = ("destination_airport", "days_ahead")
+    curve = order_statistics(
+        quotes,
+        point,
+        "total_fare",
+        lower_middle=lambda size: F.ceil(size / 2),
+        upper_middle=lambda size: F.floor(size / 2) + 1,
+    ).select(
+        *point,
+        F.col("size").alias("quotes"),
+        F.col("mean").alias("mean_fare"),
+        (F.col("lower_middle") / 2 + F.col("upper_middle") / 2).alias("median_fare"),
+    )
     # A destination has one row per number of days here, however many quotes it has.
     destination = Window.partitionBy("destination_airport")
     fare_sum = F.sum(F.col("mean_fare") * F.col("quotes")).over(destination)

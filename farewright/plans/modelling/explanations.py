@@ -44,7 +44,7 @@ def partial_dependence(spark: SparkSession, data_dir: str, steps: int = 10) -> D
     means = mean_predictions(fit_model(FOREST, table.rows), table.rows, settings)
     return small_table(
         spark,
-        ((*point, mean, table.size) for point, mean in zip(grid, means, strict=True)),
+        ((name, point, value, means[name, value], table.size) for name, point, value in grid),
         "feature string, point_no int, feature_value double, mean_prediction double,"
         " usable_rows bigint",
     )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewright.functions import draws
 from farewright.functions.metrics import absolute_error
 from farewright.operators.cleaning import stack
 from farewright.operators.ensembles import PREDICTION, fit_model
-from farewright.operators.quantiles import Ranked
+from farewright.operators.quantiles import order_statistics
 from farewright.plans.modelling.presets import BOOSTED, HOLDOUT_FIT_SHARE
 from farewright.plans.modelling.training_table import TrainingTable
 from farewright.plans.preparation.rules import LABEL
@@ -30,9 +30,12 @@ def fare_prediction_intervals(
     scored = fit_model(BOOSTED, table.train.where(~held_out)).predict(table.rows)
 
     calibration = scored.where(is_train() & held_out)
-    errors = Ranked(calibration.select(absolute_error(LABEL, PREDICTION).alias("error")), [], "error")
-    rank = F.least(errors.size, F.ceil(coverage_percent * (errors.size + 1) / 100))
-    (margin,) = errors.summarize(margin=errors.value_at(rank)).first()
+    errors = checkpointed(calibration.select(absolute_error(LABEL, PREDICTION).alias("error")))
+
+    def margin_rank(size: Column) -> Column:
+        return F.least(size, F.ceil(coverage_percent * (size + 1) / 100))
+
+    margin = order_statistics(errors, [], "error", margin=margin_rank).first()["margin"]
     return scored.select(
         "leg_id",
         "search_date",

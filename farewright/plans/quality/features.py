@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewright.functions.metrics import is_constant
+from farewright.operators.correlation import correlations
 from farewright.operators.quantiles import compare_distributions
 from farewright.plans.preparation.rules import (
     LABEL,
@@ -18,7 +17,7 @@ from farewright.plans.preparation.rules import (
     model_columns,
     usable_quotes,
 )
-from farewright.sources.tables import read_table
+from farewright.sources.tables import read_table, small_table
 
 # A cut point's rank is off by at most the number of rows divided by this.
 EDGE_ACCURACY = 5_000
@@ -42,27 +41,15 @@ def feature_bin_edges(spark: SparkSession, data_dir: str, bins: int = 25) -> Dat
     )
 
 
-def _correlation(first: str, second: str) -> Column:
-    ratio = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
-    both_vary = ~is_constant(first) & ~is_constant(second)
-    return F.struct(
-        F.lit(first).alias("feature_a"),
-        F.lit(second).alias("feature_b"),
-        F.when(both_vary, ratio).alias("correlation"),
-    )
-
-
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the numeric features with each other and with the fare, in one pass."""
+    """Correlate the numeric features with each other and with the fare."""
     variables = sorted((*NUMERIC_FEATURES, LABEL))
-    pairs = F.array(*(_correlation(*pair) for pair in combinations(variables, 2)))
-    correlation = F.col("correlation")
-    within_range = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
-    return (
-        _feature_values(read_table(spark, data_dir, "fare_quotes"), variables)
-        .agg(pairs.alias("pairs"), F.count("*").alias("usable_rows"))
-        .select(F.inline("pairs"), "usable_rows")
-        .withColumn("correlation", within_range)
+    values = _feature_values(read_table(spark, data_dir, "fare_quotes"), variables)
+    usable_rows, found = correlations(values, variables)
+    return small_table(
+        spark,
+        ((*pair, correlation, usable_rows) for pair, correlation in found.items()),
+        "feature_a string, feature_b string, correlation double, usable_rows bigint",
     )
 
 

@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewright.functions.durations import is_duration, is_whole_duration, minutes_of
-from farewright.functions.segments import item_number, segment_items, segment_total
+from farewright.functions.segments import (
+    first_item,
+    has_one_item,
+    item_number,
+    last_item,
+    segment_total,
+)
 from farewright.functions.values import has_text, is_finite, is_infinite
 from farewright.operators.joins import broadcast_if_small, lookup_join
 from farewright.operators.ordering import first_rows
-from farewright.operators.quantiles import Ranked
+from farewright.operators.quantiles import order_statistics
 from farewright.sources.tables import read_table
 from farewright.sources.workspace import checkpointed
 
@@ -103,12 +109,12 @@ def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _segment_checks() -> dict[str, Column]:
     """Whether each total agrees with the per-flight lists; null where that cannot be told."""
-    arrivals = segment_items("segments_arrival_airport_code")
-    takeoff = item_number(F.element_at(segment_items("segments_departure_time_epoch_seconds"), 1))
-    landing = item_number(F.element_at(segment_items("segments_arrival_time_epoch_seconds"), -1))
+    arrivals = "segments_arrival_airport_code"
+    takeoff = item_number(first_item("segments_departure_time_epoch_seconds"))
+    landing = item_number(last_item("segments_arrival_time_epoch_seconds"))
     return {
-        "non_stop": F.col("is_non_stop") == (F.array_size(arrivals) == 1),
-        "destination": F.col("destination_airport") == F.element_at(arrivals, -1),
+        "non_stop": F.col("is_non_stop") == has_one_item(arrivals),
+        "destination": F.col("destination_airport") == last_item(arrivals),
         "distance": F.col("total_travel_distance") == segment_total("segments_distance"),
         "duration": 60 * minutes_of("travel_duration") == landing - takeoff,
     }
@@ -141,9 +147,12 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(is_finite("total_fare") & has_text("destination_airport"))
         .select("leg_id", "search_date", "destination_airport", "total_fare")
     )
-    fares = Ranked(quotes, ["destination_airport"], "total_fare")
-    quartiles = fares.summarize(
-        q1=fares.value_at(F.ceil(fares.size / 4)), q3=fares.value_at(F.ceil(3 * fares.size / 4))
+    quartiles = order_statistics(
+        quotes,
+        ["destination_airport"],
+        "total_fare",
+        q1=lambda size: F.ceil(size / 4),
+        q3=lambda size: F.ceil(3 * size / 4),
     )
     fare, reach = F.col("total_fare"), FENCE_RANGES * (F.col("q3") - F.col("q1"))
     low = F.col("q1") - reach - fare > FENCE_SLACK

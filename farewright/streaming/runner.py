@@ -81,8 +81,7 @@ def with_ids_of(stored: DataFrame, rows: DataFrame, id_column: str) -> DataFrame
     ids = rows.select(id_column)
     lowest, highest = ids.agg(F.min(id_column), F.max(id_column)).first()
     in_range = stored.where(F.col(id_column).between(lowest, highest))
-    matched = lookup_join(in_range, ids.distinct(), [id_column], no_larger_than=ids)
-    return matched.select(*stored.columns)
+    return lookup_join(in_range, ids, [id_column], has_copies=True).select(*stored.columns)
 
 
 def first_arrivals(rows: DataFrame, table: StoredTable, id_column: str) -> DataFrame:
