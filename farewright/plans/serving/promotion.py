@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ class ModelRegistry:
 
     def add(self, model: FareModel) -> str:
         """Save a model without putting it in service, and return its version."""
-        return model.publish(self._models_dir).rpartition("/")[2]
+        return posixpath.basename(model.publish(self._models_dir))
 
     def load(self, version: str) -> FareModel:
         """Load a saved model."""

@@ -7,6 +7,7 @@ that is replayed after its entry is skipped.
 
 from __future__ import annotations
 
+import json
 from collections import deque
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
@@ -26,6 +27,7 @@ SMALL_FOLDER_BYTES = 32 * 2**20
 RETAINED_BATCHES = 10
 
 _PARTITION = "part"
+_JOURNAL = "_journal"
 
 
 class Batch(NamedTuple):
@@ -64,7 +66,7 @@ class StoredTable:
         self._schema = schema
         self._partition = (F.lit("all") if partition is None else partition).cast("string")
         self._merge = merge
-        self._journal = Journal(spark, join_path(root, "_journal"))
+        self._journal = Journal(spark, join_path(root, _JOURNAL))
         self._own_folders = OwnFolders(spark)
         self._in_use: deque[set[str]] = deque(maxlen=RETAINED_BATCHES + 1)
         entry = self._journal.latest or {"finished": {}, "layout": {}}
@@ -106,7 +108,8 @@ class StoredTable:
             layout.setdefault(name, []).append(folder)
         self._compact(layout, written)
         finished = {**self._finished, batch.source: batch.position} if batch else self._finished
-        self._journal.record({"finished": finished, "layout": layout})
+        about = {"schema": self._schema.json(), "merged": self._merge is not None}
+        self._journal.record({"finished": finished, "layout": layout, **about})
         self._finished, self._layout = finished, layout
         self._remove_replaced()
 
@@ -147,6 +150,16 @@ class StoredTable:
         return written
 
 
+def read_appended(spark: SparkSession, root: str) -> DataFrame:
+    """The finished batches of an append-only table, which another job may still be writing."""
+    entry = Journal(spark, join_path(root, _JOURNAL)).latest
+    if entry is None:
+        raise FileNotFoundError(f"no batch has been stored under {root}")
+    if entry["merged"]:
+        raise ValueError(f"{root} takes upserts; open it with the job's own merge rule")
+    return StoredTable(spark, root, StructType.fromJson(json.loads(entry["schema"]))).read()
+
+
 def _worth_rewriting(folders: list[_Folder]) -> list[_Folder]:
     """The newest folders of a partition that should become one.
 

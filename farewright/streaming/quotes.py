@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from farewright.plans.serving.fare_model import SCORED, FareModel
 from farewright.schemas import QUOTE_FEED
 from farewright.sources.files import join_path
 from farewright.sources.stored_table import Batch, StoredTable
-from farewright.sources.versions import find_published, read_published
+from farewright.sources.versions import Journal, find_published, read_published
 from farewright.sources.workspace import output_folder
 from farewright.streaming.runner import DRAIN, Pace, first_arrivals, read_stream, run_stream
 
@@ -66,24 +67,30 @@ def stream_prepare_quotes(
     return tables["prepared"].read().drop("quoted_at", "received_at")
 
 
+def _pinned_model(spark: SparkSession, data_dir: str, folder: str) -> FareModel:
+    """The model that the stream first started with, whatever has been published since."""
+    model_dir = join_path(folder, "model")
+    pin = Journal(spark, join_path(folder, "model_in_use"))
+    if pin.latest is None:
+        saved = find_published(spark, model_dir) or train_model(spark, data_dir, model_dir, FOREST)
+        pin.record({"version": posixpath.basename(saved)})
+    return FareModel.load(spark, join_path(model_dir, pin.latest["version"]))
+
+
 def stream_score_quotes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Append each arriving quote's fare to ``predictions``, or the quote to ``set_aside``.
 
-    The model published under ``model`` is used for the life of the stream. If there is none at
-    the first start, a forest is fitted on the history.
+    The model published under ``model`` at the first start is used for the life of the stream. If
+    there is none, a forest is fitted on the history and saved there.
     """
     folder = output_folder(spark, "stream_score_quotes", output_dir)
-    model_dir = join_path(folder, "model")
-    if not find_published(spark, model_dir):
-        train_model(spark, data_dir, model_dir, FOREST)
-
     feed = read_stream(spark, data_dir, "quote_feed", QUOTE_FEED, pace)
     scored = F.col("status") == SCORED
     kept = ("quote_id", "leg_id", PREDICTION, LABEL)
     tables = _append_once(
-        FareModel.load_latest(spark, model_dir).score(feed),
+        _pinned_model(spark, data_dir, folder).score(feed),
         folder,
         pace,
         predictions=lambda rows: rows.where(scored).select(*kept, "received_at"),

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -71,3 +72,23 @@ def as_if_large(settings, monkeypatch):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("farewright.operators.dictionary.SMALL_DICTIONARY", 0)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Make the n-th call of a function fail before it does anything, as if the job were killed."""
+
+    def arm(owner: object, name: str, call: int) -> list[tuple]:
+        original, calls, lock = getattr(owner, name), [], threading.Lock()
+
+        def watched(*args, **kwargs):
+            with lock:
+                calls.append(args)
+                if len(calls) == call:
+                    raise InterruptedError("stopped by the test")
+            return original(*args, **kwargs)
+
+        monkeypatch.setattr(owner, name, watched)
+        return calls
+
+    return arm
