@@ -1,4 +1,4 @@
-"""Finds the jobs: the public functions whose only required arguments are a session and a data folder."""
+"""Finds the jobs: public functions that require just a session and a data folder."""
 
 from __future__ import annotations
 

@@ -58,10 +58,10 @@ def with_contributions(model: Model, rows: DataFrame) -> DataFrame:
     totals = F.aggregate(
         per_tree, F.lit(nothing), lambda sums, more: F.zip_with(sums, more, lambda a, b: a + b)
     )
-    contributions = {f"{name}_contribution": F.col("_totals")[at] for at, name in enumerate(features)}
+    parts = {f"{name}_contribution": F.col("_totals")[at] for at, name in enumerate(features)}
     return (
         ensemble.transform(model.vectorize(rows), {ensemble.leafCol: "_leaves"})
         .withColumn("_totals", totals)
-        .withColumns({"baseline": F.lit(baseline), **contributions})
+        .withColumns({"baseline": F.lit(baseline), **parts})
         .drop("_leaves", "_totals")
     )

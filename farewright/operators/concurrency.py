@@ -33,6 +33,11 @@ class JobPool(ThreadPoolExecutor):
         self.shutdown(cancel_futures=error_type is not None)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session is set to divide a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run a few jobs at once and return their results in order."""
     with JobPool(spark, len(jobs)) as pool:
@@ -45,6 +50,7 @@ def fit_pool(spark: SparkSession, rows_per_fit: int) -> JobPool:
     Growing a tree is a chain of short jobs, so small fits leave most cores idle and are
     overlapped. A large fit fills the cluster and its memory by itself, and runs alone.
     """
-    affordable = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(rows_per_fit, 1)
+    cores = spark.sparkContext.defaultParallelism
+    affordable = cores * CACHED_ROWS_PER_CORE // max(rows_per_fit, 1)
     chosen = spark.conf.get(PARALLEL_FITS_SETTING, None)
     return JobPool(spark, int(chosen) if chosen else max(1, min(affordable, MAX_PARALLEL_FITS)))

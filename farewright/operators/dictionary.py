@@ -52,8 +52,8 @@ class Category:
         """
         if self.group_by:
             raise ValueError("a dictionary kept per group cannot be extended")
-        unknown = counts.select(self.column, self.frequency).join(dictionary, self._key, "left_anti")
-        added = self._numbered(unknown, first=dictionary.count())
+        unknown = counts.join(dictionary, self.column, "left_anti")
+        added = self._numbered(unknown.select(self.column, self.frequency), dictionary.count())
         return dictionary if added.isEmpty() else dictionary.unionByName(added)
 
     def encode(self, rows: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ import math
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import Bucketizer, MinMaxScaler
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import Bucketizer, MinMaxScaler, VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from farewright.functions import metrics
 from farewright.functions.draws import SEED
 from farewright.operators.binning import WEIGHT, cell_columns, fit_bins, to_cells
-from farewright.operators.vectors import VECTOR, assembler, category_levels
+from farewright.operators.vectors import assembler, category_levels
 from farewright.sources.workspace import checkpointed
 
 PREDICTION = "prediction"
@@ -31,7 +31,7 @@ BINNED_VECTOR = "binned_features"
 CELLS_ABOVE_SETTING = "spark.farewright.cellsAboveRows"
 DEFAULT_CELLS_ABOVE = 1_000_000
 
-REGRESSORS = {"forest": RandomForestRegressor, "boosted": GBTRegressor}
+FAMILIES = ("forest", "boosted")
 
 # Every tree level is one Spark job. Below this many rows a task costs more to start than to run.
 MIN_ROWS_PER_TASK = {"forest": 16_000, "boosted": 32_000}
@@ -51,8 +51,8 @@ class ModelSpec:
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if self.family not in REGRESSORS:
-            raise ValueError(f"family must be one of {sorted(REGRESSORS)}, not {self.family!r}")
+        if self.family not in FAMILIES:
+            raise ValueError(f"family must be one of {FAMILIES}, not {self.family!r}")
 
     def without(self, feature: str) -> ModelSpec:
         """The same model with one feature fewer."""
@@ -94,7 +94,7 @@ class Model:
         return self.stages.transform(rows)
 
     def weighted_inputs(self, rows: DataFrame) -> DataFrame:
-        """Rows with a ``weight`` that the model scores just as it does the given ones, but fewer."""
+        """Weighted rows, fewer if the model has bins, that it scores just like the given ones."""
         first = self.stages.stages[0]
         if isinstance(first, Bucketizer):
             cells = to_cells(first, rows, self.spec.features, self.spec.label)
@@ -120,50 +120,56 @@ def fit_model(spec: ModelSpec, rows: DataFrame) -> Model:
     Columns marked as categories are split as unordered sets, with ``max_bins`` raised to their
     number of levels if need be. A large table is first reduced to weighted cells, in which every
     row still counts; a forest then draws its bootstrap samples from the cells.
-
-    The rows are read several times, and again after the loss of an executor, so they should come
-    from a stored table rather than straight from a shuffle.
     """
     rows = rows.select(*spec.features, spec.label)
-    count = rows.count()
-    if not count:
+    fit_rows = rows.count()
+    if not fit_rows:
         raise ValueError("there are no rows to fit a model on")
     spec = spec.suited_to(rows)
-    if count <= int(rows.sparkSession.conf.get(CELLS_ABOVE_SETTING, str(DEFAULT_CELLS_ABOVE))):
-        unfitted = Pipeline(stages=[assembler(spec.features), *_learners(spec, VECTOR)])
-        return Model(spec, unfitted.fit(_arranged(spec, rows, count)), count)
+    packer = assembler(spec.features)
+    if fit_rows <= int(rows.sparkSession.conf.get(CELLS_ABOVE_SETTING, str(DEFAULT_CELLS_ABOVE))):
+        return Model(spec, PipelineModel(_fit_stages(spec, packer, rows)), fit_rows)
 
     numbers = [name for name in spec.features if spec.scaled or not category_levels(rows, name)]
-    binner = fit_bins(rows, count, numbers, spec.max_bins, spec.seed)
+    binner = fit_bins(rows, fit_rows, numbers, spec.max_bins, spec.seed)
     inputs = cell_columns(binner, spec.features)
-    cells = to_cells(binner, rows, spec.features, spec.label).select(*inputs, spec.label, WEIGHT)
-    cells = checkpointed(cells.sortWithinPartitions(*inputs))
-    learners = _learners(spec, BINNED_VECTOR, weightCol=WEIGHT)
-    unfitted = Pipeline(stages=[assembler(inputs, BINNED_VECTOR), *learners])
-    fitted = unfitted.fit(_arranged(spec, cells, cells.count()))
-    return Model(spec, PipelineModel([binner, assembler(spec.features), *fitted.stages]), count)
-
-
-def _arranged(spec: ModelSpec, rows: DataFrame, count: int) -> DataFrame:
-    """The rows in no more tasks than they can keep busy, and with no more levels than rows."""
-    for name in rows.columns:
-        if category_levels(rows, name) > count:
-            # Spark allows no more bins than rows, so such a category has to count as a number.
-            rows = rows.withMetadata(name, {})
-    return rows.coalesce(math.ceil(count / MIN_ROWS_PER_TASK[spec.family]))
-
+    cells = to_cells(binner, rows, spec.features, spec.label).sortWithinPartitions(*inputs)
+    fitted = _fit_stages(spec, assembler(inputs, BINNED_VECTOR), cells, weightCol=WEIGHT)
+    return Model(spec, PipelineModel([binner, packer, *fitted]), fit_rows)
+
+
+def _fit_stages(
+    spec: ModelSpec, packer: VectorAssembler, rows: DataFrame, **columns: str
+) -> list[Transformer]:
+    """``packer`` followed by the scaler, if any, and the trees fitted on its vectors."""
+    vector = packer.getOutputCol()
+    # Boosting pairs rows with their errors by position, so a lost partition must come back in the
+    # same order. The checkpoint sees to that, and keeps the query plan out of every task.
+    points = checkpointed(packer.transform(rows).select(vector, spec.label, *columns.values()))
+    count = points.count()
+    if any(category_levels(rows, name) > count for name in packer.getInputCols()):
+        # Spark allows no more bins than rows, so with so few a category has to count as a number.
+        points = points.withMetadata(vector, {})
 
-def _learners(spec: ModelSpec, vector: str, **settings: str) -> list[Estimator]:
     scalers = [MinMaxScaler(inputCol=vector, outputCol=SCALED_VECTOR)] if spec.scaled else []
-    size = {"numTrees" if spec.family == "forest" else "maxIter": spec.num_trees}
-    regressor = REGRESSORS[spec.family](
-        featuresCol=SCALED_VECTOR if spec.scaled else vector,
-        labelCol=spec.label,
-        predictionCol=PREDICTION,
-        maxDepth=spec.max_depth,
-        maxBins=spec.max_bins,
-        seed=spec.seed,
-        **size,
-        **settings,
+    trees = _regressor(spec, featuresCol=SCALED_VECTOR if spec.scaled else vector, **columns)
+    tasks = math.ceil(count / MIN_ROWS_PER_TASK[spec.family])
+    return [packer, *Pipeline(stages=[*scalers, trees]).fit(points.coalesce(tasks)).stages]
+
+
+def _regressor(spec: ModelSpec, **columns: str) -> RandomForestRegressor | GBTRegressor:
+    shared = {
+        "labelCol": spec.label,
+        "predictionCol": PREDICTION,
+        "maxDepth": spec.max_depth,
+        "maxBins": spec.max_bins,
+        "seed": spec.seed,
+        **columns,
+    }
+    if spec.family == "forest":
+        return RandomForestRegressor(
+            numTrees=spec.num_trees, featureSubsetStrategy="onethird", **shared
+        )
+    return GBTRegressor(
+        maxIter=spec.num_trees, lossType="squared", stepSize=0.1, checkpointInterval=3, **shared
     )
-    return [*scalers, regressor]

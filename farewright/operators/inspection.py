@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from farewright.functions import draws
 from farewright.functions.metrics import squared_error
 from farewright.operators.binning import WEIGHT
+from farewright.operators.concurrency import shuffle_tasks
 from farewright.operators.ensembles import PREDICTION, Model
 
 # Rows are shuffled within random blocks of about this size.
 SHUFFLE_BLOCK_ROWS = 2_000
 
 
-def _score_variants(model: Model, rows: DataFrame, variants: Sequence[tuple[str, Column]]) -> DataFrame:
+def _score_variants(
+    model: Model, rows: DataFrame, variants: Sequence[tuple[str, Column]]
+) -> DataFrame:
     """Each row scored once per ``(feature, new value)``, whose position is given as ``variant``."""
     features = model.spec.features
     slots = F.lit([features.index(feature) for feature, _ in variants])
@@ -55,8 +58,9 @@ def with_shuffled(rows: DataFrame, columns: Sequence[str], key: str) -> DataFram
     in their block. Any row is thus equally likely to be the donor, with no global sort.
     """
     blocks = max(1, math.ceil(rows.count() / SHUFFLE_BLOCK_ROWS))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("_block", draws.one_of(blocks, "block", key)).repartition(tasks, "_block")
+    dealt = rows.withColumn("_block", draws.one_of(blocks, "block", key))
+    # Asking for a number of tasks keeps Spark from merging them: scoring costs more than it seems.
+    dealt = dealt.repartition(shuffle_tasks(rows.sparkSession), "_block")
     circle = Window.partitionBy("_block").orderBy(draws.random_bits("circle", key))
     own = F.struct(*columns)
     donor = F.coalesce(F.lead(own).over(circle), F.first(own).over(circle))

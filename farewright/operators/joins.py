@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from farewright.operators.concurrency import shuffle_tasks
 from farewright.sources.tables import small_table
 
 BROADCAST_LIMIT_SETTING = "spark.farewright.broadcastLimitBytes"
@@ -100,7 +101,7 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> list[Row]:
 
     There can be no more of them than about twice the number of shuffle partitions.
     """
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(facts.sparkSession)
     size = max(facts.count(), 1)
     sampled = min(size, _SAMPLED_PER_TASK * tasks)
     tasks_filled = F.count("*") * tasks / sampled

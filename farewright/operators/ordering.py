@@ -34,7 +34,8 @@ def with_running_totals(
         earlier, elsewhere = (F.coalesce(f"_{at}_{name}", F.lit(0)) for at in ("before", "outside"))
         totals[f"running_{name}"] = earlier + F.sum(name).over(so_far)
         totals[f"total_{name}"] = elsewhere + F.sum(name).over(within)
-    shifted = ranged.join(F.broadcast(_range_offsets(ranged, amounts)), ["_group", "_range"], "left")
+    offsets = F.broadcast(_range_offsets(ranged, amounts))
+    shifted = ranged.join(offsets, ["_group", "_range"], "left")
     return shifted.withColumns(totals).select(*rows.columns, *totals)
 
 
@@ -65,7 +66,11 @@ def with_position(
 
 
 def top_per_group(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], count: int, name: str
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    count: int,
+    name: str,
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farewright.operators.concurrency import shuffle_tasks
 from farewright.operators.joins import lookup_join
 from farewright.operators.ordering import with_running_totals
 from farewright.sources.workspace import checkpointed
@@ -21,6 +22,16 @@ _BANDS_PER_UNIT = 16
 _BAND_FACTS = ("_below", "size", "mean")
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """A scan in no more tasks than keep the cluster busy, to feed ``percentile_approx``.
+
+    Each task makes one sketch per group and a single task merges a group's sketches, so their
+    number should follow the size of the cluster and not that of the table.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_tasks(spark), 2 * spark.sparkContext.defaultParallelism))
+
+
 def _band(value: str) -> Column:
     """A coarse band number that never falls as the value rises."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_UNIT).alias("_band")
@@ -46,10 +57,11 @@ def order_statistics(
         .groupBy(*in_band, value)
         .agg(F.count("*").alias("copies"), *(F.max(name).alias(name) for name in _BAND_FACTS))
     )
-    # Each distinct value occupies the ranks above `last - copies`, up to and including `last`.
-    last, size = F.col("_below") + F.col("running_copies"), F.col("size")
+    size = F.col("size")
+    last = F.col("_below") + F.col("running_copies")
+    first = last - F.col("copies") + 1
     picks = (
-        F.min(F.when(rank(size).between(last - F.col("copies") + 1, last), F.col(value))).alias(name)
+        F.min(F.when(rank(size).between(first, last), F.col(value))).alias(name)
         for name, rank in ranks.items()
     )
     return (

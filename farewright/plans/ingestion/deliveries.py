@@ -125,7 +125,9 @@ class DeliveredQuotes:
         )
 
 
-def load_quote_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_quote_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivered files into one typed table of quotes, quarantining malformed lines."""
     delivered = DeliveredQuotes(spark, output_folder(spark, "load_quote_files", output_dir))
     delivered.load(read_table(spark, data_dir, "quote_lines"))
@@ -161,7 +163,7 @@ def infer_quote_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column names and types of every delivered file from all of its loaded lines."""
     lines = read_table(spark, data_dir, "quote_lines")
     headers = file_headers(lines)
-    # A file's lines show only a few patterns of types, so they are counted before being taken apart.
+    # A file's lines show only a few patterns of types, so those are counted and then taken apart.
     pattern = F.when(F.col("status") == LOADED, F.transform("fields", fitting_types))
     patterns = classify_lines(lines, headers).groupBy("file_name", pattern.alias("pattern")).count()
     evidence = patterns.select(

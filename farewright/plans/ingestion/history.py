@@ -46,7 +46,8 @@ class FareHistory:
 
     def start_from(self, quotes: DataFrame) -> None:
         """Fill the table from the collected quotes, unless that has been done."""
-        no_message = {"quote_id": F.lit(None).cast("long"), "quoted_at": F.lit(None).cast("timestamp")}
+        unknown = F.lit(None)
+        no_message = {"quote_id": unknown.cast("long"), "quoted_at": unknown.cast("timestamp")}
         self._table.commit(_dated_and_priced(quotes).withColumns(no_message), Batch("history", 0))
 
     def upsert(self, feed: DataFrame, batch: Batch | None = None) -> None:
@@ -70,7 +71,7 @@ class FareHistory:
             self.upsert(feed.where((received >= since) & (received < until)), batch)
 
     def fares(self) -> DataFrame:
-        """The current table. ``quote_id`` is null where no feed quote has replaced the history's."""
+        """The current table. ``quote_id`` is null for a fare that is not from the feed."""
         return self._table.read().select(*_KEY, *_FARE)
 
 

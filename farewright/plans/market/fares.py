@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farewright.functions.dates import year_month
 from farewright.functions.values import has_text, is_positive
 from farewright.operators.joins import broadcast_if_small
-from farewright.operators.quantiles import order_statistics
+from farewright.operators.quantiles import for_sketching, order_statistics
 from farewright.plans.preparation.rules import FLAGS
 from farewright.sources.tables import read_table
 
@@ -152,12 +152,9 @@ def route_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     route = ("starting_airport", "destination_airport")
     shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     fares = F.percentile_approx("total_fare", list(shares.values()), ROUTE_ACCURACY)
-    return (
-        _priced_quotes(spark, data_dir)
-        .where(has_text(route[0]) & has_text(route[1]))
-        .groupBy(*route)
-        .agg(F.count("*").alias("quotes"), *(fares[at].alias(name) for at, name in enumerate(shares)))
-    )
+    quantiles = (fares[at].alias(name) for at, name in enumerate(shares))
+    quotes = _priced_quotes(spark, data_dir).where(has_text(route[0]) & has_text(route[1]))
+    return for_sketching(quotes).groupBy(*route).agg(F.count("*").alias("quotes"), *quantiles)
 
 
 def _distinct_estimate(sketch: Column) -> Column:

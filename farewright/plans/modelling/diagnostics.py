@@ -16,8 +16,8 @@ from farewright.operators.tuning import merit
 from farewright.plans.modelling.presets import BOOSTED, FOREST, HOLDOUT_FIT_SHARE, MODELS
 from farewright.plans.modelling.training_table import TrainingTable
 from farewright.plans.preparation.rules import LABEL
-from farewright.plans.preparation.splits import is_held_out, is_sampled
-from farewright.sources.tables import small_table
+from farewright.plans.preparation.splits import is_held_out, is_sampled, is_train
+from farewright.sources.tables import ROW_KEY, small_table
 
 LEARNING_CURVE_PERCENTS = (10, 25, 50, 100)
 
@@ -64,6 +64,56 @@ def models_without_base_fare(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much a split by quote flatters a model, compared with a split by itinerary.
+
+    An itinerary is quoted on many days, so a split by quote tests mostly on itineraries that were
+    trained on: ``seen_share`` of the test rows. The model is the boosted one without the base
+    fare, which has the most to gain from remembering them.
+    """
+    table = TrainingTable.read(spark, data_dir)
+
+    def trial(unit: str, key: str) -> tuple:
+        trained_on = is_train(key)
+        model = fit_model(BOOSTED.without("base_fare"), table.rows.where(trained_on))
+        test = model.evaluate(table.rows.where(~trained_on))
+        itineraries = table.rows.groupBy("leg_id").agg(
+            F.bool_or(trained_on).cast("int").alias("seen"), F.count_if(~trained_on).alias("tested")
+        )
+        seen = F.try_divide(F.sum(F.col("seen") * F.col("tested")), F.sum("tested"))
+        (seen_share,) = itineraries.agg(seen).first()
+        return (unit, model.fit_rows, test.rows, seen_share, test.r2, test.rmse)
+
+    with table.pool() as pool:
+        return small_table(
+            spark,
+            pool.map(trial, ("quote", "itinerary"), (ROW_KEY, "leg_id")),
+            "split_by string, train_rows bigint, test_rows bigint, seen_share double,"
+            " r2 double, rmse double",
+        )
+
+
+def unpriced_label_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what the boosted model loses by training on quotes that have no real fare.
+
+    Preparation keeps them, with a label of zero or below. One model is fitted with them and one
+    without, and both are scored on the same test quotes: those that do have a fare.
+    """
+    table = TrainingTable.read(spark, data_dir)
+    priced = F.col(LABEL) > 0
+
+    def trial(trained_on: str, rows: DataFrame) -> tuple:
+        model = fit_model(BOOSTED, rows)
+        return (trained_on, model.fit_rows, *model.evaluate(table.test.where(priced)))
+
+    with table.pool() as pool:
+        return small_table(
+            spark,
+            pool.map(trial, ("all", "priced"), (table.train, table.train.where(priced))),
+            "trained_on string, train_rows bigint, test_rows bigint, r2 double, rmse double",
+        )
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
     """Test the forest as it would be used: train on earlier searches, predict the next month."""
     table = TrainingTable.read(spark, data_dir)

@@ -13,7 +13,7 @@ from farewright.operators.ensembles import MIN_ROWS_PER_TASK
 from farewright.operators.vectors import mark_category
 from farewright.plans.preparation.rules import DESTINATION, destination_dictionary, model_input
 from farewright.plans.preparation.splits import is_train
-from farewright.sources.tables import ROW_KEY, read_table, with_row_key
+from farewright.sources.tables import ROW_KEY, read_keyed_quotes
 from farewright.sources.workspace import materialize
 
 # An input with more rows than this per core has enough files or row groups to occupy them all.
@@ -50,7 +50,7 @@ class TrainingTable:
         cls, spark: SparkSession, data_dir: str, extending: DataFrame | None = None
     ) -> TrainingTable:
         """Prepare the quote history of a data folder."""
-        return cls.build(with_row_key(read_table(spark, data_dir, "fare_quotes")), extending)
+        return cls.build(read_keyed_quotes(spark, data_dir), extending)
 
     @property
     def train(self) -> DataFrame:

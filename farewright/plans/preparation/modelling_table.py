@@ -44,7 +44,7 @@ def prepare_flights(spark: SparkSession, data_dir: str, output_dir: str | None =
             spark,
             lambda: prepared.write.parquet(join_path(folder, "prepared")),
             lambda: unusable_quotes(quotes).write.parquet(join_path(folder, "rejected")),
-            lambda: dictionary.coalesce(1).write.parquet(join_path(folder, "dictionary")),
+            lambda: dictionary.write.parquet(join_path(folder, "dictionary")),
         )
     return spark.read.schema(prepared.schema).parquet(join_path(folder, "prepared"))
 
@@ -53,7 +53,9 @@ def rejected_quotes(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Quarantine the quotes that cannot be modelled, with all their columns and a reason."""
     rejected = unusable_quotes(read_table(spark, data_dir, "fare_quotes"))
     stored = publish_table(rejected, output_folder(spark, "rejected_quotes", output_dir))
-    return stored.select("leg_id", "search_date", "destination_airport", "travel_duration", "reason")
+    return stored.select(
+        "leg_id", "search_date", "destination_airport", "travel_duration", "reason"
+    )
 
 
 def assemble_features(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farewright.functions import draws
 from farewright.plans.preparation.rules import LABEL, clean, usable_quotes
-from farewright.sources.tables import ROW_KEY, read_table, with_row_key
+from farewright.sources.tables import ROW_KEY, read_keyed_quotes
 from farewright.sources.versions import publish_table
 from farewright.sources.workspace import output_folder
 
@@ -23,9 +23,9 @@ FOLDS = 3
 log = logging.getLogger(__name__)
 
 
-def is_train() -> Column:
-    """True for a training row, false for a test row."""
-    return draws.uniform("split", ROW_KEY) < TRAIN_SHARE
+def is_train(key: str = ROW_KEY) -> Column:
+    """True for a training row, false for a test row. Rows that share ``key`` stay together."""
+    return draws.uniform("split", key) < TRAIN_SHARE
 
 
 def split_name() -> Column:
@@ -50,11 +50,13 @@ def is_sampled(share: float) -> Column:
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the training and the test rows."""
-    quotes = usable_quotes(with_row_key(read_table(spark, data_dir, "fare_quotes")))
+    quotes = usable_quotes(read_keyed_quotes(spark, data_dir))
     return quotes.groupBy(split_name().alias("split")).agg(F.count("*").alias("quotes"))
 
 
-def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split the prepared quotes 70/30, with three folds in the training rows.
 
     The size of each side is logged and published.
@@ -62,7 +64,7 @@ def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, "train_test_split", output_dir)
     sizes = dict(publish_table(split_counts(spark, data_dir), folder).collect())
     log.info("%d training rows, %d test rows", sizes.get("train", 0), sizes.get("test", 0))
-    return clean(with_row_key(read_table(spark, data_dir, "fare_quotes")), keep=["leg_id"]).select(
+    return clean(read_keyed_quotes(spark, data_dir), keep=["leg_id"]).select(
         "leg_id",
         "search_date",
         "destination_airport",

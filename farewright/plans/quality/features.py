@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewright.operators.correlation import correlations
-from farewright.operators.quantiles import compare_distributions
+from farewright.operators.quantiles import compare_distributions, for_sketching
 from farewright.plans.preparation.rules import (
     LABEL,
     NUMERIC_FEATURES,
@@ -30,7 +30,8 @@ def _feature_values(quotes: DataFrame, names: Collection[str]) -> DataFrame:
 def feature_bin_edges(spark: SparkSession, data_dir: str, bins: int = 25) -> DataFrame:
     """Estimate the cut points that divide each wide-ranging feature into equally filled bins."""
     shares = [edge / bins for edge in range(1, bins)]
-    sketched = _feature_values(read_table(spark, data_dir, "fare_quotes"), WIDE_FEATURES).agg(
+    values = _feature_values(read_table(spark, data_dir, "fare_quotes"), WIDE_FEATURES)
+    sketched = for_sketching(values).agg(
         F.count("*").alias("usable_rows"),
         *(F.percentile_approx(name, shares, EDGE_ACCURACY).alias(name) for name in WIDE_FEATURES),
     )

@@ -59,9 +59,11 @@ def duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_duration(text), "partial")
         .otherwise("invalid")
     )
-    counts = read_table(spark, data_dir, "fare_quotes").groupBy(text).agg(F.count("*").alias("quotes"))
-    return counts.select(
-        text, minutes_of(text).alias("total_minutes"), status.alias("status"), "quotes"
+    return (
+        read_table(spark, data_dir, "fare_quotes")
+        .groupBy(text)
+        .agg(F.count("*").alias("quotes"))
+        .select(text, minutes_of(text).alias("total_minutes"), status.alias("status"), "quotes")
     )
 
 

@@ -163,8 +163,8 @@ def read_appended(spark: SparkSession, root: str) -> DataFrame:
 def _worth_rewriting(folders: list[_Folder]) -> list[_Folder]:
     """The newest folders of a partition that should become one.
 
-    A large folder is left alone until the folders after it reach half its size. A small batch
-    therefore never rewrites a large partition, and a row is rewritten a logarithmic number of times.
+    A large folder is left alone until the folders after it reach half its size, so a row is
+    rewritten only a logarithmic number of times, however many small batches follow it.
     """
     start, newer_bytes = len(folders) - 1, folders[-1].size
     while start and folders[start - 1].size <= max(2 * newer_bytes, SMALL_FOLDER_BYTES):

@@ -26,21 +26,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def with_row_key(stored: DataFrame) -> DataFrame:
-    """Give each row of a Parquet table a ``row_key`` from its file and its place in that file.
+def with_row_key(stored: DataFrame, *columns: str) -> DataFrame:
+    """Give each row of a Parquet table a ``row_key`` from its file's name and its place in it.
 
-    Exact repeats get different keys without any shuffle, and a row keeps its key however the
-    scan is divided into tasks, so random splits can be derived from it.
+    Exact repeats get different keys without any shuffle, and a row keeps its key when the table
+    is moved or scanned by other tasks, so random splits can be derived from it. ``columns`` tell
+    apart the rows of equally named files in different folders.
     """
     source = stored.metadataColumn("_metadata")
-    place = (source["file_name"], source["file_size"], source["row_index"])
-    return stored.withColumn(ROW_KEY, F.xxhash64(*place))
+    place = (source["file_name"], source["row_index"])
+    return stored.withColumn(ROW_KEY, F.xxhash64(*place, *columns))
+
+
+def read_keyed_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quote history with a ``row_key``."""
+    return with_row_key(read_table(spark, tables_dir, "fare_quotes"), "leg_id", "search_date")
 
 
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:
-    """A table of a few computed rows, such as scores, that needs no Python worker to be read."""
+    """A few computed rows, such as scores, as one partition that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    arrow = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(arrow, struct).coalesce(1)

@@ -40,8 +40,11 @@ def publishing(spark: SparkSession, root: str) -> Iterator[str]:
 
 def find_published(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest published version, if there is one."""
-    folders = (_version_path(root, number) for number in _newest_first(spark, root))
-    return next((path for path in folders if exists(spark, join_path(path, PUBLISHED_MARKER))), None)
+    for number in _newest_first(spark, root):
+        folder = _version_path(root, number)
+        if exists(spark, join_path(folder, PUBLISHED_MARKER)):
+            return folder
+    return None
 
 
 def published_folder(spark: SparkSession, root: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -94,9 +96,10 @@ def stream_model_metrics(
     quoted = feed.where(is_finite("total_fare")).select(
         "quote_id", utc_day("received_at").alias("received_day"), "total_fare"
     )
-    estimates = StoredTable(spark, join_path(folder, "estimates"), guesses.schema, F.col("served_day"))
-    fares = StoredTable(spark, join_path(folder, "fares"), quoted.schema, F.col("received_day"))
-    daily = StoredTable(spark, join_path(folder, "daily"), StructType.fromDDL(_DAILY), merge=_combine)
+    path = partial(join_path, folder)
+    estimates = StoredTable(spark, path("estimates"), guesses.schema, F.col("served_day"))
+    fares = StoredTable(spark, path("fares"), quoted.schema, F.col("received_day"))
+    daily = StoredTable(spark, path("daily"), StructType.fromDDL(_DAILY), merge=_combine)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         from_log = F.col("estimate_id").isNotNull()
@@ -115,5 +118,5 @@ def stream_model_metrics(
             )
 
     both = guesses.unionByName(quoted, allowMissingColumns=True)
-    run_stream(both, handle, join_path(folder, "checkpoint"), pace)
+    run_stream(both, handle, path("checkpoint"), pace)
     return daily.read().select(*_DAY, "pairs", "r2", "rmse")

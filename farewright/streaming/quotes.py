@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,9 @@ def _append_once(
     stream: DataFrame, folder: str, pace: Pace, **selectors: Selector
 ) -> dict[str, StoredTable]:
     """Append what each selector takes from the stream to a table of its name, by day of arrival."""
-    spark = stream.sparkSession
+    spark, day = stream.sparkSession, utc_day("received_at")
     tables = {
-        name: StoredTable(spark, join_path(folder, name), take(stream).schema, utc_day("received_at"))
+        name: StoredTable(spark, join_path(folder, name), take(stream).schema, day)
         for name, take in selectors.items()
     }
 
@@ -41,7 +42,7 @@ def _append_once(
         table.commit(first_arrivals(selectors[name](rows), table, "quote_id"), batch)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        run_together(spark, *(lambda name=name: append(name, rows, batch) for name in tables))
+        run_together(spark, *(partial(append, name, rows, batch) for name in tables))
 
     run_stream(stream, handle, join_path(folder, "checkpoint"), pace)
     return tables
@@ -61,9 +62,8 @@ def stream_prepare_quotes(
     dictionary = read_published(spark, dictionary_dir)
 
     feed = read_stream(spark, data_dir, "quote_feed", QUOTE_FEED, pace)
-    tables = _append_once(
-        feed, folder, pace, prepared=lambda rows: prepare(rows, dictionary), rejected=unusable_quotes
-    )
+    prepared = partial(prepare, dictionary=dictionary)
+    tables = _append_once(feed, folder, pace, prepared=prepared, rejected=unusable_quotes)
     return tables["prepared"].read().drop("quoted_at", "received_at")
 
 

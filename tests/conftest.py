@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # An offset with a half hour exposes any job that takes the session's zone for UTC.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
@@ -42,6 +43,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    history = samples.learnable_history()
+    return samples.write_tables(tmp_path_factory.mktemp("learnable"), fare_quotes=history)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     tables = dict.fromkeys(samples.SCHEMAS, ())

@@ -33,9 +33,11 @@ SCHEMAS = {
 
 START = datetime(2025, 2, 1, tzinfo=timezone.utc)
 
+HUGE_FARE = 25_000.0
+
 # The last two sort differently by code point and by UTF-16 unit.
 ODD_CODES = [None, "", "aaaa", "AAAA ", " BBBB", "ÄAAA", "007", "7", "../x", "￮", "\U0001f6eb"]
-ODD_FARES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, 9.99, 25_000.0]
+ODD_FARES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, 9.99, HUGE_FARE]
 ODD_TEXT = [None, "", " padded ", 'a "b", c', "x\ny", "x\r\ny", "x\ry", "back\\slash\\", "#1", '"']
 ODD_LISTS = [None, "", "None", "1||", "||", "1|||2", "400||500", "1234567890123456", "900\n", "٩٠٠"]
 ODD_VALUES = {
@@ -214,9 +216,8 @@ def _awkward_lines(rng: random.Random) -> list[dict]:
         "bad header.csv": ['legID,"x', "a,b", 'legID,"x', ""],
         "one column.csv": ["legID", '""', "x"],
     }
-    return [
-        line for name, texts in files.items() for line in file_lines(name, texts, rng.randint(-1, 3))
-    ]
+    numbered = (file_lines(name, texts, rng.randint(-1, 3)) for name, texts in files.items())
+    return [line for lines in numbered for line in lines]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -238,6 +239,30 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
+def learnable_history() -> list[dict]:
+    """Quotes with a pattern for models to find, plus repeats and a row for each odd value."""
+    rng = random.Random(11)
+    history = []
+    for leg in range(500):
+        level, miles = rng.randrange(36), rng.randrange(200, 3000)
+        itinerary = varied_quote(rng) | {
+            "leg_id": f"leg{leg}",
+            "destination_airport": f"D{level:03d}",
+            "travel_duration": f"PT{miles // 400}H{rng.randrange(60)}M",
+            "total_travel_distance": miles,
+        }
+        usual_fare = 150 + 0.05 * miles + 40 * (level % 2) + rng.uniform(-60, 60)
+        for days in range(8):
+            base_fare = usual_fare + rng.uniform(-70, 70)
+            fares = {"base_fare": base_fare, "total_fare": 1.1 * base_fare + rng.gauss(20, 3)}
+            searched = itinerary["search_date"] - timedelta(days=days)
+            history.append(itinerary | fares | {"search_date": searched})
+    for name, values in ODD_VALUES.items():
+        # One fare a hundred times the usual would decide every score by itself.
+        history += [rng.choice(history) | {name: odd} for odd in values if odd != HUGE_FARE]
+    return history + rng.sample(history, 100) + history[:1] * 300
+
+
 def add_file(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
     """Add one file to a table of a data folder."""
     path = Path(folder) / f"{table}.parquet"

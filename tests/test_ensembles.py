@@ -124,7 +124,8 @@ def test_partial_dependence_equals_rescoring_the_changed_rows(rows, spec):
 @pytest.mark.usefixtures("either_way")
 def test_contributions_add_up_to_the_prediction(rows, spec):
     parts = ["baseline", *(f"{name}_contribution" for name in FEATURES)]
-    explained = with_contributions(fit_model(spec, rows), rows).select("prediction", *parts).toPandas()
+    explained = with_contributions(fit_model(spec, rows), rows)
+    explained = explained.select("prediction", *parts).toPandas()
     assert np.allclose(explained[parts].sum(axis=1), explained.prediction)
     assert (explained.constant_contribution == 0).all() and explained.baseline.nunique() == 1
 
@@ -172,7 +173,8 @@ def test_k_fold_scores_agree_with_the_cross_validator(spark, rows):
     )
     with JobPool(spark, 4) as pool:
         (selection,) = run_searches(rows, [search], pool)
-    assert list(map(tuning.mean_r2, selection.scores.values())) == pytest.approx(expected.avgMetrics)
+    means = [tuning.mean_r2(scores) for scores in selection.scores.values()]
+    assert means == pytest.approx(expected.avgMetrics)
     assert (selection.winner.max_depth, selection.model.fit_rows) == (2, 3000)
 
 

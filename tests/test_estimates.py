@@ -18,7 +18,8 @@ def data_dir(request):
 
 
 def test_bin_edges_lie_at_their_ranks(spark, data_dir):
-    rows, edges = sql_frame(data_dir, ASSEMBLE_FEATURES), feature_bin_edges(spark, data_dir).collect()
+    rows = sql_frame(data_dir, ASSEMBLE_FEATURES)
+    edges = feature_bin_edges(spark, data_dir).collect()
     expected = [(name, edge) for name in WIDE_FEATURES for edge in range(1, 25) if len(rows)]
     assert sorted((edge.feature, edge.edge_no) for edge in edges) == sorted(expected)
     for feature, edge_no, edge, usable_rows in edges:
@@ -69,7 +70,8 @@ def test_itinerary_counts_are_close(spark, data_dir):
     exact = run_sql(
         data_dir,
         """SELECT destination_airport, month, count(*), count(DISTINCT leg_id)
-           FROM (SELECT *, unnest([strftime(search_date, '%Y-%m'), 'all']) AS month FROM fare_quotes)
+           FROM (SELECT *, unnest([strftime(search_date, '%Y-%m'), 'all']) AS month
+                 FROM fare_quotes)
            WHERE search_date IS NOT NULL AND destination_airport <> '' GROUP BY 1, 2""",
     )
     found = sorted(rows_of(distinct_itineraries(spark, data_dir)))
@@ -82,7 +84,6 @@ def test_itinerary_counts_ignore_repeats_and_order(spark, tmp_path, itineraries)
     quotes = [quote(leg_id=f"leg{at}") for at in range(itineraries)]
     once = write_tables(tmp_path / "once", files=1, fare_quotes=quotes)
     twice = write_tables(tmp_path / "twice", files=7, fare_quotes=quotes[::-1] * 2)
-    estimates = {
-        row.itineraries for tables in (once, twice) for row in distinct_itineraries(spark, tables).collect()
-    }
+    results = (distinct_itineraries(spark, tables).collect() for tables in (once, twice))
+    estimates = {row.itineraries for result in results for row in result}
     assert list(estimates) == [pytest.approx(itineraries, rel=0.03)]

@@ -162,8 +162,8 @@ def test_folder_names_are_safe_and_distinct_even_without_case(spark):
 
 def scores(spark, pairs):
     rows = small_table(spark, pairs, "label double, prediction double")
-    columns = ("label", "prediction")
-    return rows, rows.agg(metrics.r2(*columns), metrics.rmse(*columns), metrics.mae(*columns)).first()
+    totals = (metric(*rows.columns) for metric in (metrics.r2, metrics.rmse, metrics.mae))
+    return rows, rows.agg(*totals).first()
 
 
 def test_metrics_agree_with_the_regression_evaluator(spark):

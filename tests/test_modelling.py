@@ -20,32 +20,51 @@ from farewright.plans.modelling import (
 )
 from farewright.plans.modelling.grid import grid_search
 from farewright.plans.preparation.rules import FEATURES
-from farewright.plans.preparation.splits import split_counts
+from farewright.plans.preparation.splits import split_counts, train_test_split
 from farewright.plans.preparation.sql import ASSEMBLE_FEATURES, PREPARED_HISTORY, REJECTED_QUOTES
 from farewright.plans.serving.fare_model import FareModel
 from farewright.schemas import FARE_QUOTES
 from farewright.sources.versions import published_folder, read_published
-from tests.compare import assert_matches_sql, plain_r2, plain_rmse, sql_frame
-from tests.samples import varied_quotes, write_tables
+from tests.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    plain_r2,
+    plain_rmse,
+    rows_of,
+    sql_frame,
+)
+from tests.samples import quote, varied_quotes, write_tables
 from tests.yardsticks import History, assert_share
 
+on_both_histories = pytest.mark.parametrize(
+    "data_dir", ["learnable_dir", "medium_dir"], indirect=True
+)
+
+
+@pytest.fixture
+def data_dir(request):
+    return request.getfixturevalue(getattr(request, "param", "learnable_dir"))
 
-@pytest.fixture(scope="module")
-def history(medium_dir):
-    return History(medium_dir)
 
+@pytest.fixture
+def history(data_dir):
+    return History(data_dir)
 
-@pytest.fixture(scope="module")
-def sizes(spark, medium_dir):
-    return dict(split_counts(spark, medium_dir).collect())
 
+@pytest.fixture
+def sizes(spark, data_dir):
+    return dict(split_counts(spark, data_dir).collect())
 
-@pytest.mark.parametrize(("job", "family"), [(fits.forest_fit, "forest"), (fits.boosted_fit, "boosted")])
+
+@on_both_histories
+@pytest.mark.parametrize(
+    ("job", "family"), [(fits.forest_fit, "forest"), (fits.boosted_fit, "boosted")]
+)
 def test_every_quote_gets_a_prediction_and_test_rows_are_predicted_well(
-    spark, medium_dir, history, sizes, job, family
+    spark, data_dir, history, sizes, job, family
 ):
-    result = job(spark, medium_dir)
-    assert_matches_sql(result.drop("split", "prediction"), medium_dir, ASSEMBLE_FEATURES)
+    result = job(spark, data_dir)
+    assert_matches_sql(result.drop("split", "prediction"), data_dir, ASSEMBLE_FEATURES)
     scored = result.toPandas()
     test = scored[scored.split == "test"]
     assert scored.split.value_counts().to_dict() == sizes
@@ -53,24 +72,24 @@ def test_every_quote_gets_a_prediction_and_test_rows_are_predicted_well(
     assert scored.groupby(list(FEATURES)).prediction.nunique().max() == 1
 
 
-def test_selected_predictions_cover_the_test_rows(spark, medium_dir, history, sizes):
-    scored = fits.select_predictions(spark, medium_dir).toPandas()
+def test_selected_predictions_cover_the_test_rows(spark, data_dir, history, sizes):
+    scored = fits.select_predictions(spark, data_dir).toPandas()
     assert list(scored) == [*FEATURES, "prediction", "total_fare"] and len(scored) == sizes["test"]
     known = history.rows[[*FEATURES, "total_fare"]].drop_duplicates()
     assert len(scored.merge(known)) == len(scored)
     assert plain_r2(scored.total_fare, scored.prediction) >= history.floor("forest")
 
 
-def test_the_scaled_forest_is_accurate_on_both_sides(spark, medium_dir, history, sizes):
-    sides = fits.scaled_forest_fit(spark, medium_dir).toPandas().set_index("split")
+def test_the_scaled_forest_is_accurate_on_both_sides(spark, data_dir, history, sizes):
+    sides = fits.scaled_forest_fit(spark, data_dir).toPandas().set_index("split")
     assert sides.quotes.to_dict() == sizes and sides.r2.min() >= history.floor("forest")
 
 
 @pytest.mark.parametrize(
     "job", [fits.forest_importance, fits.boosted_importance, fits.importance_ranking]
 )
-def test_the_base_fare_ranks_first(spark, medium_dir, job):
-    result = job(spark, medium_dir).toPandas()
+def test_the_base_fare_ranks_first(spark, data_dir, job):
+    result = job(spark, data_dir).toPandas()
     for _, ranking in result.groupby("model" if "model" in result else lambda _: 0):
         assert sorted(ranking.feature) == sorted(FEATURES)
         assert list(ranking.importance_rank) == list(range(1, 11))
@@ -89,9 +108,9 @@ def test_the_base_fare_ranks_first(spark, medium_dir, job):
     ],
 )
 def test_validation_uses_only_training_rows_and_saves_the_refitted_winner(
-    spark, medium_dir, history, sizes, tmp_path, job, family, trees, folds, fit_share
+    spark, data_dir, history, sizes, tmp_path, job, family, trees, folds, fit_share
 ):
-    scores = job(spark, medium_dir, tmp_path).toPandas()
+    scores = job(spark, data_dir, tmp_path).toPandas()
     assert sorted(scores.num_trees) == sorted(trees * folds)
     assert set(scores.usable_rows) == {history.size} and scores.r2.min() >= history.floor(family)
     assert set(scores.fit_rows + scores.validation_rows) == {sizes["train"]}
@@ -110,8 +129,10 @@ def test_validation_uses_only_training_rows_and_saves_the_refitted_winner(
     assert (saved.fit_rows, saved.ensemble.getNumTrees) == (sizes["train"], winner)
 
 
-def test_the_wide_grid_ranks_seven_candidates_on_the_same_rows(spark, medium_dir, history, tmp_path):
-    ranking = grid_search(spark, medium_dir, tmp_path).toPandas()
+def test_the_wide_grid_ranks_seven_candidates_on_the_same_rows(
+    spark, data_dir, history, tmp_path
+):
+    ranking = grid_search(spark, data_dir, tmp_path).toPandas()
     assert list(ranking.candidate_rank) == list(range(1, 8)) and ranking.r2.is_monotonic_decreasing
     assert ranking.r2.min() >= history.floor("forest") and ranking.fit_rows.nunique() == 1
     saved, best = FareModel.load_latest(spark, tmp_path / "model").model, ranking.iloc[0]
@@ -124,13 +145,13 @@ def test_the_wide_grid_ranks_seven_candidates_on_the_same_rows(spark, medium_dir
     [(studies.forest_experiment, "forest", 8), (studies.boosted_experiment, "boosted", 4)],
 )
 def test_a_study_accounts_for_every_row_and_writes_its_findings(
-    spark, medium_dir, history, tmp_path, job, family, validations
+    spark, data_dir, history, tmp_path, job, family, validations
 ):
-    summary = job(spark, medium_dir, tmp_path).toPandas().set_index("tuner")
+    summary = job(spark, data_dir, tmp_path).toPandas().set_index("tuner")
     folder = Path(published_folder(spark, tmp_path / "study"))
     rejected = spark.read.parquet(str(folder / "rejected"))
     assert rejected.columns == [*FARE_QUOTES.names, "reason"]
-    assert rejected.count() == len(sql_frame(medium_dir, REJECTED_QUOTES))
+    assert rejected.count() == len(sql_frame(data_dir, REJECTED_QUOTES))
 
     scores = pd.read_parquet(folder / "validation_scores")
     assert sorted(summary.index) == ["holdout", "kfold"] and len(scores) == validations
@@ -158,25 +179,30 @@ def test_a_study_loses_no_awkward_row_on_the_way_through_csv(spark, awkward_dir)
     assert_share(summary.train_rows, summary.usable_rows, 0.7)
 
 
-def test_the_report_scores_four_models_on_the_same_rows(spark, medium_dir, history, sizes, tmp_path):
-    report = studies.evaluation_report(spark, medium_dir, tmp_path).toPandas()
+@on_both_histories
+def test_the_report_scores_four_models_on_the_same_rows(
+    spark, data_dir, history, sizes, tmp_path
+):
+    report = studies.evaluation_report(spark, data_dir, tmp_path).toPandas()
     assert len(report.groupby(["model", "tuner"])) == read_published(spark, tmp_path).count() == 4
     assert set(report.test_rows) == {sizes["test"]}
     assert np.ptp(report.rmse**2 / (1 - report.r2)) < 1e-6
     assert (report.r2 >= report.model.map(history.floor)).all()
-    assert list(report.sort_values(["rmse", "model", "tuner"]).is_best) == [True, False, False, False]
+    best_first = report.sort_values(["rmse", "model", "tuner"])
+    assert list(best_first.is_best) == [True, False, False, False]
 
 
-def test_each_added_tree_lowers_the_fitting_error(spark, medium_dir, history):
-    curve = diagnostics.boosting_round_curve(spark, medium_dir).toPandas()
+def test_each_added_tree_lowers_the_fitting_error(spark, data_dir, history):
+    curve = diagnostics.boosting_round_curve(spark, data_dir).toPandas()
     assert list(curve.round_no) == list(range(1, 31)) and curve.fit_rmse.is_monotonic_decreasing
     assert list(curve.index[curve.is_best]) == [curve.validation_rmse.idxmin()]
     assert curve.validation_r2.max() >= history.floor("boosted")
     assert np.ptp(curve.validation_rmse**2 / (1 - curve.validation_r2)) < 1e-6
 
 
-def test_fares_are_harder_but_possible_to_predict_without_the_base_fare(spark, medium_dir, history):
-    result = diagnostics.models_without_base_fare(spark, medium_dir).toPandas()
+@on_both_histories
+def test_fares_are_harder_but_possible_to_predict_without_the_base_fare(spark, data_dir, history):
+    result = diagnostics.models_without_base_fare(spark, data_dir).toPandas()
     r2 = result.set_index(["model", "uses_base_fare"]).r2
     assert len(r2) == 4 and result.test_rows.nunique() == 1
     for family in ("forest", "boosted"):
@@ -184,13 +210,46 @@ def test_fares_are_harder_but_possible_to_predict_without_the_base_fare(spark, m
         assert r2[family, True] >= history.floor(family)
 
 
-def test_the_backtest_covers_the_three_latest_months(spark, medium_dir, history):
-    result = diagnostics.monthly_backtest(spark, medium_dir).toPandas()
+def test_a_split_by_quote_flatters_the_model(spark, data_dir, history, sizes):
+    by_quote, by_itinerary = diagnostics.split_leakage(spark, data_dir).collect()
+    rows = train_test_split(spark, data_dir).toPandas()
+    train, test = (rows.leg_id[rows.split == split] for split in ("train", "test"))
+    assert (by_quote.train_rows, by_quote.test_rows) == (sizes["train"], sizes["test"])
+    assert by_itinerary.train_rows + by_itinerary.test_rows == history.size
+    assert (by_quote.seen_share, by_itinerary.seen_share) == (test.isin(train).mean(), 0)
+    assert by_quote.r2 > by_itinerary.r2
+
+
+def test_zero_filled_labels_pull_predictions_down(spark, tmp_path):
+    quotes = [quote(total_fare=fare) for fare in (130.0, 130.0, None, math.nan)] * 250
+    data_dir = write_tables(tmp_path, fare_quotes=quotes)
+    on_all, on_priced = diagnostics.unpriced_label_impact(spark, data_dir).collect()
+    assert on_all.test_rows == on_priced.test_rows == 500 - on_priced.train_rows
+    unpriced_share = 1 - on_priced.train_rows / on_all.train_rows
+    assert (on_all.rmse, on_priced.rmse) == pytest.approx((130 * unpriced_share, 0))
+
+
+def test_test_labels_influence_no_prediction(spark, tmp_path):
+    quotes = [row | {"leg_id": f"leg{at}"} for at, row in enumerate(varied_quotes(300))]
+    before = fits.forest_fit(spark, write_tables(tmp_path / "before", fare_quotes=quotes))
+    tested = {row.leg_id for row in before.where("split = 'test'").collect()}
+    changed = [row | {"total_fare": 9e9} if row["leg_id"] in tested else row for row in quotes]
+    after = fits.forest_fit(spark, write_tables(tmp_path / "after", fare_quotes=changed))
+    assert_same_rows(rows_of(after.drop("total_fare")), rows_of(before.drop("total_fare")))
+
+
+@on_both_histories
+def test_the_backtest_covers_the_three_latest_months(spark, data_dir, history):
+    result = diagnostics.monthly_backtest(spark, data_dir).toPandas()
     months = history.rows.search_date.dropna().map(lambda day: day.replace(day=1))
     assert list(result.test_month) == sorted(set(months))[-3:]
     assert list(result.train_rows) == [(months < month).sum() for month in result.test_month]
     assert list(result.test_rows) == [(months == month).sum() for month in result.test_month]
-    assert result.r2.min() >= history.floor("forest")
+    for month in result.itertuples():
+        if month.test_rows == 1:
+            assert month.r2 == -math.inf
+        else:
+            assert month.r2 >= history.floor("forest")
 
 
 def test_the_backtest_skips_the_first_month_and_sees_no_later_label(spark, tmp_path):
@@ -199,12 +258,13 @@ def test_the_backtest_skips_the_first_month_and_sees_no_later_label(spark, tmp_p
         *varied_quotes(40, search_date=date(2024, 2, 29), total_fare=900.0),
         *varied_quotes(30, search_date=None, total_fare=5000.0),
     ]
-    (row,) = diagnostics.monthly_backtest(spark, write_tables(tmp_path, fare_quotes=quotes)).collect()
+    data_dir = write_tables(tmp_path, fare_quotes=quotes)
+    (row,) = diagnostics.monthly_backtest(spark, data_dir).collect()
     assert tuple(row) == (date(2024, 2, 1), 60, 40, -math.inf, pytest.approx(800))
 
 
-def test_the_learning_curve_grows_to_all_training_rows(spark, medium_dir, history, sizes):
-    curve = diagnostics.learning_curve(spark, medium_dir).toPandas().set_index("train_percent")
+def test_the_learning_curve_grows_to_all_training_rows(spark, data_dir, history, sizes):
+    curve = diagnostics.learning_curve(spark, data_dir).toPandas().set_index("train_percent")
     assert list(curve.index) == [10, 25, 50, 100] and curve.fit_rows[100] == sizes["train"]
     assert set(curve.test_rows) == {sizes["test"]}
     assert curve.r2[[50, 100]].min() >= history.floor("forest")
@@ -212,8 +272,8 @@ def test_the_learning_curve_grows_to_all_training_rows(spark, medium_dir, histor
         assert_share(fit_rows, sizes["train"], percent / 100)
 
 
-def test_elimination_drops_one_feature_at_a_time_down_to_the_base_fare(spark, medium_dir, history):
-    steps = diagnostics.backward_feature_elimination(spark, medium_dir).collect()
+def test_elimination_drops_one_feature_at_a_time_down_to_the_base_fare(spark, data_dir, history):
+    steps = diagnostics.backward_feature_elimination(spark, data_dir).collect()
     remaining = list(FEATURES)
     for step in steps:
         assert (step.feature_count, step.features) == (len(remaining), ",".join(remaining))
@@ -223,20 +283,21 @@ def test_elimination_drops_one_feature_at_a_time_down_to_the_base_fare(spark, me
     assert steps[0].r2 >= history.floor("forest")
 
 
-def test_each_large_origin_gets_its_own_saved_model(spark, medium_dir, tmp_path):
-    result = origins.per_origin_models(spark, medium_dir, tmp_path)
+def test_each_large_origin_gets_its_own_saved_model(spark, data_dir, tmp_path):
+    result = origins.per_origin_models(spark, data_dir, tmp_path)
     per_origin = f"FROM {PREPARED_HISTORY} WHERE starting_airport <> '' GROUP BY starting_airport"
     assert_matches_sql(
         result.drop("test_rows", "r2", "rmse"),
-        medium_dir,
+        data_dir,
         f"""SELECT starting_airport, count(*) AS usable_rows,
                    count(DISTINCT destination_airport) AS destinations,
                    if(count(*) < 100, 'too_small', 'fitted') AS status {per_origin}""",
     )
-    lines = sql_frame(medium_dir, f"SELECT starting_airport, corr(base_fare, total_fare) {per_origin}")
-    correlation = dict(lines.to_numpy())
+    lines = f"SELECT starting_airport, corr(base_fare, total_fare) {per_origin}"
+    correlation = dict(sql_frame(data_dir, lines).to_numpy())
     fitted = result.where("status = 'fitted'").collect()
-    assert result.where("status = 'too_small' AND coalesce(test_rows, r2, rmse) IS NOT NULL").isEmpty()
+    too_small = result.where("status = 'too_small'").select("test_rows", "r2", "rmse")
+    assert set(too_small.collect()) == {(None, None, None)}
     assert {path.name for path in tmp_path.iterdir()} == {row.starting_airport for row in fitted}
     for row in fitted:
         assert row.r2 >= 0.65 * correlation[row.starting_airport] ** 2
@@ -249,16 +310,16 @@ def test_each_large_origin_gets_its_own_saved_model(spark, medium_dir, tmp_path)
     assert dictionary.quotes.sum() == saved.model.fit_rows + fitted[0].test_rows
 
 
-def test_shuffling_the_base_fare_hurts_most(spark, medium_dir):
-    ranking = explanations.permutation_importance(spark, medium_dir).toPandas()
+def test_shuffling_the_base_fare_hurts_most(spark, data_dir):
+    ranking = explanations.permutation_importance(spark, data_dir).toPandas()
     assert sorted(ranking.feature) == sorted(FEATURES) and ranking.feature[0] == "base_fare"
     assert np.allclose(ranking.rmse_increase, ranking.shuffled_rmse - ranking.baseline_rmse)
     assert ranking.rmse_increase.is_monotonic_decreasing
     assert ranking.shuffled_rmse[0] > 1.5 * ranking.baseline_rmse[0]
 
 
-def test_predictions_depend_most_on_the_base_fare(spark, medium_dir, history):
-    curves = explanations.partial_dependence(spark, medium_dir).toPandas().groupby("feature")
+def test_predictions_depend_most_on_the_base_fare(spark, data_dir, history):
+    curves = explanations.partial_dependence(spark, data_dir).toPandas().groupby("feature")
     assert len(curves) == 4 and curves.mean_prediction.agg(np.ptp).idxmax() == "base_fare"
     for feature, curve in curves:
         values = history.rows[feature]
@@ -267,8 +328,8 @@ def test_predictions_depend_most_on_the_base_fare(spark, medium_dir, history):
     assert by_base_fare.iloc[0] < by_base_fare.iloc[-1]
 
 
-def test_every_predicted_fare_is_explained_in_full(spark, medium_dir, history):
-    explained = explanations.explain_predictions(spark, medium_dir).toPandas()
+def test_every_predicted_fare_is_explained_in_full(spark, data_dir, history):
+    explained = explanations.explain_predictions(spark, data_dir).toPandas()
     contributions = explained[[f"{feature}_contribution" for feature in FEATURES]]
     assert len(explained) == history.size
     assert np.allclose(explained.baseline + contributions.sum(axis=1), explained.prediction)
@@ -276,8 +337,8 @@ def test_every_predicted_fare_is_explained_in_full(spark, medium_dir, history):
     assert contributions.abs().mean().idxmax() == "base_fare_contribution"
 
 
-def test_nine_in_ten_test_fares_lie_in_their_range(spark, medium_dir, history):
-    ranges = pricing.fare_prediction_intervals(spark, medium_dir).toPandas()
+def test_nine_in_ten_test_fares_lie_in_their_range(spark, data_dir, history):
+    ranges = pricing.fare_prediction_intervals(spark, data_dir).toPandas()
     calibration, test = (ranges[ranges.split == split] for split in ("calibration", "test"))
     errors = sorted((calibration.prediction - calibration.total_fare).abs())
     margin = errors[math.ceil(9 * (len(errors) + 1) / 10) - 1]
@@ -289,8 +350,8 @@ def test_nine_in_ten_test_fares_lie_in_their_range(spark, medium_dir, history):
     assert plain_r2(test.total_fare, test.prediction) >= history.floor("boosted")
 
 
-def test_bargains_are_found_by_models_that_did_not_see_the_itinerary(spark, medium_dir, history):
-    quotes = pricing.underpriced_quotes(spark, medium_dir).toPandas()
+def test_bargains_are_found_by_models_that_did_not_see_the_itinerary(spark, data_dir, history):
+    quotes = pricing.underpriced_quotes(spark, data_dir).toPandas()
     assert len(quotes) == (history.rows.total_fare > 0).sum()
     assert quotes.groupby("leg_id").fold.nunique().max() == 1
     for itineraries in quotes.groupby("fold").leg_id.nunique():

@@ -28,9 +28,8 @@ def largest_task_share(rows):
 
 
 def test_zero_fill_touches_only_numbers(spark):
-    rows = small_table(
-        spark, [(None, math.nan, math.inf, None, None)], "i int, d double, e double, b boolean, s string"
-    )
+    schema = "i int, d double, e double, b boolean, s string"
+    rows = small_table(spark, [(None, math.nan, math.inf, None, None)], schema)
     assert rows_of(zero_fill(rows)) == [(0, 0.0, math.inf, None, None)]
     assert rows_of(zero_fill(rows, exclude=["i"]).select("i", "d")) == [(None, 0.0)]
 
@@ -66,7 +65,8 @@ def test_a_large_lookup_join_is_exact_and_spreads_a_hot_key(spark, how, exact_co
 @pytest.mark.usefixtures("as_if_large")
 def test_running_totals_are_exact_and_share_out_a_hot_group(spark):
     rng = random.Random(1)
-    data = [(rng.choice(["hot"] * 6 + ["a", "b", None]), at, rng.randint(-5, 9)) for at in range(5000)]
+    groups = ["hot"] * 6 + ["a", "b", None]
+    data = [(rng.choice(groups), at, rng.randint(-5, 9)) for at in range(5000)]
     running, expected = Counter(), []
     for group, at, amount in data:
         running[group] += amount
@@ -102,9 +102,8 @@ def test_order_statistics_match_a_sort_for_any_distribution(spark):
         "zeros": [-0.0, 0.0, -1.0, 1.0],
         "single": [7.0],
     }
-    rows = small_table(
-        spark, [(name, x) for name, values in groups.items() for x in values], "name string, x double"
-    )
+    values = [(name, x) for name, xs in groups.items() for x in xs]
+    rows = small_table(spark, values, "name string, x double")
     found = order_statistics(
         rows,
         ["name"],
@@ -196,10 +195,10 @@ def test_bootstrap_intervals_have_the_width_that_theory_expects(spark):
     errors = {"few": rng.normal(size=1000), "many": rng.laplace(size=60_000)}
     errors |= {"equal": np.array([0.1, -0.1] * 50), "single": np.array([3.0])}
     values = [(name, error) for name, group in errors.items() for error in group]
-    rows = small_table(
-        spark, [(at, *value) for at, value in enumerate(values)], "id long, name string, error double"
-    )
-    found = {row.name: row for row in bootstrap_rmse(rows, ["name"], F.col("error"), "id").collect()}
+    numbered = [(at, *value) for at, value in enumerate(values)]
+    rows = small_table(spark, numbered, "id long, name string, error double")
+    intervals = bootstrap_rmse(rows, ["name"], F.col("error"), "id")
+    found = {row.name: row for row in intervals.collect()}
     for name, group in errors.items():
         row, rmse = found[name], math.sqrt(np.mean(group**2))
         standard_error = np.std(group**2) / (2 * rmse * math.sqrt(len(group)))

@@ -19,7 +19,8 @@ from tests.yardsticks import assert_share
 def test_prepared_and_rejected_quotes_make_up_the_input(spark, awkward_dir, tmp_path):
     prepared = prepare_flights(spark, awkward_dir, tmp_path)
     rejected = spark.read.parquet(f"{published_folder(spark, tmp_path)}/rejected")
-    assert prepared.count() + rejected.count() == read_table(spark, awkward_dir, "fare_quotes").count()
+    quotes = read_table(spark, awkward_dir, "fare_quotes")
+    assert prepared.count() + rejected.count() == quotes.count()
 
 
 def test_the_quarantine_keeps_all_columns(spark, awkward_dir, tmp_path):
@@ -59,7 +60,8 @@ def test_the_stored_vector_marks_the_destination_as_a_category(spark, small_dir,
 def test_the_split_is_complete_even_and_repeatable(spark, request, tmp_path, settings, tables):
     data_dir = request.getfixturevalue(tables)
     result = train_test_split(spark, data_dir, tmp_path)
-    prepared = f"SELECT leg_id, search_date, destination_airport, total_fare FROM {PREPARED_HISTORY}"
+    copied = "leg_id, search_date, destination_airport, total_fare"
+    prepared = f"SELECT {copied} FROM {PREPARED_HISTORY}"
     assert_matches_sql(result.drop("split", "fold"), data_dir, prepared)
     assert "Exchange" not in physical_plan(result)
 

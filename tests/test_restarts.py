@@ -26,7 +26,8 @@ from tests.samples import add_file, file_lines, message, quote, varied_quotes, w
 
 def test_loading_again_takes_only_new_lines(spark, tmp_path, stop_at):
     # The broken lines are made up for the test.
-    lines = file_lines("a", ["legID,totalFare", "x,1", "", '"open,2', "y"]) + file_lines("b", ['"', "z"])
+    lines = file_lines("a", ["legID,totalFare", "x,1", "", '"open,2', "y"])
+    lines += file_lines("b", ['"', "z"])
     data_dir, folder = write_tables(tmp_path, quote_lines=lines), tmp_path / "loaded"
     stop_at(Journal, "record", 1)
     with pytest.raises(InterruptedError):
@@ -70,7 +71,9 @@ def test_a_stopped_merge_resumes_with_the_unfinished_batches(spark, awkward_dir,
     assert len(finished) > 3 and len(commits) == len(finished) + 1
 
 
-def test_merging_does_not_depend_on_the_cut_order_or_replay_of_batches(spark, awkward_dir, tmp_path):
+def test_merging_does_not_depend_on_the_cut_order_or_replay_of_batches(
+    spark, awkward_dir, tmp_path
+):
     history, feed = FareHistory(spark, tmp_path), read_table(spark, awkward_dir, "quote_feed")
     for part in (2, 0, 2, 1):
         history.upsert(feed.where(F.pmod(F.hash("quote_id"), F.lit(3)) == part))
@@ -88,16 +91,18 @@ def test_a_row_stored_late_in_a_finished_period_is_still_merged(spark, tmp_path)
 
 def test_a_saved_dictionary_only_ever_grows(spark, tmp_path):
     feed = [message(1, destination_airport="RARE")]
-    data_dir, folder = write_tables(tmp_path, fare_quotes=[quote()], quote_feed=feed), tmp_path / "d"
+    data_dir = write_tables(tmp_path, fare_quotes=[quote()], quote_feed=feed)
+    folder = tmp_path / "dictionary"
 
     def numbered():
         dictionary = extend_category_dictionary(spark, data_dir, folder)
-        return [row.destination_airport for row in dictionary.sort("destination_airport_id").collect()]
+        return [code for code, *_ in dictionary.sort("destination_airport_id").collect()]
 
     assert numbered() == ["BBBB", "RARE"]
     version = published_folder(spark, folder)
     assert numbered() == ["BBBB", "RARE"] and published_folder(spark, folder) == version
-    add_file(data_dir, "quote_feed", [message(at, destination_airport="BUSY") for at in range(2, 9)])
+    busy = [message(at, destination_airport="BUSY") for at in range(2, 9)]
+    add_file(data_dir, "quote_feed", busy)
     assert numbered() == ["BBBB", "RARE", "BUSY"]
 
 

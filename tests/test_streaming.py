@@ -44,8 +44,8 @@ def test_a_stream_stopped_within_its_second_batch_ends_with_the_exact_table(
 
 def test_unusable_quotes_are_quarantined_once(spark, awkward_dir, tmp_path):
     stream_prepare_quotes(spark, awkward_dir, tmp_path, FILE_BY_FILE)
-    rejected = read_appended(spark, tmp_path / "rejected")
-    assert_matches_sql(rejected.drop("reason"), awkward_dir, f"FROM {DISTINCT_FEED} WHERE NOT {USABLE}")
+    rejected = read_appended(spark, tmp_path / "rejected").drop("reason")
+    assert_matches_sql(rejected, awkward_dir, f"FROM {DISTINCT_FEED} WHERE NOT {USABLE}")
 
 
 def test_a_restarted_stream_scores_each_quote_once_as_a_batch_would(
@@ -77,7 +77,8 @@ def test_a_stream_keeps_its_dictionary_when_the_history_changes(spark, tmp_path)
     data_dir = write_tables(tmp_path, fare_quotes=[quote()], quote_feed=[message(1)])
     stream_prepare_quotes(spark, data_dir, tmp_path / "out")
     add_file(data_dir, "fare_quotes", [quote(destination_airport="BUSY")] * 5)
-    add_file(data_dir, "quote_feed", [message(1), message(2), message(3, destination_airport="BUSY")])
+    later = [message(1), message(2), message(3, destination_airport="BUSY")]
+    add_file(data_dir, "quote_feed", later)
     prepared = stream_prepare_quotes(spark, data_dir, tmp_path / "out")
     numbers = prepared.select("quote_id", "destination_airport_id")
     assert_same_rows(rows_of(numbers), [(1, 0.0), (2, 0.0), (3, None)])
