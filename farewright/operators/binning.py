@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WEIGHT = "weight"
+WEIGHT = "cell_rows"
 
 # Bin edges are quantiles of a sample of about this many rows, as they are within Spark's trees.
 EDGE_SAMPLE_ROWS = 100_000
@@ -53,7 +53,7 @@ def cell_columns(binner: Bucketizer, features: Sequence[str]) -> list[str]:
 
 
 def to_cells(binner: Bucketizer, rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Per occupied cell: its bins, feature values that lie in it, its mean label and ``weight``."""
+    """Per occupied cell: its bins, feature values that lie in it, its mean label and weight."""
     cells = (
         binner.transform(rows)
         .groupBy(*cell_columns(binner, features))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import threading
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import Bucketizer, MinMaxScaler, VectorAssembler
+from pyspark.ml.feature import Bucketizer, MinMaxScaler
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from farewright.functions import metrics
 from farewright.functions.draws import SEED
 from farewright.operators.binning import WEIGHT, cell_columns, fit_bins, to_cells
-from farewright.operators.vectors import assembler, category_levels
+from farewright.operators.vectors import VECTOR, assembler, category_levels
 from farewright.sources.workspace import checkpointed
 
 PREDICTION = "prediction"
@@ -114,47 +116,81 @@ class Model:
         return sorted(named, key=lambda pair: (-pair[1], pair[0]))
 
 
-def fit_model(spec: ModelSpec, rows: DataFrame) -> Model:
-    """Fit assembler, optional scaler and trees as one unit.
+class _Points(NamedTuple):
+    """Labelled vectors ready for fitting, and the stages that make such vectors from rows."""
+
+    rows: DataFrame
+    size: int
+    stages: list[Transformer]
+
+
+class Trainer:
+    """Fits models on one set of rows, from any number of threads.
 
-    Columns marked as categories are split as unordered sets, with ``max_bins`` raised to their
-    number of levels if need be. A large table is first reduced to weighted cells, in which every
-    row still counts; a forest then draws its bootstrap samples from the cells.
+    Models that read the same features share one preparation of the rows. A large table is reduced
+    to weighted cells, in which every row still counts; a forest then draws its bootstrap samples
+    from the cells.
     """
-    rows = rows.select(*spec.features, spec.label)
-    fit_rows = rows.count()
-    if not fit_rows:
-        raise ValueError("there are no rows to fit a model on")
-    spec = spec.suited_to(rows)
-    packer = assembler(spec.features)
-    if fit_rows <= int(rows.sparkSession.conf.get(CELLS_ABOVE_SETTING, str(DEFAULT_CELLS_ABOVE))):
-        return Model(spec, PipelineModel(_fit_stages(spec, packer, rows)), fit_rows)
-
-    numbers = [name for name in spec.features if spec.scaled or not category_levels(rows, name)]
-    binner = fit_bins(rows, fit_rows, numbers, spec.max_bins, spec.seed)
-    inputs = cell_columns(binner, spec.features)
-    cells = to_cells(binner, rows, spec.features, spec.label).sortWithinPartitions(*inputs)
-    fitted = _fit_stages(spec, assembler(inputs, BINNED_VECTOR), cells, weightCol=WEIGHT)
-    return Model(spec, PipelineModel([binner, packer, *fitted]), fit_rows)
-
-
-def _fit_stages(
-    spec: ModelSpec, packer: VectorAssembler, rows: DataFrame, **columns: str
-) -> list[Transformer]:
-    """``packer`` followed by the scaler, if any, and the trees fitted on its vectors."""
-    vector = packer.getOutputCol()
-    # Boosting pairs rows with their errors by position, so a lost partition must come back in the
-    # same order. The checkpoint sees to that, and keeps the query plan out of every task.
-    points = checkpointed(packer.transform(rows).select(vector, spec.label, *columns.values()))
-    count = points.count()
-    if any(category_levels(rows, name) > count for name in packer.getInputCols()):
-        # Spark allows no more bins than rows, so with so few a category has to count as a number.
-        points = points.withMetadata(vector, {})
-
-    scalers = [MinMaxScaler(inputCol=vector, outputCol=SCALED_VECTOR)] if spec.scaled else []
-    trees = _regressor(spec, featuresCol=SCALED_VECTOR if spec.scaled else vector, **columns)
-    tasks = math.ceil(count / MIN_ROWS_PER_TASK[spec.family])
-    return [packer, *Pipeline(stages=[*scalers, trees]).fit(points.coalesce(tasks)).stages]
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._prepared: dict[tuple, _Points] = {}
+        self._lock = threading.Lock()
+
+    @cached_property
+    def _size(self) -> int:
+        return self._rows.count()
+
+    def fit(self, spec: ModelSpec) -> Model:
+        """Fit assembler, optional scaler and trees as one unit.
+
+        Columns marked as categories are split as unordered sets, with ``max_bins`` raised to
+        their number of levels if need be.
+        """
+        spec = spec.suited_to(self._rows)
+        inputs = (spec.features, spec.label, spec.max_bins, spec.scaled, spec.seed)
+        with self._lock:
+            if inputs not in self._prepared:
+                self._prepared[inputs] = self._prepare(spec)
+        points = self._prepared[inputs]
+
+        vector = points.stages[-1].getOutputCol()
+        scalers = [MinMaxScaler(inputCol=vector, outputCol=SCALED_VECTOR)] if spec.scaled else []
+        weights = {"weightCol": WEIGHT} if vector == BINNED_VECTOR else {}
+        trees = _regressor(spec, featuresCol=SCALED_VECTOR if spec.scaled else vector, **weights)
+        tasks = math.ceil(points.size / MIN_ROWS_PER_TASK[spec.family])
+        fitted = Pipeline(stages=[*scalers, trees]).fit(points.rows.coalesce(tasks))
+        return Model(spec, PipelineModel([*points.stages, *fitted.stages]), self._size)
+
+    def _prepare(self, spec: ModelSpec) -> _Points:
+        if not self._size:
+            raise ValueError("there are no rows to fit a model on")
+        rows = self._rows.select(*spec.features, spec.label)
+        levels = {name: 0 if spec.scaled else category_levels(rows, name) for name in spec.features}
+        stages, columns = [assembler(spec.features)], [VECTOR, spec.label]
+
+        limit = int(rows.sparkSession.conf.get(CELLS_ABOVE_SETTING, str(DEFAULT_CELLS_ABOVE)))
+        if self._size > limit:
+            numbers = [name for name in spec.features if not levels[name]]
+            binner = fit_bins(rows, self._size, numbers, spec.max_bins, spec.seed)
+            cell = cell_columns(binner, spec.features)
+            rows = to_cells(binner, rows, spec.features, spec.label).sortWithinPartitions(*cell)
+            stages = [binner, *stages, assembler(cell, BINNED_VECTOR)]
+            columns = [BINNED_VECTOR, spec.label, WEIGHT]
+
+        # Boosting pairs rows with their errors by position, so a lost partition must come back in
+        # the same order. The checkpoint sees to that, and keeps the query plan out of every task.
+        points = checkpointed(stages[-1].transform(rows).select(*columns))
+        size = points.count() if self._size > limit else self._size
+        if max(levels.values()) > size:
+            # Spark allows no more bins than rows, so with so few a category counts as a number.
+            points = points.withMetadata(columns[0], {})
+        return _Points(points, size, stages)
+
+
+def fit_model(spec: ModelSpec, rows: DataFrame) -> Model:
+    """Fit a single model; see :class:`Trainer`."""
+    return Trainer(rows).fit(spec)
 
 
 def _regressor(spec: ModelSpec, **columns: str) -> RandomForestRegressor | GBTRegressor:

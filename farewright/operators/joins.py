@@ -88,7 +88,7 @@ def lookup_join(
     # The task number separates exact copies, and neither it nor the hash depends on row order.
     one_salt = F.pmod(F.xxhash64(*facts.columns, "_task"), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    key_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
+    key_types = {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
     return (
         salted(facts.withColumn("_task", F.spark_partition_id()), one_salt)
         .join(salted(unique.withColumns(key_types), every_salt), [*keys, "_salt"], how)

@@ -71,7 +71,7 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     trained on: ``seen_share`` of the test rows. The model is the boosted one without the base
     fare, which has the most to gain from remembering them.
     """
-    table = TrainingTable.read(spark, data_dir)
+    table = TrainingTable.read(spark, data_dir, keep=["leg_id"])
 
     def trial(unit: str, key: str) -> tuple:
         trained_on = is_train(key)
@@ -116,7 +116,7 @@ def unpriced_label_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_backtest(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
     """Test the forest as it would be used: train on earlier searches, predict the next month."""
-    table = TrainingTable.read(spark, data_dir)
+    table = TrainingTable.read(spark, data_dir, keep=["search_date"])
     searched = F.col("search_date")
     present = table.rows.select(F.trunc(searched, "month").alias("month")).dropna().distinct()
     # The oldest of these months is only trained on: it proves that the others have earlier rows.

@@ -10,7 +10,7 @@ from farewright.operators.inspection import mean_predictions, shuffled_errors
 from farewright.operators.vectors import measure_bounds
 from farewright.plans.modelling.presets import BOOSTED, FOREST
 from farewright.plans.modelling.training_table import TrainingTable
-from farewright.plans.preparation.rules import LABEL, WIDE_FEATURES
+from farewright.plans.preparation.rules import LABEL, QUOTE_NAME, WIDE_FEATURES
 from farewright.plans.preparation.splits import split_name
 from farewright.sources.tables import ROW_KEY, small_table
 
@@ -56,10 +56,9 @@ def explain_predictions(spark: SparkSession, data_dir: str, spec: ModelSpec = FO
     The model is fitted on the training rows. In every row, ``baseline`` and the
     ``<feature>_contribution`` columns add up to ``prediction``.
     """
-    table = TrainingTable.read(spark, data_dir)
+    table = TrainingTable.read(spark, data_dir, keep=QUOTE_NAME)
     return with_contributions(fit_model(spec, table.train), table.rows).select(
-        "leg_id",
-        "search_date",
+        *QUOTE_NAME,
         LABEL,
         split_name().alias("split"),
         PREDICTION,

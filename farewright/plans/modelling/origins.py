@@ -18,10 +18,10 @@ from farewright.operators.ensembles import fit_model
 from farewright.operators.vectors import mark_category
 from farewright.plans.modelling.presets import FOREST
 from farewright.plans.preparation.rules import DESTINATION, model_input, usable_quotes
-from farewright.plans.preparation.splits import is_train
+from farewright.plans.preparation.splits import is_train, keyed
 from farewright.plans.serving.fare_model import FareModel
 from farewright.sources.files import join_path
-from farewright.sources.tables import ROW_KEY, read_keyed_quotes, small_table
+from farewright.sources.tables import ROW_KEY, read_table, small_table
 from farewright.sources.workspace import materialize, output_folder
 
 ORIGIN = "starting_airport"
@@ -37,7 +37,7 @@ def per_origin_models(
     Each model is published with a dictionary of its own in a subfolder named after its origin.
     """
     models_dir = output_folder(spark, "per_origin_models", output_dir)
-    quotes = read_keyed_quotes(spark, data_dir).where(has_text(ORIGIN))
+    quotes = keyed(read_table(spark, data_dir, "fare_quotes")).where(has_text(ORIGIN))
     dictionaries = _DESTINATION_BY_ORIGIN.build_dictionary(usable_quotes(quotes))
     origins = dictionaries.groupBy(ORIGIN).agg(
         F.sum(DESTINATION.frequency).alias("usable_rows"), F.count("*").alias("destinations")

@@ -12,7 +12,7 @@ from farewright.operators.ensembles import PREDICTION, fit_model
 from farewright.operators.quantiles import order_statistics
 from farewright.plans.modelling.presets import BOOSTED, HOLDOUT_FIT_SHARE
 from farewright.plans.modelling.training_table import TrainingTable
-from farewright.plans.preparation.rules import LABEL
+from farewright.plans.preparation.rules import LABEL, QUOTE_NAME
 from farewright.plans.preparation.splits import FOLDS, is_held_out, is_train
 from farewright.sources.workspace import checkpointed
 
@@ -25,7 +25,7 @@ def fare_prediction_intervals(
     This is split conformal prediction: the margin is an exact quantile of the absolute errors on
     calibration rows, which the model was not fitted on.
     """
-    table = TrainingTable.read(spark, data_dir)
+    table = TrainingTable.read(spark, data_dir, keep=QUOTE_NAME)
     held_out = is_held_out(HOLDOUT_FIT_SHARE["boosted"])
     split = F.when(~is_train(), "test").when(held_out, "calibration").otherwise("fit")
     scored = fit_model(BOOSTED, table.train.where(~held_out)).predict(table.rows)
@@ -38,8 +38,7 @@ def fare_prediction_intervals(
 
     margin = order_statistics(errors, [], "error", margin=margin_rank).first()["margin"]
     return scored.select(
-        "leg_id",
-        "search_date",
+        *QUOTE_NAME,
         LABEL,
         split.alias("split"),
         PREDICTION,
@@ -54,7 +53,7 @@ def underpriced_quotes(spark: SparkSession, data_dir: str, bargain_share: float
     Each quote is priced by a model that saw neither its itinerary nor any base fare, since either
     would reveal the very price in question.
     """
-    table = TrainingTable.read(spark, data_dir)
+    table = TrainingTable.read(spark, data_dir, keep=QUOTE_NAME)
     priced = table.rows.where(F.col(LABEL) > 0)
     dealt = priced.withColumn("fold", draws.one_of(FOLDS, "itinerary", "leg_id"))
 
@@ -65,8 +64,7 @@ def underpriced_quotes(spark: SparkSession, data_dir: str, bargain_share: float
     with table.pool() as pool:
         scored = stack(pool.map(price_fold, range(FOLDS)))
     return scored.select(
-        "leg_id",
-        "search_date",
+        *QUOTE_NAME,
         LABEL,
         "fold",
         F.col(PREDICTION).alias("expected_fare"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from farewright.operators.concurrency import JobPool, fit_pool
 from farewright.operators.ensembles import MIN_ROWS_PER_TASK
 from farewright.operators.vectors import mark_category
 from farewright.plans.preparation.rules import DESTINATION, destination_dictionary, model_input
-from farewright.plans.preparation.splits import is_train
-from farewright.sources.tables import ROW_KEY, read_keyed_quotes
+from farewright.plans.preparation.splits import is_train, keyed
+from farewright.sources.tables import ROW_KEY, read_table
 from farewright.sources.workspace import materialize
 
 # An input with more rows than this per core has enough files or row groups to occupy them all.
@@ -22,17 +23,20 @@ _SPREAD_BELOW_ROWS_PER_CORE = 2_000_000
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """``row_key``, ``leg_id``, ``search_date``, features and label of every usable quote."""
+    """``row_key``, features and label of every usable quote."""
 
     rows: DataFrame
     dictionary: DataFrame
     size: int
 
     @classmethod
-    def build(cls, quotes: DataFrame, extending: DataFrame | None = None) -> TrainingTable:
+    def build(
+        cls, quotes: DataFrame, keep: Sequence[str] = (), extending: DataFrame | None = None
+    ) -> TrainingTable:
         """Prepare quotes that have a ``row_key``, reading them twice in all.
 
-        Destinations keep the numbers that they have in the dictionary ``extending``, if given.
+        ``keep`` names further columns to carry along. Destinations retain the numbers that they
+        have in the dictionary ``extending``, if one is given.
         """
         dictionary = destination_dictionary(quotes)
         levels, size = dictionary.agg(F.count("*"), F.sum(DESTINATION.frequency)).first()
@@ -41,16 +45,20 @@ class TrainingTable:
         if extending is not None:
             dictionary = DESTINATION.extend_dictionary(extending, dictionary)
             levels = dictionary.count()
-        rows = model_input(quotes, dictionary, ROW_KEY, "leg_id", "search_date")
+        rows = model_input(quotes, dictionary, ROW_KEY, *keep)
         stored = materialize(_spread(rows, size), "training-table")
         return cls(mark_category(stored, DESTINATION.number, levels), dictionary, size)
 
     @classmethod
     def read(
-        cls, spark: SparkSession, data_dir: str, extending: DataFrame | None = None
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        keep: Sequence[str] = (),
+        extending: DataFrame | None = None,
     ) -> TrainingTable:
         """Prepare the quote history of a data folder."""
-        return cls.build(read_keyed_quotes(spark, data_dir), extending)
+        return cls.build(keyed(read_table(spark, data_dir, "fare_quotes")), keep, extending)
 
     @property
     def train(self) -> DataFrame:

@@ -20,6 +20,9 @@ FLAGS = ("is_basic_economy", "is_refundable", "is_non_stop")
 
 LABEL = "total_fare"
 
+# Not features, but how a reader of per-quote results recognises a quote.
+QUOTE_NAME = ("leg_id", "search_date")
+
 # Slots of the feature vector, in order.
 FEATURES = (
     "flight_day_of_year",

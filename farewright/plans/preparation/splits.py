@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farewright.functions import draws
 from farewright.plans.preparation.rules import LABEL, clean, usable_quotes
-from farewright.sources.tables import ROW_KEY, read_keyed_quotes
+from farewright.sources.tables import ROW_KEY, read_table, with_row_key
 from farewright.sources.versions import publish_table
 from farewright.sources.workspace import output_folder
 
@@ -23,6 +23,11 @@ FOLDS = 3
 log = logging.getLogger(__name__)
 
 
+def keyed(quotes: DataFrame) -> DataFrame:
+    """Stored quotes with the ``row_key`` that all divisions are drawn from. No fare enters it."""
+    return with_row_key(quotes, "flight_date", "destination_airport", "travel_duration")
+
+
 def is_train(key: str = ROW_KEY) -> Column:
     """True for a training row, false for a test row. Rows that share ``key`` stay together."""
     return draws.uniform("split", key) < TRAIN_SHARE
@@ -50,7 +55,7 @@ def is_sampled(share: float) -> Column:
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the training and the test rows."""
-    quotes = usable_quotes(read_keyed_quotes(spark, data_dir))
+    quotes = usable_quotes(keyed(read_table(spark, data_dir, "fare_quotes")))
     return quotes.groupBy(split_name().alias("split")).agg(F.count("*").alias("quotes"))
 
 
@@ -64,7 +69,7 @@ def train_test_split(
     folder = output_folder(spark, "train_test_split", output_dir)
     sizes = dict(publish_table(split_counts(spark, data_dir), folder).collect())
     log.info("%d training rows, %d test rows", sizes.get("train", 0), sizes.get("test", 0))
-    return clean(read_keyed_quotes(spark, data_dir), keep=["leg_id"]).select(
+    return clean(keyed(read_table(spark, data_dir, "fare_quotes")), keep=["leg_id"]).select(
         "leg_id",
         "search_date",
         "destination_airport",

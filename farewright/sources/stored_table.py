@@ -51,6 +51,8 @@ class StoredTable:
     ``partition`` gives each row a date, number or plain word; a batch rewrites nothing outside
     the partitions it touches. ``merge`` reduces rows to one per key. It must give the same result
     however the rows are grouped into batches, and a key must always fall in the same partition.
+    With ``rebalance``, a batch is shuffled into evenly sized files instead of leaving one file per
+    task and partition.
     """
 
     def __init__(
@@ -60,12 +62,14 @@ class StoredTable:
         schema: StructType,
         partition: Column | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        rebalance: bool = False,
     ) -> None:
         self._spark = spark
         self._root = join_path(root)
         self._schema = schema
         self._partition = (F.lit("all") if partition is None else partition).cast("string")
         self._merge = merge
+        self._rebalance = rebalance
         self._journal = Journal(spark, join_path(root, _JOURNAL))
         self._own_folders = OwnFolders(spark)
         self._in_use: deque[set[str]] = deque(maxlen=RETAINED_BATCHES + 1)
@@ -139,6 +143,8 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, _Folder]:
         target = self._own_folders.new(self._root, "batch")
         partitioned = self._merged(rows).withColumn(_PARTITION, self._partition)
+        if self._rebalance:
+            partitioned = partitioned.hint("rebalance", _PARTITION)
         partitioned.write.parquet(target, partitionBy=_PARTITION)
         written = {}
         for entry in list_names(self._spark, target):

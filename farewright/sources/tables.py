@@ -38,11 +38,6 @@ def with_row_key(stored: DataFrame, *columns: str) -> DataFrame:
     return stored.withColumn(ROW_KEY, F.xxhash64(*place, *columns))
 
 
-def read_keyed_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quote history with a ``row_key``."""
-    return with_row_key(read_table(spark, tables_dir, "fare_quotes"), "leg_id", "search_date")
-
-
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:

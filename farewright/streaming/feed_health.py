@@ -12,7 +12,15 @@ from farewright.schemas import QUOTE_FEED
 from farewright.sources.files import join_path
 from farewright.sources.stored_table import Batch, StoredTable
 from farewright.sources.workspace import output_folder
-from farewright.streaming.runner import DRAIN, Pace, first_arrivals, read_stream, run_stream
+from farewright.streaming.runner import (
+    DRAIN,
+    Pace,
+    cached,
+    daily_table,
+    first_arrivals,
+    read_stream,
+    run_stream,
+)
 
 # A quote that takes longer than this to arrive is late.
 LATE_AFTER_MICROS = HOUR_MICROS
@@ -50,7 +58,7 @@ def stream_feed_health(
     folder = output_folder(spark, "stream_feed_health", output_dir)
     findings = _findings(read_stream(spark, data_dir, "quote_feed", QUOTE_FEED, pace))
     ids = findings.select("quote_id", "hour_start")
-    seen = StoredTable(spark, join_path(folder, "seen"), ids.schema, utc_day("hour_start"))
+    seen = daily_table(join_path(folder, "seen"), ids, utc_day("hour_start"))
     hourly = StoredTable(
         spark,
         join_path(folder, "hourly"),
@@ -59,10 +67,10 @@ def stream_feed_health(
     )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        new_quotes = first_arrivals(rows, seen, "quote_id")
-        # Counts first: if the job stops in between, a replay must still find these quotes new.
-        hourly.commit(_increments(rows, new_quotes), batch)
-        seen.commit(new_quotes, batch)
+        with cached(first_arrivals(rows, seen, "quote_id")) as new_quotes:
+            # Counts first: if the job stops in between, a replay must still find these quotes new.
+            hourly.commit(_increments(rows, new_quotes), batch)
+            seen.commit(new_quotes, batch)
 
     run_stream(findings, handle, join_path(folder, "checkpoint"), pace)
     return hourly.read()

@@ -23,6 +23,7 @@ from farewright.streaming.runner import (
     DRAIN,
     Pace,
     cached,
+    daily_table,
     first_arrivals,
     read_stream,
     run_stream,
@@ -97,8 +98,8 @@ def stream_model_metrics(
         "quote_id", utc_day("received_at").alias("received_day"), "total_fare"
     )
     path = partial(join_path, folder)
-    estimates = StoredTable(spark, path("estimates"), guesses.schema, F.col("served_day"))
-    fares = StoredTable(spark, path("fares"), quoted.schema, F.col("received_day"))
+    estimates = daily_table(path("estimates"), guesses, F.col("served_day"))
+    fares = daily_table(path("fares"), quoted, F.col("received_day"))
     daily = StoredTable(spark, path("daily"), StructType.fromDDL(_DAILY), merge=_combine)
 
     def handle(rows: DataFrame, batch: Batch) -> None:

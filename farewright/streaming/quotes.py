@@ -22,7 +22,14 @@ from farewright.sources.files import join_path
 from farewright.sources.stored_table import Batch, StoredTable
 from farewright.sources.versions import Journal, find_published, read_published
 from farewright.sources.workspace import output_folder
-from farewright.streaming.runner import DRAIN, Pace, first_arrivals, read_stream, run_stream
+from farewright.streaming.runner import (
+    DRAIN,
+    Pace,
+    daily_table,
+    first_arrivals,
+    read_stream,
+    run_stream,
+)
 
 Selector = Callable[[DataFrame], DataFrame]
 
@@ -31,9 +38,8 @@ def _append_once(
     stream: DataFrame, folder: str, pace: Pace, **selectors: Selector
 ) -> dict[str, StoredTable]:
     """Append what each selector takes from the stream to a table of its name, by day of arrival."""
-    spark, day = stream.sparkSession, utc_day("received_at")
     tables = {
-        name: StoredTable(spark, join_path(folder, name), take(stream).schema, day)
+        name: daily_table(join_path(folder, name), take(stream), utc_day("received_at"))
         for name, take in selectors.items()
     }
 
@@ -42,7 +48,7 @@ def _append_once(
         table.commit(first_arrivals(selectors[name](rows), table, "quote_id"), batch)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        run_together(spark, *(partial(append, name, rows, batch) for name in tables))
+        run_together(stream.sparkSession, *(partial(append, name, rows, batch) for name in tables))
 
     run_stream(stream, handle, join_path(folder, "checkpoint"), pace)
     return tables

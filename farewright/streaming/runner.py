@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,13 +55,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint_dir: str, pace: Pace
 ) -> None:
-    """Give each micro-batch to ``handle`` until the stream ends.
+    """Give each micro-batch, read just once, to ``handle`` until the stream ends.
 
     After a stop the unfinished batch is given again, with the same rows and the same name.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch("stream", number))
+        with cached(rows):
+            handle(rows, Batch("stream", number))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
@@ -72,6 +73,11 @@ def run_stream(
         query.stop()
 
 
+def daily_table(folder: str, rows: DataFrame, day: Column) -> StoredTable:
+    """An append-only table for rows like these, partitioned by a day that their copies share."""
+    return StoredTable(rows.sparkSession, folder, rows.schema, day, rebalance=True)
+
+
 def with_ids_of(stored: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
     """The stored rows whose id occurs in a micro-batch.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farewright.operators.concurrency import PARALLEL_FITS_SETTING
-from farewright.operators.tuning import candidate_grid
+from farewright.operators.tuning import Fold, candidate_grid
 from farewright.plans.ingestion import sql
 from farewright.plans.ingestion.deliveries import DeliveredQuotes, load_quote_files
 from farewright.plans.ingestion.extracts import export_origin_extracts
@@ -110,13 +110,13 @@ def test_a_restarted_search_fits_only_unrecorded_candidates(spark, tmp_path, set
     settings(PARALLEL_FITS_SETTING, 1)
     data_dir, folder = write_tables(tmp_path, fare_quotes=varied_quotes(300)), tmp_path / "search"
     candidates = candidate_grid(replace(FOREST, num_trees=3), max_depth=[1, 2, 3])
-    validations, refits = stop_at(grid, "validate", 3), stop_at(grid, "fit_model", 0)
+    validations, refits = stop_at(Fold, "validate", 3), stop_at(grid, "fit_model", 0)
     with pytest.raises(InterruptedError):
         grid.grid_search(spark, data_dir, folder, candidates)
 
     resumed = rows_of(grid.grid_search(spark, data_dir, folder, candidates))
     assert rows_of(grid.grid_search(spark, data_dir, folder, candidates)) == resumed
-    assert ([call[0].max_depth for call in validations], len(refits)) == ([1, 2, 3, 3], 1)
+    assert ([spec.max_depth for _, spec in validations], len(refits)) == ([1, 2, 3, 3], 1)
     assert_same_rows(rows_of(grid.grid_search(spark, data_dir, None, candidates)), resumed)
 
     add_file(data_dir, "fare_quotes", varied_quotes(100, seed=2))
