@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
+from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewright.functions.metrics import is_constant
+# The median of this many rows serves as a column's origin.
+_ORIGIN_ROWS = 101
 
 
 def correlations(
@@ -17,26 +19,29 @@ def correlations(
 ) -> tuple[int, dict[tuple[str, str], float | None]]:
     """The number of rows and each pair's correlation, ``None`` if either column is constant.
 
-    One pass finds the means and another sums the products of the deviations. That is several
-    times faster than a ``corr`` per pair, whose state is too wide for Spark to compile as a whole
-    and which fails on a constant column. Values must not be null.
+    One pass over all rows sums the values and their products. That is several times faster than a
+    ``corr`` per pair, whose state is too wide for Spark to compile as a whole and which fails on a
+    constant column. Values must not be null.
     """
-    profiles = (F.struct(F.avg(name), is_constant(name)) for name in columns)
-    count, *profile = rows.agg(F.count("*"), *profiles).first()
-    means = {
-        name: mean
-        for name, (mean, constant) in zip(columns, profile, strict=True)
-        if constant is False
-    }
-    found: dict[tuple[str, str], float | None] = dict.fromkeys(combinations(columns, 2))
-    if len(means) < 2:
-        return count, found
-
-    deviations = rows.select(*((F.col(name) - mean).alias(name) for name, mean in means.items()))
-    pairs = list(combinations_with_replacement(means, 2))
-    totals = deviations.selectExpr(*(f"sum(`{a}` * `{b}`)" for a, b in pairs)).first()
-    products = dict(zip(pairs, totals, strict=True))
-    for a, b in combinations(means, 2):
-        scale = math.sqrt(products[a, a]) * math.sqrt(products[b, b])
-        found[a, b] = max(-1.0, min(1.0, products[a, b] / scale)) if scale else None
-    return count, found
+    # Measured from a typical value of its own, a column cannot lose its spread to rounding.
+    head = rows.select(*columns).take(_ORIGIN_ROWS)
+    if not head:
+        return 0, dict.fromkeys(combinations(columns, 2))
+    origins = {name: float(median_low(row[name] for row in head)) for name in columns}
+    shifted = rows.select(*((F.col(name) - origin).alias(name) for name, origin in origins.items()))
+
+    terms = [*combinations(columns, 1), *combinations_with_replacement(columns, 2)]
+    products = (" * ".join(f"`{name}`" for name in term) for term in terms)
+    count, *totals = shifted.selectExpr("count(*)", *(f"sum({term})" for term in products)).first()
+    sums = dict(zip(terms, totals, strict=True))
+
+    def comoment(a: str, b: str) -> float:
+        return sums[(a, b)] - sums[(a,)] * sums[(b,)] / count
+
+    def correlation(a: str, b: str) -> float | None:
+        if comoment(a, a) <= 0 or comoment(b, b) <= 0:
+            return None
+        ratio = comoment(a, b) / math.sqrt(comoment(a, a)) / math.sqrt(comoment(b, b))
+        return max(-1.0, min(1.0, ratio))
+
+    return count, {pair: correlation(*pair) for pair in combinations(columns, 2)}

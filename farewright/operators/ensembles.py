@@ -152,15 +152,17 @@ class Trainer:
         with self._lock:
             if inputs not in self._prepared:
                 self._prepared[inputs] = self._prepare(spec)
-        points = self._prepared[inputs]
+            points = self._prepared[inputs]
+            # A stage must not be used by two threads at once, so each model gets its own.
+            stages = [stage.copy() for stage in points.stages]
 
-        vector = points.stages[-1].getOutputCol()
+        vector = stages[-1].getOutputCol()
         scalers = [MinMaxScaler(inputCol=vector, outputCol=SCALED_VECTOR)] if spec.scaled else []
         weights = {"weightCol": WEIGHT} if vector == BINNED_VECTOR else {}
         trees = _regressor(spec, featuresCol=SCALED_VECTOR if spec.scaled else vector, **weights)
         tasks = math.ceil(points.size / MIN_ROWS_PER_TASK[spec.family])
         fitted = Pipeline(stages=[*scalers, trees]).fit(points.rows.coalesce(tasks))
-        return Model(spec, PipelineModel([*points.stages, *fitted.stages]), self._size)
+        return Model(spec, PipelineModel([*stages, *fitted.stages]), self._size)
 
     def _prepare(self, spec: ModelSpec) -> _Points:
         if not self._size:

@@ -85,15 +85,13 @@ def lookup_join(
         marked = rows.join(hot, F.xxhash64(*keys) == F.col("_hash"), "left")
         return marked.select(*rows.columns, salt.alias("_salt"))
 
-    # The task number separates exact copies, and neither it nor the hash depends on row order.
-    one_salt = F.pmod(F.xxhash64(*facts.columns, "_task"), salts)
+    # Salting by the task that read a row separates even exact copies, and survives a retry.
+    one_salt = F.pmod(F.spark_partition_id(), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    # Equal keys hash alike only if they have the same type.
     key_types = {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
-    return (
-        salted(facts.withColumn("_task", F.spark_partition_id()), one_salt)
-        .join(salted(unique.withColumns(key_types), every_salt), [*keys, "_salt"], how)
-        .drop("_task", "_salt")
-    )
+    copied = salted(unique.withColumns(key_types), every_salt)
+    return salted(facts, one_salt).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> list[Row]:

@@ -19,6 +19,8 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank features by how much the boosted model's test error grows when each is shuffled."""
     table = TrainingTable.read(spark, data_dir)
     baseline, errors = shuffled_errors(fit_model(BOOSTED, table.train), table.test, ROW_KEY)
+    if baseline is None:
+        raise ValueError("there are no test rows to shuffle")
     ranking = sorted(errors, key=lambda feature: (baseline - errors[feature], feature))
     rows = (
         (feature, table.size, baseline, errors[feature], errors[feature] - baseline, rank)

@@ -18,7 +18,7 @@ from farewright.sources.tables import ROW_KEY, read_table
 from farewright.sources.workspace import materialize
 
 # An input with more rows than this per core has enough files or row groups to occupy them all.
-_SPREAD_BELOW_ROWS_PER_CORE = 2_000_000
+SPREAD_BELOW_ROWS_PER_CORE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class TrainingTable:
 def _spread(rows: DataFrame, size: int) -> DataFrame:
     """Share a small input among the cores, in a repeatable order. A large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size > cores * _SPREAD_BELOW_ROWS_PER_CORE:
+    if size > cores * SPREAD_BELOW_ROWS_PER_CORE:
         return rows
     files = min(cores, math.ceil(size / min(MIN_ROWS_PER_TASK.values())))
     return rows.repartition(files, ROW_KEY).sortWithinPartitions(ROW_KEY)

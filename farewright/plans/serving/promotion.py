@@ -109,16 +109,16 @@ def retrain_and_promote(
             first_model = pool.submit(fit_model, FOREST, table.rows).result()
             champion = FareModel(first_model, table.dictionary)
             registry.put_in_service(registry.add(champion))
-        defence = try_out(registry.in_service, champion)
+        champion_score = try_out(registry.in_service, champion)
     challenger = FareModel(retrained.result(), table.dictionary)
     challenger_version = registry.add(challenger)
-    attack = try_out(challenger_version, challenger)
+    challenger_score = try_out(challenger_version, challenger)
 
-    promoted = attack.rows > 0 and attack.rmse < defence.rmse
+    promoted = challenger_score.rows > 0 and challenger_score.rmse < champion_score.rmse
     if promoted:
         registry.put_in_service(challenger_version)
     rows = [
-        ("champion", champion.model.fit_rows, *defence, not promoted),
-        ("challenger", challenger.model.fit_rows, *attack, promoted),
+        ("champion", champion.model.fit_rows, *champion_score, not promoted),
+        ("challenger", challenger.model.fit_rows, *challenger_score, promoted),
     ]
     return small_table(spark, rows, _RESULT)

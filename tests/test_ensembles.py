@@ -3,17 +3,17 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from farewright.functions import draws
-from farewright.operators import tuning
+from farewright.operators import ensembles, tuning
 from farewright.operators.attribution import with_contributions
 from farewright.operators.concurrency import JobPool
-from farewright.operators.ensembles import CELLS_ABOVE_SETTING, ModelSpec, fit_model
+from farewright.operators.ensembles import CELLS_ABOVE_SETTING, ModelSpec, Trainer, fit_model
 from farewright.operators.inspection import errors_by_tree_count, mean_predictions, shuffled_errors
 from farewright.operators.tuning import Search, candidate_grid, run_searches
 from farewright.operators.vectors import assembler, mark_category
@@ -148,6 +148,23 @@ def test_tiny_tables_and_degenerate_categories_can_be_fitted(rows, spec, size, l
     assert len(scored) == size and np.isfinite(scored.prediction).all()
 
 
+@pytest.mark.usefixtures("either_way")
+@pytest.mark.parametrize("spec", [FOREST, ON_FLAGS], ids=["with wide features", "with flags only"])
+def test_fitted_stages_predict_the_same_after_saving(rows, tmp_path, spec):
+    model = fit_model(spec, rows)
+    model.stages.save(str(tmp_path / "stages"))
+    loaded = PipelineModel.load(str(tmp_path / "stages"))
+    assert loaded.transform(rows).collect() == model.predict(rows).collect()
+
+
+def test_candidates_with_the_same_inputs_share_one_preparation(rows, stop_at):
+    preparations = stop_at(ensembles, "checkpointed", 0)
+    trainer = Trainer(rows)
+    for spec in (FOREST, BOOSTED, ON_FLAGS):
+        assert trainer.fit(spec).spec.family == spec.family
+    assert len(preparations) == 2
+
+
 def test_a_constant_label_gives_no_importance(rows):
     model = fit_model(FOREST, rows.withColumn("label", F.lit(130.0)))
     assert model.ranked_features() == [(name, 0) for name in sorted(FEATURES)]

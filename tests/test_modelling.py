@@ -172,6 +172,13 @@ def test_a_study_accounts_for_every_row_and_writes_its_findings(
     assert sorted(pd.read_parquet(folder / "importances").feature) == sorted(FEATURES)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_study_is_as_accurate_on_the_paths_for_large_inputs(spark, data_dir, history):
+    for row in studies.forest_experiment(spark, data_dir).collect():
+        assert row.train_rows + row.test_rows == history.size and row.top_feature == "base_fare"
+        assert min(row.r2, row.validation_r2) >= history.floor("forest")
+
+
 def test_a_study_loses_no_awkward_row_on_the_way_through_csv(spark, awkward_dir):
     summary = studies.forest_experiment(spark, awkward_dir).first()
     assert summary.usable_rows == History(awkward_dir).size
