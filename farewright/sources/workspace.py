@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,17 +16,23 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Where that is unset, a new folder in the session's warehouse serves until the application ends.
+    A cluster whose warehouse is a local disk has no shared place, and is refused.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="farewright-")
+    chosen = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        own = OwnFolders(spark)
+        context.setCheckpointDir(chosen or own.new(_shared_warehouse(spark), "_farewright"))
+        own.remove_at_exit()
+    return chosen or context.getCheckpointDir()
+
+
+def _shared_warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return warehouse
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
@@ -44,14 +48,41 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Scratch:
+    """Intermediate Parquet tables that can be given back before the application ends.
+
+    Used in a ``with`` block, it removes all of its tables on leaving.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders = OwnFolders(spark)
+        self._tables: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+        """Compute the rows once into a new table, and read that."""
+        folder = self._folders.new(shared_folder(self._spark), purpose)
+        rows.write.parquet(folder, partitionBy=partition_by)
+        self._folders.remove_at_exit()
+        table = self._spark.read.schema(rows.schema).parquet(folder)
+        self._tables[table] = folder
+        return table
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the tables stored so far, except these."""
+        self._tables = {table: self._tables[table] for table in needed}
+        self._folders.remove_all_but(set(self._tables.values()))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.keep_only()
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table that lasts until the application ends.
 
     Prefer this to :func:`checkpointed` for rows that are read many times or only in part.
     """
-    spark = rows.sparkSession
-    scratch = OwnFolders(spark)
-    folder = scratch.new(shared_folder(spark), purpose)
-    rows.write.parquet(folder, partitionBy=partition_by)
-    scratch.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratch(rows.sparkSession).store(rows, purpose, partition_by)
