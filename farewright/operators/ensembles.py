@@ -3,40 +3,36 @@
 from __future__ import annotations
 
 import math
-import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import Bucketizer, MinMaxScaler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import MinMaxScaler, StringIndexer
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewright.functions import metrics
 from farewright.functions.draws import SEED
-from farewright.operators.binning import WEIGHT, cell_columns, fit_bins, to_cells
-from farewright.operators.vectors import VECTOR, assembler, category_levels
-from farewright.sources.workspace import checkpointed
+from farewright.operators.vectors import VECTOR, assembler, category_levels, mark_category
+from farewright.sources.tables import ROW_KEY
+from farewright.sources.workspace import Scratch
 
 PREDICTION = "prediction"
 SCALED_VECTOR = "scaled_features"
-BINNED_VECTOR = "binned_features"
-
-# A fit on more rows than this works on weighted cells instead; see the binning module.
-CELLS_ABOVE_SETTING = "spark.farewright.cellsAboveRows"
-DEFAULT_CELLS_ABOVE = 1_000_000
+RENUMBERED_VECTOR = "renumbered_features"
 
 FAMILIES = ("forest", "boosted")
 
 # Every tree level is one Spark job. Below this many rows a task costs more to start than to run.
-MIN_ROWS_PER_TASK = {"forest": 16_000, "boosted": 32_000}
+MIN_ROWS_PER_TASK = 14_000
 
 
 @dataclass(frozen=True)
@@ -95,14 +91,6 @@ class Model:
         """Append the feature vector and ``prediction``."""
         return self.stages.transform(rows)
 
-    def weighted_inputs(self, rows: DataFrame) -> DataFrame:
-        """Weighted rows, fewer if the model has bins, that it scores just like the given ones."""
-        first = self.stages.stages[0]
-        if isinstance(first, Bucketizer):
-            cells = to_cells(first, rows, self.spec.features, self.spec.label)
-            return cells.drop(*first.getOutputCols())
-        return rows.withColumn(WEIGHT, F.lit(1.0))
-
     def evaluate(self, rows: DataFrame) -> Accuracy:
         """Count and score the rows in one pass."""
         scored = (self.spec.label, PREDICTION)
@@ -116,83 +104,87 @@ class Model:
         return sorted(named, key=lambda pair: (-pair[1], pair[0]))
 
 
-class _Points(NamedTuple):
-    """Labelled vectors ready for fitting, and the stages that make such vectors from rows."""
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored rows and their number. Any number of threads may fit models on them."""
 
     rows: DataFrame
     size: int
-    stages: list[Transformer]
 
-
-class Trainer:
-    """Fits models on one set of rows, from any number of threads.
-
-    Models that read the same features share one preparation of the rows. A large table is reduced
-    to weighted cells, in which every row still counts; a forest then draws its bootstrap samples
-    from the cells.
-    """
-
-    def __init__(self, rows: DataFrame) -> None:
-        self._rows = rows
-        self._prepared: dict[tuple, _Points] = {}
-        self._lock = threading.Lock()
-
-    @cached_property
-    def _size(self) -> int:
-        return self._rows.count()
+    def subsets(self, *conditions: Column) -> list[TrainingSet]:
+        """The rows that meet each condition: filters on the same storage, counted in one pass."""
+        _, *sizes = self.rows.agg(F.count("*"), *map(F.count_if, conditions)).first()
+        return list(map(TrainingSet, map(self.rows.where, conditions), sizes))
 
     def fit(self, spec: ModelSpec) -> Model:
-        """Fit assembler, optional scaler and trees as one unit.
+        """Fit assembler, optional scaler and trees as one unit, on every row.
 
         Columns marked as categories are split as unordered sets, with ``max_bins`` raised to
         their number of levels if need be.
         """
-        spec = spec.suited_to(self._rows)
-        inputs = (spec.features, spec.label, spec.max_bins, spec.scaled, spec.seed)
-        with self._lock:
-            if inputs not in self._prepared:
-                self._prepared[inputs] = self._prepare(spec)
-            points = self._prepared[inputs]
-            # A stage must not be used by two threads at once, so each model gets its own.
-            stages = [stage.copy() for stage in points.stages]
-
-        vector = stages[-1].getOutputCol()
-        scalers = [MinMaxScaler(inputCol=vector, outputCol=SCALED_VECTOR)] if spec.scaled else []
-        weights = {"weightCol": WEIGHT} if vector == BINNED_VECTOR else {}
-        trees = _regressor(spec, featuresCol=SCALED_VECTOR if spec.scaled else vector, **weights)
-        tasks = math.ceil(points.size / MIN_ROWS_PER_TASK[spec.family])
-        fitted = Pipeline(stages=[*scalers, trees]).fit(points.rows.coalesce(tasks))
-        return Model(spec, PipelineModel([*stages, *fitted.stages]), self._size)
-
-    def _prepare(self, spec: ModelSpec) -> _Points:
-        if not self._size:
+        if not self.size:
             raise ValueError("there are no rows to fit a model on")
-        rows = self._rows.select(*spec.features, spec.label)
-        levels = {name: 0 if spec.scaled else category_levels(rows, name) for name in spec.features}
-        stages, columns = [assembler(spec.features)], [VECTOR, spec.label]
-
-        limit = int(rows.sparkSession.conf.get(CELLS_ABOVE_SETTING, str(DEFAULT_CELLS_ABOVE)))
-        if self._size > limit:
-            numbers = [name for name in spec.features if not levels[name]]
-            binner = fit_bins(rows, self._size, numbers, spec.max_bins, spec.seed)
-            cell = cell_columns(binner, spec.features)
-            rows = to_cells(binner, rows, spec.features, spec.label).sortWithinPartitions(*cell)
-            stages = [binner, *stages, assembler(cell, BINNED_VECTOR)]
-            columns = [BINNED_VECTOR, spec.label, WEIGHT]
-
-        # Boosting pairs rows with their errors by position, so a lost partition must come back in
-        # the same order. The checkpoint sees to that, and keeps the query plan out of every task.
-        points = checkpointed(stages[-1].transform(rows).select(*columns))
-        size = points.count() if self._size > limit else self._size
-        if max(levels.values()) > size:
-            # Spark allows no more bins than rows, so with so few a category counts as a number.
-            points = points.withMetadata(columns[0], {})
-        return _Points(points, size, stages)
+        spec = spec.suited_to(self.rows)
+        stages: list[Transformer] = [assembler(spec.features)]
+        points = stages[0].transform(self.rows.select(*spec.features, spec.label))
+        if spec.scaled:
+            stages.append(MinMaxScaler(inputCol=VECTOR, outputCol=SCALED_VECTOR).fit(points))
+            points = stages[-1].transform(points)
+        else:
+            points = self._renumber_levels(points, spec, stages)
+        trees = _regressor(spec, featuresCol=stages[-1].getOutputCol()).fit(points)
+        return Model(spec, PipelineModel([*stages, trees]), self.size)
+
+    def _renumber_levels(
+        self, points: DataFrame, spec: ModelSpec, stages: list[Transformer]
+    ) -> DataFrame:
+        """Spark allows no more levels than rows, so add stages that number those that occur."""
+        inputs = {name: name for name in spec.features}
+        for name in spec.features:
+            if category_levels(points, name) > self.size:
+                inputs[name] = f"{name}_level"
+                indexer = StringIndexer(inputCol=name, outputCol=inputs[name], handleInvalid="keep")
+                stages.append(indexer.fit(points))
+                levels = len(stages[-1].labels)
+                points = mark_category(stages[-1].transform(points), inputs[name], levels)
+        if len(stages) == 1:
+            return points
+        stages.append(assembler(list(inputs.values()), RENUMBERED_VECTOR))
+        return stages[-1].transform(points)
+
+
+def task_count(size: int) -> int:
+    """Tasks for this many rows: 5 for 150,000, about 1,700 for a billion, on any cluster."""
+    return max(math.ceil((size / MIN_ROWS_PER_TASK) ** (2 / 3)), 1)
+
+
+def in_key_order(rows: DataFrame, tasks: int) -> DataFrame:
+    """Deal and sort the rows by ``row_key``, so that their layout depends on nothing else."""
+    content = F.xxhash64(*(rows[at] for at in range(len(rows.columns))))
+    return rows.repartition(tasks, ROW_KEY).sortWithinPartitions(ROW_KEY, content)
+
+
+@contextmanager
+def training_set(rows: DataFrame) -> Iterator[TrainingSet]:
+    """Store the rows once for all the fits of a block, and remove them after it.
+
+    Spark draws bins and bootstrap samples partition by partition. Rows that have a ``row_key`` are
+    therefore laid out by it, and give the same model however they were read.
+    """
+    size = rows.count()
+    if ROW_KEY in rows.columns:
+        rows = in_key_order(rows, task_count(size))
+    # Boosting pairs rows with their errors by position, so a lost partition must come back in the
+    # same order. The checkpoint sees to that.
+    with Scratch(rows.sparkSession) as scratch:
+        yield TrainingSet(scratch.checkpoint(rows), size)
 
 
 def fit_model(spec: ModelSpec, rows: DataFrame) -> Model:
-    """Fit a single model; see :class:`Trainer`."""
-    return Trainer(rows).fit(spec)
+    """Fit a single model; see :meth:`TrainingSet.fit`."""
+    key = [ROW_KEY] if ROW_KEY in rows.columns else []
+    with training_set(rows.select(*key, *spec.features, spec.label)) as stored:
+        return stored.fit(spec)
 
 
 def _regressor(spec: ModelSpec, **columns: str) -> RandomForestRegressor | GBTRegressor:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from farewright.functions import draws
 from farewright.functions.metrics import squared_error
-from farewright.operators.binning import WEIGHT
 from farewright.operators.concurrency import shuffle_tasks
 from farewright.operators.ensembles import PREDICTION, Model
 
@@ -43,11 +42,7 @@ def mean_predictions(
     """Partial dependence: the mean prediction when one feature is set to one value in all rows."""
     distinct = sorted(set(settings))
     variants = [(feature, F.lit(value)) for feature, value in distinct]
-    means = (
-        _score_variants(model, model.weighted_inputs(rows), variants)
-        .groupBy("variant")
-        .agg(F.sum(F.col(PREDICTION) * F.col(WEIGHT)) / F.sum(WEIGHT))
-    )
+    means = _score_variants(model, rows, variants).groupBy("variant").agg(F.avg(PREDICTION))
     return {distinct[variant]: mean for variant, mean in means.collect()}
 
 
@@ -86,5 +81,4 @@ def shuffled_errors(
 
 def errors_by_tree_count(model: Model, rows: DataFrame) -> list[float]:
     """Mean squared error of a boosted model's first 1, 2, 3, ... trees, from one pass."""
-    vectors = model.vectorize(rows).withColumn(WEIGHT, F.lit(1.0))
-    return list(model.ensemble.evaluateEachIteration(vectors, "squared"))
+    return list(model.ensemble.evaluateEachIteration(model.vectorize(rows), "squared"))

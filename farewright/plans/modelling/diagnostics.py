@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farewright.functions.metrics import is_constant, r2_from
 from farewright.operators.concurrency import run_together
-from farewright.operators.ensembles import ModelSpec, fit_model
+from farewright.operators.ensembles import ModelSpec, TrainingSet, fit_model, training_set
 from farewright.operators.inspection import errors_by_tree_count
 from farewright.operators.tuning import merit
 from farewright.plans.modelling.presets import BOOSTED, FOREST, HOLDOUT_FIT_SHARE, MODELS
@@ -51,11 +51,11 @@ def models_without_base_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     table = TrainingTable.read(spark, data_dir)
 
     def trial(spec: ModelSpec) -> tuple:
-        accuracy = fit_model(spec, table.train).evaluate(table.test)
+        accuracy = train.fit(spec).evaluate(table.test)
         return (spec.family, "base_fare" in spec.features, table.size, *accuracy)
 
     specs = [spec for full in MODELS.values() for spec in (full, full.without("base_fare"))]
-    with table.pool() as pool:
+    with training_set(table.train) as train, table.pool() as pool:
         return small_table(
             spark,
             pool.map(trial, specs),
@@ -75,7 +75,8 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def trial(unit: str, key: str) -> tuple:
         trained_on = is_train(key)
-        model = fit_model(BOOSTED.without("base_fare"), table.rows.where(trained_on))
+        (train,) = stored.subsets(trained_on)
+        model = train.fit(BOOSTED.without("base_fare"))
         test = model.evaluate(table.rows.where(~trained_on))
         itineraries = table.rows.groupBy("leg_id").agg(
             F.bool_or(trained_on).cast("int").alias("seen"), F.count_if(~trained_on).alias("tested")
@@ -84,7 +85,7 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
         (seen_share,) = itineraries.agg(seen).first()
         return (unit, model.fit_rows, test.rows, seen_share, test.r2, test.rmse)
 
-    with table.pool() as pool:
+    with training_set(table.rows) as stored, table.pool() as pool:
         return small_table(
             spark,
             pool.map(trial, ("quote", "itinerary"), (ROW_KEY, "leg_id")),
@@ -102,14 +103,14 @@ def unpriced_label_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     table = TrainingTable.read(spark, data_dir)
     priced = F.col(LABEL) > 0
 
-    def trial(trained_on: str, rows: DataFrame) -> tuple:
-        model = fit_model(BOOSTED, rows)
+    def trial(trained_on: str, rows: TrainingSet) -> tuple:
+        model = rows.fit(BOOSTED)
         return (trained_on, model.fit_rows, *model.evaluate(table.test.where(priced)))
 
-    with table.pool() as pool:
+    with training_set(table.train) as train, table.pool() as pool:
         return small_table(
             spark,
-            pool.map(trial, ("all", "priced"), (table.train, table.train.where(priced))),
+            pool.map(trial, ("all", "priced"), (train, *train.subsets(priced))),
             "trained_on string, train_rows bigint, test_rows bigint, r2 double, rmse double",
         )
 
@@ -122,15 +123,16 @@ def monthly_backtest(spark: SparkSession, data_dir: str, months: int = 3) -> Dat
     # The oldest of these months is only trained on: it proves that the others have earlier rows.
     latest = [month for (month,) in present.orderBy(F.desc("month")).take(months + 1)]
 
-    def trial(month: date) -> tuple:
-        model = fit_model(FOREST, table.rows.where(searched < month))
+    def trial(month: date, earlier: TrainingSet) -> tuple:
+        model = earlier.fit(FOREST)
         within = searched.between(month, F.last_day(F.lit(month)))
         return (month, model.fit_rows, *model.evaluate(table.rows.where(within)))
 
-    with table.pool() as pool:
+    tested = sorted(latest[:-1])
+    with training_set(table.rows) as stored, table.pool() as pool:
         return small_table(
             spark,
-            pool.map(trial, sorted(latest[:-1])),
+            pool.map(trial, tested, stored.subsets(*(searched < month for month in tested))),
             "test_month date, train_rows bigint, test_rows bigint, r2 double, rmse double",
         )
 
@@ -139,16 +141,16 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether more quotes improve the forest, by training on growing, nested samples."""
     table = TrainingTable.read(spark, data_dir)
 
-    def trial(percent: int) -> tuple:
-        sample = table.train.where(is_sampled(percent / 100))
-        model = fit_model(FOREST, sample)
-        fit, test = model.evaluate(sample), model.evaluate(table.test)
+    def trial(percent: int, sample: TrainingSet) -> tuple:
+        model = sample.fit(FOREST)
+        fit, test = model.evaluate(sample.rows), model.evaluate(table.test)
         return (percent, table.size, fit.rows, test.rows, fit.rmse, test.r2, test.rmse)
 
-    with table.pool() as pool:
+    with training_set(table.train) as train, table.pool() as pool:
+        samples = train.subsets(*(is_sampled(percent / 100) for percent in LEARNING_CURVE_PERCENTS))
         return small_table(
             spark,
-            pool.map(trial, LEARNING_CURVE_PERCENTS),
+            pool.map(trial, LEARNING_CURVE_PERCENTS, samples),
             "train_percent int, usable_rows bigint, fit_rows bigint, test_rows bigint,"
             " fit_rmse double, r2 double, rmse double",
         )
@@ -162,9 +164,9 @@ def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFram
 
     dropped, scoring = {}, {}
     spec = FOREST
-    with table.pool() as pool:
+    with training_set(fitted) as train, table.pool() as pool:
         while spec.features:
-            model = fit_model(spec, fitted)
+            model = train.fit(spec)
             # The next fit needs only the importances, so it does not wait for this score.
             scoring[spec.features] = pool.submit(model.evaluate, validation)
             weakest, _ = min(model.ranked_features(), key=lambda pair: (pair[1], pair[0]))

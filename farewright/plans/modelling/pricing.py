@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farewright.functions import draws
 from farewright.functions.metrics import absolute_error
 from farewright.operators.cleaning import stack
-from farewright.operators.ensembles import PREDICTION, fit_model
+from farewright.operators.ensembles import PREDICTION, TrainingSet, fit_model, training_set
 from farewright.operators.quantiles import order_statistics
 from farewright.plans.modelling.presets import BOOSTED, HOLDOUT_FIT_SHARE
 from farewright.plans.modelling.training_table import TrainingTable
@@ -57,12 +57,12 @@ def underpriced_quotes(spark: SparkSession, data_dir: str, bargain_share: float
     priced = table.rows.where(F.col(LABEL) > 0)
     dealt = priced.withColumn("fold", draws.one_of(FOLDS, "itinerary", "leg_id"))
 
-    def price_fold(fold: int) -> DataFrame:
-        model = fit_model(BOOSTED.without("base_fare"), dealt.where(F.col("fold") != fold))
-        return model.predict(dealt.where(F.col("fold") == fold))
+    def price_fold(fold: int, others: TrainingSet) -> DataFrame:
+        return others.fit(BOOSTED.without("base_fare")).predict(dealt.where(F.col("fold") == fold))
 
-    with table.pool() as pool:
-        scored = stack(pool.map(price_fold, range(FOLDS)))
+    with training_set(dealt.drop(*QUOTE_NAME)) as stored, table.pool() as pool:
+        others = stored.subsets(*(F.col("fold") != fold for fold in range(FOLDS)))
+        scored = stack(pool.map(price_fold, range(FOLDS), others))
     return scored.select(
         *QUOTE_NAME,
         LABEL,

@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewright.operators.concurrency import JobPool, fit_pool
-from farewright.operators.ensembles import MIN_ROWS_PER_TASK
+from farewright.operators.ensembles import task_count
 from farewright.operators.vectors import mark_category
-from farewright.plans.preparation.rules import DESTINATION, destination_dictionary, model_input
+from farewright.plans.preparation.rules import (
+    DESTINATION,
+    FEATURES,
+    destination_dictionary,
+    model_input,
+)
 from farewright.plans.preparation.splits import is_train, keyed
 from farewright.sources.tables import ROW_KEY, read_table
 from farewright.sources.workspace import materialize
 
-# An input with more rows than this per core has enough files or row groups to occupy them all.
-SPREAD_BELOW_ROWS_PER_CORE = 2_000_000
-
 
 @dataclass(frozen=True)
 class TrainingTable:
@@ -31,7 +33,11 @@ class TrainingTable:
 
     @classmethod
     def build(
-        cls, quotes: DataFrame, keep: Sequence[str] = (), extending: DataFrame | None = None
+        cls,
+        quotes: DataFrame,
+        keep: Sequence[str] = (),
+        extending: DataFrame | None = None,
+        features: Sequence[str] = FEATURES,
     ) -> TrainingTable:
         """Prepare quotes that have a ``row_key``, reading them twice in all.
 
@@ -45,9 +51,11 @@ class TrainingTable:
         if extending is not None:
             dictionary = DESTINATION.extend_dictionary(extending, dictionary)
             levels = dictionary.count()
-        rows = model_input(quotes, dictionary, ROW_KEY, *keep)
-        stored = materialize(_spread(rows, size), "training-table")
-        return cls(mark_category(stored, DESTINATION.number, levels), dictionary, size)
+        rows = model_input(quotes, dictionary, ROW_KEY, *keep, features=features)
+        stored = materialize(rows, "training-table", file_rows=math.ceil(size / task_count(size)))
+        if DESTINATION.number in features:
+            stored = mark_category(stored, DESTINATION.number, levels)
+        return cls(stored, dictionary, size)
 
     @classmethod
     def read(
@@ -73,12 +81,3 @@ class TrainingTable:
     def pool(self) -> JobPool:
         """A pool that overlaps as many fits on this table as the cluster can afford."""
         return fit_pool(self.rows.sparkSession, self.size)
-
-
-def _spread(rows: DataFrame, size: int) -> DataFrame:
-    """Share a small input among the cores, in a repeatable order. A large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size > cores * SPREAD_BELOW_ROWS_PER_CORE:
-        return rows
-    files = min(cores, math.ceil(size / min(MIN_ROWS_PER_TASK.values())))
-    return rows.repartition(files, ROW_KEY).sortWithinPartitions(ROW_KEY)

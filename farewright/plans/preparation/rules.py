@@ -122,8 +122,13 @@ def model_columns(names: Collection[str] = (*FEATURES, LABEL)) -> list[Column]:
 
 
 def model_input(
-    quotes: DataFrame, dictionary: DataFrame, *keep: str, category: Category = DESTINATION
+    quotes: DataFrame,
+    dictionary: DataFrame,
+    *keep: str,
+    category: Category = DESTINATION,
+    features: Collection[str] = FEATURES,
 ) -> DataFrame:
     """``keep``, features and label of the usable quotes whose destination the dictionary knows."""
     encoded = category.encode(usable_quotes(quotes), dictionary)
-    return encoded.where(F.col(category.number).isNotNull()).select(*keep, *model_columns())
+    known = encoded.where(F.col(category.number).isNotNull())
+    return known.select(*keep, *model_columns((*features, LABEL)))

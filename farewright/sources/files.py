@@ -6,7 +6,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -19,6 +19,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -86,6 +92,12 @@ class OwnFolders:
         self._made.add(folder)
         return folder
 
+    def add_checkpoint(self, checkpointed: DataFrame) -> str:
+        """Take charge of the folder that ``DataFrame.checkpoint`` has just made for these rows."""
+        folder = checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._made.add(folder)
+        return folder
+
     def remove_all_but(self, needed: set[str]) -> None:
         """Remove the folders handed out so far, except those still needed."""
         for folder in self._made - needed:

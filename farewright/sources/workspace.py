@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewright.sources.files import OwnFolders
+from farewright.sources.files import OwnFolders, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,14 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     chosen = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         own = OwnFolders(spark)
-        context.setCheckpointDir(chosen or own.new(_shared_warehouse(spark), "_farewright"))
+        folder = chosen or own.new(_shared_warehouse(spark), "_farewright")
+        context.setCheckpointDir(folder)
         own.remove_at_exit()
     return chosen or context.getCheckpointDir()
 
 
 def _shared_warehouse(spark: SparkSession) -> str:
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+    warehouse = qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    on_one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if warehouse.startswith("file:") and not on_one_machine:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return warehouse
 
@@ -42,16 +45,10 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
     return folder
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, keeping their partitions as they are."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class Scratch:
-    """Intermediate Parquet tables that can be given back before the application ends.
+    """Intermediate results that can be given back before the application ends, as all are then.
 
-    Used in a ``with`` block, it removes all of its tables on leaving.
+    Used in a ``with`` block, it removes all of its results on leaving.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -59,17 +56,27 @@ class Scratch:
         self._folders = OwnFolders(spark)
         self._tables: dict[DataFrame, str] = {}
 
-    def store(self, rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-        """Compute the rows once into a new table, and read that."""
+    def store(
+        self, rows: DataFrame, purpose: str, partition_by: str | None = None, file_rows: int = 0
+    ) -> DataFrame:
+        """Compute the rows once into a new Parquet table, with ``file_rows`` per file if given."""
         folder = self._folders.new(shared_folder(self._spark), purpose)
-        rows.write.parquet(folder, partitionBy=partition_by)
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(folder, partitionBy=partition_by)
+        return self._hold(self._spark.read.schema(rows.schema).parquet(folder), folder)
+
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and cut their lineage, keeping their partitions as they are."""
+        shared_folder(self._spark)
+        table = rows.checkpoint()
+        return self._hold(table, self._folders.add_checkpoint(table))
+
+    def _hold(self, table: DataFrame, folder: str) -> DataFrame:
         self._folders.remove_at_exit()
-        table = self._spark.read.schema(rows.schema).parquet(folder)
         self._tables[table] = folder
         return table
 
     def keep_only(self, *needed: DataFrame) -> None:
-        """Remove the tables stored so far, except these."""
+        """Remove the results stored so far, except these."""
         self._tables = {table: self._tables[table] for table in needed}
         self._folders.remove_all_but(set(self._tables.values()))
 
@@ -80,9 +87,16 @@ class Scratch:
         self.keep_only()
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """A checkpoint of the rows, with their partitions, that lasts until the application ends."""
+    return Scratch(rows.sparkSession).checkpoint(rows)
+
+
+def materialize(
+    rows: DataFrame, purpose: str, partition_by: str | None = None, file_rows: int = 0
+) -> DataFrame:
     """Compute the rows once into a Parquet table that lasts until the application ends.
 
     Prefer this to :func:`checkpointed` for rows that are read many times or only in part.
     """
-    return Scratch(rows.sparkSession).store(rows, purpose, partition_by)
+    return Scratch(rows.sparkSession).store(rows, purpose, partition_by, file_rows)

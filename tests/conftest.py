@@ -28,14 +28,26 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        advice = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(advice, pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -74,13 +86,24 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings, monkeypatch):
-    """Make small inputs take the paths of large ones, in joins, rankings and fits."""
-    settings("spark.farewright.cellsAboveRows", 0)
+    """Make small inputs take the paths of large ones, in joins and rankings."""
     settings("spark.farewright.broadcastLimitBytes", 0)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("farewright.operators.dictionary.SMALL_DICTIONARY", 0)
-    monkeypatch.setattr("farewright.plans.modelling.training_table.SPREAD_BELOW_ROWS_PER_CORE", 0)
+
+
+@pytest.fixture
+def move_to_another_cluster(settings):
+    """Change everything that decides how scans and shuffles are divided."""
+
+    def move() -> None:
+        settings("spark.sql.shuffle.partitions", 3)
+        settings("spark.sql.leafNodeDefaultParallelism", 1)
+        settings("spark.sql.files.openCostInBytes", 1)
+        settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    return move
 
 
 @pytest.fixture
