@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewright.catalog import all_jobs, purpose_of
 from farewright.plans.ingestion.deliveries import DeliveredQuotes
-from farewright.plans.modelling.presets import MODELS
+from farewright.plans.modelling.presets import GRID_SETTINGS, MODELS, StudyDesign
 from farewright.plans.modelling.studies import run_study
 from farewright.plans.serving.batch import score_feed, train_model
 from farewright.session import build_session
@@ -36,9 +36,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a whole fare study on CSV files of quotes."""
-    csv_options = {"separator": args.separator, "line_breaks": not args.single_line}
-    return run_study(spark, args.family, args.input, args.output, **csv_options)
+    """Run a whole fare study on CSV files of quotes, showing some input and scored rows."""
+    given = {name: value for name, value in vars(args).items() if value is not None}
+    grid = {name: given[name] for name in GRID_SETTINGS if name in given}
+    choices = {name: given[name] for name in _STUDY_CHOICES if name in given}
+    design = StudyDesign.of(args.family, grid=grid or None, **choices)
+    return run_study(spark, design, args.input, args.output, args.separator).summary
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -65,6 +68,17 @@ _PATHS = {
     "output": "folder to write to",
 }
 
+_STUDY_CHOICES = {
+    "features": {"nargs": "+", "metavar": "COLUMN", "help": "what the models read"},
+    "train_share": {"type": float, "help": "part of the rows to train on"},
+    "fit_share": {"type": float, "help": "part of the training rows that the hold-out fits on"},
+    "folds": {"type": int, "help": "number of cross-validation folds"},
+}
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farewright", description="Airfare modelling on Spark.")
@@ -88,11 +102,10 @@ def _parser() -> argparse.ArgumentParser:
     study = add("study", _study, "input", "output")
     study.add_argument("family", choices=MODELS)
     study.add_argument("--separator", default=",", help="the character between fields")
-    study.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no value holds a line break, so large files can be split among tasks",
-    )
+    for name, options in _STUDY_CHOICES.items():
+        study.add_argument(_flag(name), **options)
+    for name in GRID_SETTINGS:
+        study.add_argument(_flag(name), type=int, nargs="+", metavar="N", help="values to try")
 
     add("load", _load, "input", "output")
     add("train", _train, "data", "model").add_argument("family", choices=MODELS)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
 from farewright.operators.ensembles import ModelSpec
 from farewright.operators.tuning import Search, candidate_grid
 from farewright.plans.preparation.rules import FEATURES, LABEL
-from farewright.plans.preparation.splits import FOLDS, fold_number, is_held_out
+from farewright.plans.preparation.splits import FOLDS, TRAIN_SHARE, fold_number, is_held_out
 
 FOREST = ModelSpec("forest", FEATURES, LABEL, num_trees=20, max_depth=5, max_bins=32)
 BOOSTED = ModelSpec("boosted", FEATURES, LABEL, num_trees=15, max_depth=7, max_bins=25)
@@ -13,7 +16,8 @@ BOOSTED = ModelSpec("boosted", FEATURES, LABEL, num_trees=15, max_depth=7, max_b
 # Boosting comes first because it takes longest: a pool should start on it right away.
 MODELS = {"boosted": BOOSTED, "forest": FOREST}
 
-CANDIDATES = {"boosted": [BOOSTED], "forest": candidate_grid(FOREST, num_trees=[10, 20])}
+GRIDS = {"boosted": {}, "forest": {"num_trees": (10, 20)}}
+GRID_SETTINGS = ("num_trees", "max_depth", "max_bins")
 
 # Share of the training rows that a hold-out fits on.
 HOLDOUT_FIT_SHARE = {"boosted": 0.75, "forest": 0.8}
@@ -21,15 +25,63 @@ HOLDOUT_FIT_SHARE = {"boosted": 0.75, "forest": 0.8}
 TUNERS = ("kfold", "holdout")
 
 
-def importance_model(family: str) -> ModelSpec:
+def importance_model(family: str, features: tuple[str, ...] = FEATURES) -> ModelSpec:
     """The untuned model on scaled features that is used to rank the features."""
-    return ModelSpec(family, FEATURES, LABEL, num_trees=20, max_depth=5, max_bins=32, scaled=True)
+    return ModelSpec(family, features, LABEL, num_trees=20, max_depth=5, max_bins=32, scaled=True)
+
+
+@dataclass(frozen=True)
+class StudyDesign:
+    """The candidates of a study, in order of preference, and how it divides the rows."""
+
+    candidates: tuple[ModelSpec, ...]
+    train_share: float
+    fit_share: float
+    folds: int
+
+    @classmethod
+    def of(
+        cls,
+        family: str,
+        features: Sequence[str] = FEATURES,
+        grid: Mapping[str, Iterable[int]] | None = None,
+        train_share: float = TRAIN_SHARE,
+        fit_share: float | None = None,
+        folds: int = FOLDS,
+    ) -> StudyDesign:
+        """A family's usual design, with any part of it changed.
+
+        ``features`` may name any numeric or boolean column of the input or of the modelling table.
+        ``grid`` gives the values to try for ``num_trees``, ``max_depth`` and ``max_bins``; on equal
+        scores, smaller values win, in that order. ``fit_share`` is the part of the training rows
+        that the hold-out fits on.
+        """
+        grid = GRIDS[family] if grid is None else grid
+        fit_share = HOLDOUT_FIT_SHARE[family] if fit_share is None else fit_share
+        if not features or LABEL in features or len(set(features)) < len(features):
+            raise ValueError(f"features must be one or more different columns other than {LABEL}")
+        if not (0 < train_share < 1 and 0 < fit_share < 1 and folds >= 2):
+            raise ValueError("shares must lie between 0 and 1, and there must be 2 folds or more")
+        choices = {name: sorted(set(grid[name])) for name in GRID_SETTINGS if name in grid}
+        if len(choices) < len(grid) or not all(choices.values()):
+            raise ValueError(f"a grid gives one or more values to some of {GRID_SETTINGS}")
+        candidates = candidate_grid(replace(MODELS[family], features=tuple(features)), **choices)
+        return cls(tuple(candidates), train_share, fit_share, folds)
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The features that all candidates read."""
+        return self.candidates[0].features
+
+    def search(self, tuner: str) -> Search:
+        """The candidates under ``kfold`` or ``holdout`` validation."""
+        folds = {
+            "kfold": [fold_number(self.folds) == fold for fold in range(self.folds)],
+            "holdout": [is_held_out(self.fit_share)],
+        }
+        return Search(self.candidates, folds[tuner])
 
 
 def search_for(family: str, tuner: str) -> Search:
-    """A family's candidates under ``kfold`` or ``holdout`` validation."""
-    folds = {
-        "kfold": [fold_number() == fold for fold in range(FOLDS)],
-        "holdout": [is_held_out(HOLDOUT_FIT_SHARE[family])],
-    }
-    return Search(CANDIDATES[family], folds[tuner])
+    """A family's usual candidates under ``kfold`` or ``holdout`` validation."""
+    return StudyDesign.of(family).search(tuner)

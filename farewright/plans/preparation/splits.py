@@ -20,17 +20,20 @@ from farewright.sources.workspace import output_folder
 TRAIN_SHARE = 0.7
 FOLDS = 3
 
+# These enter a row's key besides its place, to tell apart equally named files in different folders.
+KEY_COLUMNS = ("flight_date", "destination_airport", "travel_duration")
+
 log = logging.getLogger(__name__)
 
 
 def keyed(quotes: DataFrame) -> DataFrame:
     """Stored quotes with the ``row_key`` that all divisions are drawn from. No fare enters it."""
-    return with_row_key(quotes, "flight_date", "destination_airport", "travel_duration")
+    return with_row_key(quotes, *KEY_COLUMNS)
 
 
-def is_train(key: str = ROW_KEY) -> Column:
+def is_train(key: str = ROW_KEY, share: float = TRAIN_SHARE) -> Column:
     """True for a training row, false for a test row. Rows that share ``key`` stay together."""
-    return draws.uniform("split", key) < TRAIN_SHARE
+    return draws.uniform("split", key) < share
 
 
 def split_name() -> Column:
@@ -38,9 +41,9 @@ def split_name() -> Column:
     return F.when(is_train(), "train").otherwise("test")
 
 
-def fold_number() -> Column:
+def fold_number(folds: int = FOLDS) -> Column:
     """The cross-validation fold of a training row."""
-    return draws.one_of(FOLDS, "fold", ROW_KEY)
+    return draws.one_of(folds, "fold", ROW_KEY)
 
 
 def is_held_out(fit_share: float) -> Column:
