@@ -18,6 +18,7 @@ from farewright.functions.csv_fields import (
     read_field,
     split_fields,
 )
+from farewright.functions.dates import day_of_year, year_of
 from farewright.operators.joins import lookup_join
 from farewright.schemas import FARE_QUOTES
 from farewright.sources.stored_table import StoredTable
@@ -87,19 +88,31 @@ def _with_column_text(classified: DataFrame) -> DataFrame:
 
 
 class DeliveredQuotes:
-    """Loaded and quarantined lines, in one table so that a load adds both or neither."""
+    """Loaded and quarantined lines, in one table so that a load adds both or neither.
+
+    Lines may arrive in any order and any number of times. If a file's header arrives after other
+    lines of it, what was read without that header is void, and those lines are read anew when they
+    are delivered again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType.fromDDL(
-            "file_name string, line_no bigint, status string, fault string, line_text string"
+            "file_name string, line_no bigint, header_no bigint, status string, fault string,"
+            " line_text string"
         )
         self._table = StoredTable(
             spark, folder, StructType(schema.fields + FARE_QUOTES.fields), F.col("status")
         )
 
     def load(self, lines: DataFrame) -> None:
-        """Load the files that are new, and the lines by which known files have grown."""
-        classified = classify_lines(self._not_yet_loaded(lines), file_headers(lines))
+        """Load the lines that have not been read under their file's header yet."""
+        if self._table.is_empty:
+            classified = classify_lines(lines, file_headers(lines))
+        else:
+            known_headers = self._table.read([HEADER]).select(*LINE_KEY, "line_text")
+            headers = file_headers(lines.select(*known_headers.columns).union(known_headers))
+            stored = self._under_true_header(self._table.read(), headers)
+            classified = classify_lines(lines.join(stored, list(LINE_KEY), "left_anti"), headers)
         typed = {name: read_field(F.col(name), kind) for name, kind in _COLUMN_TYPES.items()}
         kept_text = F.when(F.col("status") != LOADED, F.col("line_text"))
         self._table.commit(
@@ -108,21 +121,24 @@ class DeliveredQuotes:
 
     def quotes(self) -> DataFrame:
         """The typed quotes with the file and line that each came from."""
-        return self._table.read([LOADED]).select(*LINE_KEY, *FARE_QUOTES.names)
+        return self._valid_lines(LOADED).select(*LINE_KEY, *FARE_QUOTES.names)
 
     def quarantine(self) -> DataFrame:
         """The malformed lines as they were delivered, each with its fault."""
-        return self._table.read([MALFORMED]).select(*LINE_KEY, "line_text", "fault")
+        return self._valid_lines(MALFORMED).select(*LINE_KEY, "line_text", "fault")
 
-    def _not_yet_loaded(self, lines: DataFrame) -> DataFrame:
-        if self._table.is_empty:
-            return lines
-        reached = self._table.read().groupBy("file_name").agg(F.max("line_no").alias("reached"))
-        return (
-            lookup_join(lines, checkpointed(reached), ["file_name"], "left")
-            .where(F.col("reached").isNull() | (F.col("line_no") > F.col("reached")))
-            .drop("reached")
-        )
+    def _valid_lines(self, status: str) -> DataFrame:
+        by_file = self._table.read([HEADER]).groupBy("file_name")
+        headers = by_file.agg(F.min("line_no").alias("header_no"), F.count("*").alias("readings"))
+        stored = self._table.read([status])
+        if headers.where(F.col("readings") > 1).isEmpty():
+            return stored
+        return self._under_true_header(stored, headers)
+
+    @staticmethod
+    def _under_true_header(stored: DataFrame, headers: DataFrame) -> DataFrame:
+        key = ["file_name", "header_no"]
+        return lookup_join(stored, headers.select(*key), key)
 
 
 def load_quote_files(
@@ -182,7 +198,11 @@ def infer_quote_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every spelling of a date in the delivered files with the day it is read as, if any."""
+    """List every spelling of a date in the delivered files with the day it is read as, if any.
+
+    ``read_as`` is the loader's strict reading. ``prepared_year`` and ``prepared_day_of_year`` come
+    from the more lenient cast that the calendar features use.
+    """
     lines = read_table(spark, data_dir, "quote_lines")
     dates = [name for name, kind in _COLUMN_TYPES.items() if kind == "date"]
 
@@ -196,4 +216,6 @@ def cast_date(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("column_name", "written")
         .agg(F.count("*").alias("lines"))
         .withColumn("read_as", read_field(F.col("written"), "date"))
+        .withColumn("prepared_year", year_of("written"))
+        .withColumn("prepared_day_of_year", day_of_year("written"))
     )

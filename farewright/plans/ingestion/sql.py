@@ -82,9 +82,18 @@ SELECT file_name, column_no, column_name,
 FROM filled GROUP BY file_name, column_no, column_name
 """
 
+# Spark's cast takes a year, a year and month, or a day that a space or T and anything may follow.
+_LENIENT_DATE = r"(?s)^[\x00- ]*([+-]?\d{4,7})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?[\x00- ]*$"
+_YEAR, _MONTH, _DAY = (
+    f"try_cast(regexp_extract(written, '{_LENIENT_DATE}', {part}) AS INT)" for part in (1, 2, 3)
+)
+_CAST_DATE = f"try(make_date({_YEAR}, coalesce({_MONTH}, 1), coalesce({_DAY}, 1)))"
+
 DATE_SPELLINGS = f"""
 SELECT column_name, written, count(*) AS lines,
-       {_READERS["date"].replace("@", "written")} AS read_as
+       {_READERS["date"].replace("@", "written")} AS read_as,
+       year({_CAST_DATE})::INT AS prepared_year,
+       dayofyear({_CAST_DATE})::INT AS prepared_day_of_year
 FROM (SELECT unnest(['search_date', 'flight_date']) AS column_name,
              unnest([{_WRITTEN["search_date"]}, {_WRITTEN["flight_date"]}]) AS written
       FROM {_CLASSIFIED_LINES} WHERE status = 'loaded')

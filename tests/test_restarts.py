@@ -16,6 +16,7 @@ from farewright.plans.ingestion.history import FareHistory, merge_feed_into_hist
 from farewright.plans.modelling import grid
 from farewright.plans.modelling.presets import FOREST
 from farewright.plans.preparation.destinations import extend_category_dictionary
+from farewright.plans.serving.fare_model import FareModel
 from farewright.schemas import FARE_QUOTES
 from farewright.sources.csv_files import read_csv
 from farewright.sources.tables import read_table
@@ -48,6 +49,28 @@ def test_loading_again_takes_only_new_lines(spark, tmp_path, stop_at):
     )
 
 
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [
+        ("line_no NOT BETWEEN 5 AND 20", "true"),
+        ("line_no % 3 <> 0 OR is_header", "line_no % 3 = 0 AND NOT is_header"),
+        ("NOT is_header", "true"),
+    ],
+    ids=["a gap, then everything", "gaps, then only their lines", "no headers, then everything"],
+)
+def test_lines_that_arrive_late_give_the_tables_of_one_full_load(
+    spark, medium_dir, tmp_path, first, second
+):
+    lines = read_table(spark, medium_dir, "quote_lines")
+    is_header = F.expr("line_no = min(line_no) OVER (PARTITION BY file_name)")
+    at_once, in_parts = (DeliveredQuotes(spark, tmp_path / name) for name in ("once", "parts"))
+    at_once.load(lines)
+    for delivery in (first, second):
+        in_parts.load(lines.withColumn("is_header", is_header).where(delivery).drop("is_header"))
+    assert_same_rows(rows_of(in_parts.quotes()), rows_of(at_once.quotes()))
+    assert_same_rows(rows_of(in_parts.quarantine()), rows_of(at_once.quarantine()))
+
+
 def test_exporting_again_replaces_the_extracts_and_keeps_every_value(spark, awkward_dir, tmp_path):
     export_origin_extracts(spark, awkward_dir, tmp_path)
     totals = export_origin_extracts(spark, awkward_dir, tmp_path)
@@ -110,7 +133,7 @@ def test_a_restarted_search_fits_only_unrecorded_candidates(spark, tmp_path, set
     settings(PARALLEL_FITS_SETTING, 1)
     data_dir, folder = write_tables(tmp_path, fare_quotes=varied_quotes(300)), tmp_path / "search"
     candidates = candidate_grid(replace(FOREST, num_trees=3), max_depth=[1, 2, 3])
-    validations, refits = stop_at(Fold, "validate", 3), stop_at(grid, "fit_model", 0)
+    validations, refits = stop_at(Fold, "validate", 3), stop_at(FareModel, "publish", 0)
     with pytest.raises(InterruptedError):
         grid.grid_search(spark, data_dir, folder, candidates)
 
