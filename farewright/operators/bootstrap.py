@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from farewright.functions import draws
 
-# Rows are pooled at random into this many units per group before they are resampled.
-UNITS = 4096
-
 
 def bootstrap_rmse(
     rows: DataFrame,
@@ -23,28 +20,25 @@ def bootstrap_rmse(
 ) -> DataFrame:
     """Per group: ``rows``, the exact ``rmse``, and its interval ``rmse_low`` to ``rmse_high``.
 
-    This is the Poisson bootstrap over random units (Chamandy et al., "Estimating Uncertainty for
-    Massive Data Streams", 2012). Resampling the units' sums varies just as resampling rows does,
-    and its cost does not grow with the table. ``key`` must tell the rows apart.
+    This is the Poisson bootstrap (Chamandy et al., "Estimating Uncertainty for Massive Data
+    Streams", 2012): a hash of ``key``, which must tell the rows apart, decides how often a row
+    enters each resample. A task adds up its own rows, so only sums per resample are shuffled.
     """
-    units = rows.groupBy(*group_by, draws.one_of(UNITS, "unit", key).alias("unit")).agg(
-        F.count("*").alias("rows"),
-        F.sum(error * error).alias("squares"),
-        F.min(F.abs(error)).alias("least"),
-        F.max(F.abs(error)).alias("most"),
+    seeded = rows.select(
+        *group_by, F.abs(error).alias("error"), draws.random_bits("row", key).alias("seed")
     )
 
-    # Resample 0 takes every unit once, which gives the exact figures from the same pass.
-    exact = F.col("resample") == 0
+    # Resample 0 takes every row once, which gives the exact figures from the same pass.
+    exact, times = F.col("resample") == 0, F.col("times")
     drawn = (
-        units.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", draws.uniform("resample", *group_by, "unit", "resample"))
+        seeded.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("draw", draws.uniform("resample", "seed", "resample"))
         .withColumn("times", F.when(exact, 1).otherwise(draws.poisson_count(F.col("draw"))))
     )
-    size = F.sum(F.col("times") * F.col("rows"))
-    root_mean = F.sqrt(F.try_divide(F.sum(F.col("times") * F.col("squares")), size))
+    size = F.sum(times)
+    root_mean = F.sqrt(F.try_divide(F.sum(times * F.col("error") * F.col("error")), size))
     # Rounding must not push an RMSE outside the errors that it averages.
-    bounded = F.least(F.greatest(root_mean, F.min("least")), F.max("most"))
+    bounded = F.least(F.greatest(root_mean, F.min("error")), F.max("error"))
     scores = drawn.groupBy(*group_by, "resample").agg(size.alias("rows"), bounded.alias("rmse"))
 
     tail = (1 - confidence) / 2

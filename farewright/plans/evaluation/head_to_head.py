@@ -2,81 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewright.operators.cleaning import stack
 from farewright.plans.evaluation.pairs import comparable_estimates, quoted_fares
-from farewright.sources.tables import read_table, small_table
-from farewright.sources.workspace import materialize
+from farewright.sources.tables import read_table
 
 # Two absolute errors closer than this are a draw.
 DRAW_MARGIN = 0.001
 
-# This many matches fit in one aggregate that Spark still compiles as a whole.
-MATCHES_PER_PASS = 15
-
-_RESULT = (
-    "model_a string, model_b string, shared_quotes bigint, wins_a bigint, wins_b bigint,"
-    " draws bigint, rmse_a double, rmse_b double"
-)
 
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every two estimators head to head on the quotes that both estimated.
 
-def _errors_by_quote(estimates: DataFrame, feed: DataFrame, models: Sequence[str]) -> DataFrame:
-    """One row per quote, with the absolute error of each model's latest estimate as a column."""
-    entry = F.struct("served_at", "estimate_id", "estimate")
-    latest = estimates.groupBy("quote_id").agg(
-        *(
-            F.max(F.when(F.col("model") == model, entry))["estimate"].alias(f"estimate_{at}")
-            for at, model in enumerate(models)
-        )
+    Retries are reduced first, so a quote's list has one entry per estimator however often it was
+    estimated. The list is expanded into matches inside the task, and only their sums are shuffled.
+    """
+    estimates = comparable_estimates(read_table(spark, data_dir, "served_estimates"))
+    fares = quoted_fares(read_table(spark, data_dir, "quote_feed")).dropDuplicates(["quote_id"])
+    latest = F.max(F.struct("served_at", "estimate_id", "estimate"))["estimate"]
+    rivals = (
+        estimates.groupBy("quote_id", "model")
+        .agg(latest.alias("estimate"))
+        .groupBy("quote_id")
+        .agg(F.sort_array(F.collect_list(F.struct("model", "estimate"))).alias("rivals"))
+        .join(fares, "quote_id")
     )
-    return latest.join(quoted_fares(feed).dropDuplicates(["quote_id"]), "quote_id").select(
-        *(
-            F.abs(F.col(f"estimate_{at}") - F.col("total_fare")).alias(f"error_{at}")
-            for at in range(len(models))
-        )
+    matches = rivals.select("*", F.posexplode("rivals").alias("at", "a")).withColumn(
+        "b", F.explode(F.slice("rivals", F.col("at") + 2, F.size("rivals")))
     )
 
-
-def _match_tally(models: Sequence[str], first: int, second: int) -> Column:
-    a, b = F.col(f"error_{first}"), F.col(f"error_{second}")
-    shared = a.isNotNull() & b.isNotNull()
-    quotes = F.count_if(shared)
+    a, b = (F.abs(F.col(f"{side}.estimate") - F.col("total_fare")) for side in "ab")
     wins_a, wins_b = F.count_if(b - a >= DRAW_MARGIN), F.count_if(a - b >= DRAW_MARGIN)
-    return F.struct(
-        F.lit(models[first]).alias("model_a"),
-        F.lit(models[second]).alias("model_b"),
-        quotes.alias("shared_quotes"),
+    models = (F.col(f"{side}.model").alias(f"model_{side}") for side in "ab")
+    return matches.groupBy(*models).agg(
+        F.count("*").alias("shared_quotes"),
         wins_a.alias("wins_a"),
         wins_b.alias("wins_b"),
-        (quotes - wins_a - wins_b).alias("draws"),
-        F.sqrt(F.try_divide(F.sum(F.when(shared, a * a)), quotes)).alias("rmse_a"),
-        F.sqrt(F.try_divide(F.sum(F.when(shared, b * b)), quotes)).alias("rmse_b"),
-    )
-
-
-def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two estimators head to head on the quotes that both estimated.
-
-    The log is pivoted to one column per estimator and each match is a conditional sum over those
-    columns, so no quote is ever joined to itself, however many estimates or retries it has.
-    """
-    estimates = comparable_estimates(read_table(spark, data_dir, "served_estimates"))
-    models = sorted(model for (model,) in estimates.select("model").distinct().collect())
-    matches = list(combinations(range(len(models)), 2))
-    if not matches:
-        return small_table(spark, [], _RESULT)
-
-    errors = _errors_by_quote(estimates, read_table(spark, data_dir, "quote_feed"), models)
-    if len(matches) > MATCHES_PER_PASS:
-        errors = materialize(errors, "errors-by-quote")
-    tallies = [_match_tally(models, *match) for match in matches]
-    passes = (
-        errors.agg(F.array(*tallies[start : start + MATCHES_PER_PASS]).alias("tallies"))
-        for start in range(0, len(tallies), MATCHES_PER_PASS)
+        (F.count("*") - wins_a - wins_b).alias("draws"),
+        F.sqrt(F.avg(a * a)).alias("rmse_a"),
+        F.sqrt(F.avg(b * b)).alias("rmse_b"),
     )
-    return stack(passes).select(F.inline("tallies")).where(F.col("shared_quotes") > 0)
