@@ -52,7 +52,7 @@ class StoredTable:
     the partitions it touches. ``merge`` reduces rows to one per key. It must give the same result
     however the rows are grouped into batches, and a key must always fall in the same partition.
     With ``rebalance``, a batch is shuffled into evenly sized files instead of leaving one file per
-    task and partition.
+    task and partition. With ``sort_by``, a search for a range of that column skips most of a file.
     """
 
     def __init__(
@@ -63,6 +63,7 @@ class StoredTable:
         partition: Column | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         rebalance: bool = False,
+        sort_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._root = join_path(root)
@@ -70,6 +71,7 @@ class StoredTable:
         self._partition = (F.lit("all") if partition is None else partition).cast("string")
         self._merge = merge
         self._rebalance = rebalance
+        self._sort_by = sort_by
         self._journal = Journal(spark, join_path(root, _JOURNAL))
         self._own_folders = OwnFolders(spark)
         self._in_use: deque[set[str]] = deque(maxlen=RETAINED_BATCHES + 1)
@@ -97,10 +99,17 @@ class StoredTable:
         pending = [folder for folders in chosen if len(folders) > 1 for folder in folders]
         return settled.unionByName(self._merged(self._scan(pending))) if pending else settled
 
-    def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` fall in."""
-        touched = rows.select(self._partition).distinct().collect()
-        return self.read(name for (name,) in touched)
+    def read_alongside(self, rows: DataFrame, within: str | None = None) -> DataFrame:
+        """The stored rows of just those partitions that ``rows`` fall in.
+
+        With ``within``, the scan is narrowed to the ranges that this column of ``rows`` covers,
+        partition by partition, so that one outlying value widens none of the others.
+        """
+        if within is None:
+            return self.read([row[0] for row in rows.select(self._partition).distinct().collect()])
+        touched = rows.groupBy(self._partition).agg(F.min(within), F.max(within)).collect()
+        ranges = [F.col(within).between(lowest, highest) for _, lowest, highest in touched]
+        return self.read([name for name, _, _ in touched]).where(_any_of(ranges))
 
     def commit(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows, unless the table already holds their batch."""
@@ -145,6 +154,8 @@ class StoredTable:
         partitioned = self._merged(rows).withColumn(_PARTITION, self._partition)
         if self._rebalance:
             partitioned = partitioned.hint("rebalance", _PARTITION)
+        if self._sort_by:
+            partitioned = partitioned.sortWithinPartitions(_PARTITION, self._sort_by)
         partitioned.write.parquet(target, partitionBy=_PARTITION)
         written = {}
         for entry in list_names(self._spark, target):
@@ -166,6 +177,13 @@ def read_appended(spark: SparkSession, root: str) -> DataFrame:
     return StoredTable(spark, root, StructType.fromJson(json.loads(entry["schema"]))).read()
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """Their disjunction as a balanced tree, which stays shallow however many there are."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
 def _worth_rewriting(folders: list[_Folder]) -> list[_Folder]:
     """The newest folders of a partition that should become one.
 

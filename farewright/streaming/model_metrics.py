@@ -10,11 +10,10 @@ from pyspark.sql.types import StructType
 
 from farewright.functions.dates import utc_day
 from farewright.functions.metrics import r2_from, squared_error
-from farewright.functions.values import is_finite
 from farewright.operators.cleaning import stack
 from farewright.operators.concurrency import run_together
 from farewright.operators.joins import lookup_join
-from farewright.plans.evaluation.pairs import FARE_AND_ESTIMATE, comparable_estimates
+from farewright.plans.evaluation.pairs import FARE_AND_ESTIMATE, comparable_estimates, quoted_fares
 from farewright.schemas import QUOTE_FEED, SERVED_ESTIMATES
 from farewright.sources.files import join_path
 from farewright.sources.stored_table import Batch, StoredTable
@@ -23,10 +22,10 @@ from farewright.streaming.runner import (
     DRAIN,
     Pace,
     cached,
-    daily_table,
     first_arrivals,
     read_stream,
     run_stream,
+    table_by_id,
     with_ids_of,
 )
 
@@ -78,9 +77,9 @@ def _new_pairs(
     """The pairs whose later side arrives in this batch, so that each is found exactly once."""
     sides = [(new_estimates, new_fares)]
     if not fares.is_empty:
-        sides.append((new_estimates, with_ids_of(fares.read(), new_estimates, "quote_id")))
+        sides.append((new_estimates, with_ids_of(fares, new_estimates, "quote_id")))
     if not estimates.is_empty:
-        sides.append((with_ids_of(estimates.read(), new_fares, "quote_id"), new_fares))
+        sides.append((with_ids_of(estimates, new_fares, "quote_id"), new_fares))
     return stack(lookup_join(guesses, quoted, ["quote_id"]) for guesses, quoted in sides)
 
 
@@ -94,12 +93,10 @@ def stream_model_metrics(
     guesses = comparable_estimates(log).select(
         "estimate_id", "quote_id", "model", utc_day("served_at").alias("served_day"), "estimate"
     )
-    quoted = feed.where(is_finite("total_fare")).select(
-        "quote_id", utc_day("received_at").alias("received_day"), "total_fare"
-    )
+    quoted = quoted_fares(feed)
     path = partial(join_path, folder)
-    estimates = daily_table(path("estimates"), guesses, F.col("served_day"))
-    fares = daily_table(path("fares"), quoted, F.col("received_day"))
+    estimates = table_by_id(path("estimates"), guesses, "quote_id")
+    fares = table_by_id(path("fares"), quoted, "quote_id")
     daily = StoredTable(spark, path("daily"), StructType.fromDDL(_DAILY), merge=_combine)
 
     def handle(rows: DataFrame, batch: Batch) -> None:

@@ -16,6 +16,9 @@ from farewright.sources.files import is_file
 from farewright.sources.stored_table import Batch, StoredTable
 from farewright.sources.tables import table_path
 
+ID_RUN_BITS = 20
+ID_PARTITIONS = 128
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -78,16 +81,25 @@ def daily_table(folder: str, rows: DataFrame, day: Column) -> StoredTable:
     return StoredTable(rows.sparkSession, folder, rows.schema, day, rebalance=True)
 
 
-def with_ids_of(stored: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
-    """The stored rows whose id occurs in a micro-batch.
+def table_by_id(folder: str, rows: DataFrame, id_column: str) -> StoredTable:
+    """An append-only table for rows like these that are looked up by an id of any age.
+
+    Runs of consecutive ids go to the partitions in turn. Ids that rise over time thus keep a batch
+    within few partitions, and ids that do not still cannot make more than a fixed number.
+    """
+    partition = F.pmod(F.shiftright(id_column, ID_RUN_BITS), F.lit(ID_PARTITIONS))
+    spark = rows.sparkSession
+    return StoredTable(spark, folder, rows.schema, partition, rebalance=True, sort_by=id_column)
+
+
+def with_ids_of(table: StoredTable, rows: DataFrame, id_column: str) -> DataFrame:
+    """The stored rows whose id occurs in a micro-batch, from just the partitions it falls in.
 
-    The batch's range of ids is pushed into the scan, which skips old files when ids rise over
-    time, and the stored rows are not shuffled unless the batch is too large to broadcast.
+    The stored rows are not shuffled unless the batch is too large to broadcast.
     """
+    nearby = table.read_alongside(rows, within=id_column)
     ids = rows.select(id_column)
-    lowest, highest = ids.agg(F.min(id_column), F.max(id_column)).first()
-    in_range = stored.where(F.col(id_column).between(lowest, highest))
-    return lookup_join(in_range, ids, [id_column], has_copies=True).select(*stored.columns)
+    return lookup_join(nearby, ids, [id_column], has_copies=True).select(*nearby.columns)
 
 
 def first_arrivals(rows: DataFrame, table: StoredTable, id_column: str) -> DataFrame:
@@ -98,5 +110,5 @@ def first_arrivals(rows: DataFrame, table: StoredTable, id_column: str) -> DataF
     distinct = rows.distinct()
     if table.is_empty:
         return distinct
-    known = with_ids_of(table.read_alongside(rows).select(id_column), rows, id_column)
+    known = with_ids_of(table, rows, id_column).select(id_column)
     return distinct.join(known, id_column, "left_anti").select(*rows.columns)

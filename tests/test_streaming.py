@@ -6,14 +6,14 @@ from pyspark.errors import StreamingQueryException
 from farewright.plans.modelling.presets import FOREST
 from farewright.plans.preparation.sql import DISTINCT_FEED, USABLE
 from farewright.plans.serving.batch import score_feed, train_model
-from farewright.sources.stored_table import read_appended
+from farewright.sources.stored_table import StoredTable, read_appended
 from farewright.sources.versions import Journal
 from farewright.streaming import sql
 from farewright.streaming.current_fares import stream_current_fares
 from farewright.streaming.feed_health import stream_feed_health
 from farewright.streaming.model_metrics import stream_model_metrics
 from farewright.streaming.quotes import stream_prepare_quotes, stream_score_quotes
-from farewright.streaming.runner import Pace
+from farewright.streaming.runner import ID_RUN_BITS, Pace
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import add_file, estimate, message, quote, varied_quotes, write_tables
 
@@ -93,3 +93,15 @@ def test_either_side_of_a_pair_may_arrive_a_year_late(spark, tmp_path):
     add_file(data_dir, "served_estimates", [early_estimate, estimate(10, 1, 1e9 + 1)])
     daily = stream_model_metrics(spark, data_dir, tmp_path / "out")
     assert_same_rows(rows_of(daily.select("pairs", "r2", "rmse")), [(2, 0.5, 0.5**0.5)])
+
+
+def test_one_very_late_id_opens_only_its_own_partition(spark, tmp_path, stop_at):
+    ids = [run << ID_RUN_BITS for run in range(6)]
+    log = [estimate(quote_id, quote_id, 100.0) for quote_id in ids]
+    data_dir = write_tables(tmp_path, quote_feed=list(map(message, ids)), served_estimates=log)
+    stream_model_metrics(spark, data_dir, tmp_path / "out")
+    add_file(data_dir, "served_estimates", [estimate(1, ids[0], 90.0), estimate(2, ids[-1], 90.0)])
+    reads = stop_at(StoredTable, "read", 0)
+    assert stream_model_metrics(spark, data_dir, tmp_path / "out").first().pairs == 8
+    assert {name for _, *chosen in reads for names in chosen for name in names} == {"0", "5"}
+    assert [len(call) for call in reads].count(1) == 1
