@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,7 @@ MAX_PARALLEL_FITS = 8
 
 # Each running fit caches its own binned copy of its rows; this many per core are affordable.
 CACHED_ROWS_PER_CORE = 1_000_000
+LARGEST_CLAIM = 0.75
 
 
 class JobPool(ThreadPoolExecutor):
@@ -24,6 +25,7 @@ class JobPool(ThreadPoolExecutor):
 
     def __init__(self, spark: SparkSession, workers: int) -> None:
         super().__init__(max_workers=workers, thread_name_prefix="farewright")
+        self.workers = workers
         self._spark = spark
 
     def submit(self, job: Callable[..., Any], /, *args: Any, **kwargs: Any) -> Future:
@@ -50,7 +52,29 @@ def fit_pool(spark: SparkSession, rows_per_fit: int) -> JobPool:
     Growing a tree is a chain of short jobs, so small fits leave most cores idle and are
     overlapped. A large fit fills the cluster and its memory by itself, and runs alone.
     """
-    cores = spark.sparkContext.defaultParallelism
-    affordable = cores * CACHED_ROWS_PER_CORE // max(rows_per_fit, 1)
+    affordable = _cacheable_rows(spark) // max(rows_per_fit, 1)
     chosen = spark.conf.get(PARALLEL_FITS_SETTING, None)
     return JobPool(spark, int(chosen) if chosen else max(1, min(affordable, MAX_PARALLEL_FITS)))
+
+
+def run_fits(spark: SparkSession, fits: Iterable[tuple[int, Callable[[], Any]]]) -> Iterator[Any]:
+    """Run fits of unequal size, each given with its number of rows, and yield what they return.
+
+    A fit starts once those that are running leave room for its rows. Even the largest claims only
+    part of that room, so small fits overlap beside it. Fits are asked for one at a time.
+    """
+    room = _cacheable_rows(spark)
+    claims: dict[Future, float] = {}
+    with fit_pool(spark, 0) as pool:
+        for rows, fit in fits:
+            claim = min(rows, room * LARGEST_CLAIM)
+            while len(claims) >= pool.workers or sum(claims.values()) + claim > room:
+                for finished in wait(claims, return_when=FIRST_COMPLETED).done:
+                    del claims[finished]
+                    yield finished.result()
+            claims[pool.submit(fit)] = claim
+        yield from (running.result() for running in claims)
+
+
+def _cacheable_rows(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * CACHED_ROWS_PER_CORE

@@ -14,6 +14,9 @@ from farewright.sources.tables import small_table
 BROADCAST_LIMIT_SETTING = "spark.farewright.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+# A scan of this many times the limit is not worth measuring, whatever it filters.
+_HOPELESS_FACTOR = 100
+
 # Hot keys are looked for in a sample with this many rows per shuffle partition.
 _SAMPLED_PER_TASK = 500
 
@@ -39,9 +42,19 @@ def _measured_bytes(value: Column, data_type: DataType) -> Column:
     return slot
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size on disk of the columns that a plain scan reads; 0 for any other plan."""
+    node = plan = rows._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    return int(plan.stats().sizeInBytes()) if node.nodeName() == "LogicalRelation" else 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows and say whether every executor can afford a copy of them."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if _stored_bytes(rows) > limit * _HOPELESS_FACTOR:
+        return False
     values = (_measured_bytes(rows[field.name], field.dataType) for field in rows.schema)
     (size,) = rows.agg(F.sum(sum(values, F.lit(_ROW_BYTES)))).first()
     return (size or 0) <= limit

@@ -1,19 +1,21 @@
 """One forest per origin airport.
 
 Each origin's fit is itself distributed, so an origin may hold any share of the quotes. The quotes
-are prepared once and stored by origin, so a fit reads only its own files.
+are prepared once and stored by origin, so a fit reads only its own files, and small origins
+are fitted side by side while a large one runs.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farewright.functions.paths import folder_name
 from farewright.functions.values import has_text
-from farewright.operators.concurrency import fit_pool
+from farewright.operators.concurrency import run_fits
 from farewright.operators.ensembles import fit_model
 from farewright.operators.vectors import mark_category
 from farewright.plans.modelling.presets import FOREST
@@ -58,9 +60,8 @@ def per_origin_models(
         FareModel(model, dictionary).publish(join_path(models_dir, origin.folder))
         return (origin[ORIGIN], *model.evaluate(rows.where(~is_train())))
 
-    largest_first = sorted(large.collect(), key=lambda origin: -origin.usable_rows)
-    with fit_pool(spark, largest_first[0].usable_rows if largest_first else 0) as pool:
-        schema = f"{ORIGIN} string, test_rows bigint, r2 double, rmse double"
-        tests = small_table(spark, pool.map(study, largest_first), schema)
+    largest_first = large.orderBy(F.desc("usable_rows")).toLocalIterator()
+    results = run_fits(spark, ((row.usable_rows, partial(study, row)) for row in largest_first))
+    tests = small_table(spark, results, f"{ORIGIN} string, test_rows long, r2 double, rmse double")
     status = F.when(has_enough, "fitted").otherwise("too_small")
     return origins.withColumn("status", status).join(tests, ORIGIN, "left")
