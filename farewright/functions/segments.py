@@ -16,6 +16,17 @@ def has_one_item(name: str) -> Column:
     return ~F.col(name).contains(SEPARATOR)
 
 
+def items(name: str) -> Column:
+    """The list as an array. Separators are found from the left, and empty items are kept."""
+    return F.split(name, r"\|\|", -1)
+
+
+def item_count(name: str) -> Column:
+    """The number of the list's items, without taking it apart."""
+    removed = F.octet_length(name) - F.octet_length(F.replace(name, F.lit(SEPARATOR)))
+    return (removed / len(SEPARATOR)).cast("int") + 1
+
+
 def first_item(name: str) -> Column:
     """The list's first item."""
     return F.substring_index(name, SEPARATOR, 1)
@@ -23,7 +34,7 @@ def first_item(name: str) -> Column:
 
 def last_item(name: str) -> Column:
     """The list's last item. Separators are found from the left, so ``a|||b`` ends in ``|b``."""
-    after_split = F.element_at(F.split(name, r"\|\|", -1), -1)
+    after_split = F.element_at(items(name), -1)
     ambiguous = F.col(name).contains("|||")
     return F.when(ambiguous, after_split).otherwise(F.substring_index(name, SEPARATOR, -1))
 

@@ -1,5 +1,7 @@
 """The preparation jobs' results in DuckDB SQL, which the tests hold the Spark jobs against."""
 
+from farewright.schemas import SEGMENT_COLUMNS
+
 USABLE = """coalesce(
     starts_with(travel_duration, 'P') AND destination_airport <> ''
     AND is_basic_economy IS NOT NULL AND is_refundable IS NOT NULL AND is_non_stop IS NOT NULL
@@ -130,3 +132,53 @@ FARES_BY_FLIGHT_DAY = f"SELECT flight_day_of_year, {_FARES_PER_GROUP}"
 FARES_BY_FLIGHT_MONTH = f"SELECT flight_month, {_FARES_PER_GROUP}"
 FARES_BY_FLIGHT_YEAR = f"SELECT flight_year, {_FARES_PER_GROUP}"
 FARES_BY_SEARCH_DAY = f"SELECT search_day_of_year, {_FARES_PER_GROUP}"
+
+_EVIDENCE = "(FROM fare_quotes WHERE isfinite(total_fare) AND total_fare > 0)"
+
+FARE_HISTORY_FEATURES = f"""
+SELECT leg_id, search_date, starting_airport, destination_airport, total_fare, previous.*, route.*
+FROM fare_quotes AS q,
+     LATERAL (SELECT max(e.search_date) AS previous_search_date,
+                     first(e.total_fare ORDER BY e.search_date DESC, e.total_fare) AS previous_fare
+              FROM {_EVIDENCE} AS e
+              WHERE e.leg_id = q.leg_id AND e.search_date < q.search_date) AS previous,
+     LATERAL (SELECT count(*) AS route_quotes, avg(e.total_fare) AS route_mean_fare,
+                     min(e.total_fare) AS route_min_fare
+              FROM {_EVIDENCE} AS e
+              WHERE e.starting_airport = q.starting_airport AND e.starting_airport <> ''
+                AND e.destination_airport = q.destination_airport AND e.destination_airport <> ''
+                AND q.search_date - e.search_date BETWEEN 1 AND 28) AS route
+"""
+
+_LISTS = ", ".join(SEGMENT_COLUMNS)
+_ITEMS = ", ".join(
+    f"nullif(unnest(string_split({name}, '||')), '') AS {name.removeprefix('segments_')}"
+    for name in SEGMENT_COLUMNS
+)
+_ITEM_NUMBERS = ", ".join(
+    f"CASE WHEN regexp_full_match({name}, '[0-9]{{1,15}}') THEN {name}::BIGINT END AS {name}"
+    for name in (
+        "departure_time_epoch_seconds",
+        "arrival_time_epoch_seconds",
+        "duration_in_seconds",
+        "distance",
+    )
+)
+
+SOUND_LISTS = f"""(list_count([{_LISTS}]) = {len(SEGMENT_COLUMNS)}
+    AND list_unique([len(string_split(text, '||')) FOR text IN [{_LISTS}]]) = 1)"""
+
+FLIGHT_SEGMENTS = f"""
+WITH latest AS (
+    FROM fare_quotes WHERE {SOUND_LISTS}
+    QUALIFY row_number() OVER (
+        PARTITION BY leg_id ORDER BY search_date DESC NULLS LAST, {_LISTS}) = 1),
+items AS (
+    SELECT leg_id,
+           generate_subscripts(string_split(segments_distance, '||'), 1)::INT AS segment_no,
+           {_ITEMS}
+    FROM latest)
+SELECT *, departure_time_epoch_seconds - lag(arrival_time_epoch_seconds) OVER (
+              PARTITION BY leg_id ORDER BY segment_no) AS layover_seconds
+FROM (SELECT * REPLACE ({_ITEM_NUMBERS}) FROM items)
+"""

@@ -8,7 +8,13 @@ from farewright.plans.ingestion import deliveries, extracts, history
 from farewright.plans.ingestion import sql as ingestion_sql
 from farewright.plans.market import fares
 from farewright.plans.market import sql as market_sql
-from farewright.plans.preparation import destinations, modelling_table, steps
+from farewright.plans.preparation import (
+    destinations,
+    flights,
+    history_features,
+    modelling_table,
+    steps,
+)
 from farewright.plans.preparation import sql as preparation_sql
 from farewright.plans.quality import features, raw_quotes
 from farewright.plans.quality import sql as quality_sql
@@ -31,6 +37,8 @@ SQL_OF = {
     destinations.category_dictionary: preparation_sql.CATEGORY_DICTIONARY,
     destinations.extend_category_dictionary: preparation_sql.EXTEND_CATEGORY_DICTIONARY,
     destinations.category_encode: preparation_sql.CATEGORY_ENCODE,
+    flights.flight_segments: preparation_sql.FLIGHT_SEGMENTS,
+    history_features.fare_history_features: preparation_sql.FARE_HISTORY_FEATURES,
     steps.derive_columns: preparation_sql.DERIVE_COLUMNS,
     steps.cast_double: preparation_sql.CAST_DOUBLE,
     steps.fill_numeric_nulls: preparation_sql.FILL_NUMERIC_NULLS,

@@ -18,11 +18,15 @@ from farewright.plans.modelling import (
     studies,
     validation,
 )
+from farewright.plans.modelling.fare_drops import fare_drop_forecast
 from farewright.plans.modelling.grid import grid_search
+from farewright.plans.modelling.presets import StudyDesign
+from farewright.plans.modelling.sql import FARE_DROP_LABELS
 from farewright.plans.preparation.rules import FEATURES
 from farewright.plans.preparation.splits import split_counts, train_test_split
 from farewright.plans.preparation.sql import ASSEMBLE_FEATURES, PREPARED_HISTORY, REJECTED_QUOTES
 from farewright.plans.serving.fare_model import FareModel
+from farewright.plans.serving.tree_export import export_model_trees
 from farewright.schemas import FARE_QUOTES
 from farewright.sources.versions import published_folder, read_published
 from tests.compare import (
@@ -172,11 +176,23 @@ def test_a_study_accounts_for_every_row_and_writes_its_findings(
     assert sorted(pd.read_parquet(folder / "importances").feature) == sorted(FEATURES)
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_study_is_as_accurate_on_the_paths_for_large_inputs(spark, data_dir, history):
-    for row in studies.forest_experiment(spark, data_dir).collect():
-        assert row.train_rows + row.test_rows == history.size and row.top_feature == "base_fare"
-        assert min(row.r2, row.validation_r2) >= history.floor("forest")
+@pytest.mark.parametrize("job", [fits.forest_fit, studies.forest_experiment])
+def test_split_and_model_are_the_same_on_another_cluster_and_on_the_paths_for_large_inputs(
+    spark, request, data_dir, move_to_another_cluster, job
+):
+    here = rows_of(job(spark, data_dir))
+    move_to_another_cluster()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(rows_of(job(spark, data_dir)), here)
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [{"features": ["total_fare"]}, {"grid": {"depth": [3]}}, {"train_share": 1}, {"folds": 1}],
+)
+def test_an_impossible_study_design_is_refused(changes):
+    with pytest.raises(ValueError):
+        StudyDesign.of("forest", **changes)
 
 
 def test_a_study_loses_no_awkward_row_on_the_way_through_csv(spark, awkward_dir):
@@ -207,7 +223,7 @@ def test_each_added_tree_lowers_the_fitting_error(spark, data_dir, history):
     assert np.ptp(curve.validation_rmse**2 / (1 - curve.validation_r2)) < 1e-6
 
 
-@on_both_histories
+@pytest.mark.parametrize("data_dir", ["learnable_dir", "medium_dir", "large_dir"], indirect=True)
 def test_fares_are_harder_but_possible_to_predict_without_the_base_fare(spark, data_dir, history):
     result = diagnostics.models_without_base_fare(spark, data_dir).toPandas()
     r2 = result.set_index(["model", "uses_base_fare"]).r2
@@ -371,3 +387,64 @@ def test_a_history_without_usable_quotes_cannot_be_modelled(spark, empty_dir):
     with pytest.raises(ValueError, match="no usable quotes"):
         fits.forest_fit(spark, empty_dir)
     assert origins.per_origin_models(spark, empty_dir).isEmpty()
+
+
+def test_walking_the_exported_trees_gives_their_counts_values_and_accuracy(
+    spark, data_dir, history, tmp_path
+):
+    nodes, rows = export_model_trees(spark, data_dir, tmp_path).toPandas(), history.rows
+    assert sorted(set(nodes.tree_no)) == list(range(1, 16))
+    prediction = np.zeros(len(rows))
+    for tree_no, tree in nodes.groupby("tree_no"):
+        residual, reaching = rows.total_fare.to_numpy() - prediction, {1: np.arange(len(rows))}
+        for node in tree.sort_values("node_no").itertuples():
+            here = reaching.pop(node.node_no)
+            assert node.quotes == len(here) > 0
+            factor = 1 if tree_no == 1 else 0.2
+            assert node.node_value == pytest.approx(factor * residual[here].mean(), abs=1e-6)
+            if node.feature is None:
+                prediction[here] += node.node_value
+                continue
+            values = rows[node.feature].to_numpy()[here]
+            left_ids = [int(number) for number in (node.left_ids or "").split(",") if number]
+            left = (values <= node.threshold) | np.isin(values, left_ids)
+            reaching |= {2 * node.node_no: here[left], 2 * node.node_no + 1: here[~left]}
+        assert not reaching
+    assert plain_r2(rows.total_fare, prediction) >= history.floor("boosted")
+    folder = Path(published_folder(spark, tmp_path))
+    assert len(pd.read_parquet(folder / "nodes")) == len(nodes)
+    assert len(pd.read_parquet(folder / "dictionary")) == history.destinations
+
+
+def area_under_roc(labels, scores):
+    positives, negatives = labels.sum(), (~labels).sum()
+    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def test_fare_drops_are_forecast_better_than_by_days_ahead_or_seats(spark, large_dir):
+    rows = fare_drop_forecast(spark, large_dir).toPandas()
+    test = rows[(rows.split == "test") & rows.will_drop.notna()]
+    dropped = test.will_drop.astype(bool)
+    simple = [area_under_roc(dropped, test[name]) for name in ("days_ahead", "seats_remaining")]
+    assert area_under_roc(dropped, test.drop_probability) > max(*simple, 1 - min(simple))
+    assert test.drop_probability.mean() == pytest.approx(dropped.mean(), abs=0.05)
+    assert len(test) >= 10_000 and rows.drop_probability.between(0, 1).all()
+
+
+@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir", "empty_dir"], indirect=True)
+def test_fare_drops_are_labelled_and_split_by_day(spark, data_dir):
+    labelled = fare_drop_forecast(spark, data_dir).drop("drop_probability")
+    assert_matches_sql(labelled, data_dir, FARE_DROP_LABELS)
+
+
+def test_later_searches_change_no_earlier_forecast(spark, tmp_path):
+    quotes, cut = varied_quotes(3000), date(2024, 5, 1)
+    changed = [row | {"total_fare": 1.0} if row["search_date"] > cut else row for row in quotes]
+    before, after = (
+        fare_drop_forecast(spark, write_tables(tmp_path / name, fare_quotes=rows))
+        .where(f"search_date <= '{cut}'")
+        .drop("will_drop")
+        for name, rows in (("before", quotes), ("after", changed))
+    )
+    assert before.where("drop_probability IS NULL").isEmpty()
+    assert_same_rows(rows_of(after), rows_of(before))
