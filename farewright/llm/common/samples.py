@@ -7,15 +7,29 @@ from pyspark.sql import functions as F
 
 from farewright.functions import draws
 from farewright.llm.common.columns import whole_text
+from farewright.operators.joins import lookup_join
 from farewright.operators.ordering import top_per_group
+from farewright.sources.workspace import materialize
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The ``size`` rows whose unique ``key`` hashes lowest, whatever the table's layout."""
     draw = draws.uniform("sample", key)
-    # Thinning first keeps every task from sending its own ``size`` best rows.
-    share = (2 * size + 100) / max(rows.count(), 1)
-    return rows.where(draw < share).orderBy(draw, key).limit(size)
+    return rows.where(draw * rows.count() < _ample(size)).orderBy(draw, key).limit(size)
+
+
+def even_sample(rows: DataFrame, key: str, group: str, size: int) -> DataFrame:
+    """Like :func:`bounded_sample`, but taken from the groups in turn, so that rare ones get in."""
+    draw = draws.uniform("sample", key)
+    counted = lookup_join(rows, materialize(rows.groupBy(group).count(), "group-sizes"), [group])
+    thinned = counted.where(draw * F.col("count") < _ample(size))
+    in_turn = top_per_group(thinned, [group], [draw, key], size, "turn").orderBy("turn", group)
+    return in_turn.limit(size).select(*rows.columns)
+
+
+def _ample(size: int) -> int:
+    """Rows are thinned to about this many before they are ranked, which leaves enough."""
+    return 2 * size + 100
 
 
 def with_texts(chosen: DataFrame, docs: DataFrame) -> DataFrame:

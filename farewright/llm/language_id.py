@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from farewright.functions import draws
 from farewright.llm.chain_crf import forward_backward
-from farewright.llm.common.samples import with_texts
+from farewright.llm.common.samples import even_sample, with_texts
 from farewright.llm.common.tasks import from_text
 from farewright.llm.common.words import (
     Tokens,
@@ -33,7 +33,6 @@ from farewright.llm.common.words import (
     tokenize,
     utf8_bytes,
 )
-from farewright.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 
@@ -48,7 +47,7 @@ _RUNS_PER_CHAIN = 3
 _RUNS_PER_STEP = 96
 _LEARNING_RATE = 0.25
 _WORDS_AT_ONCE = 2**14
-_RESULT = "struct<lang string, score double, spans array<struct<start long, end long, lang string>>>"
+_RESULT = "lang string, score double, spans array<struct<start long, end long, lang string>>"
 
 
 @dataclass(frozen=True)
@@ -102,8 +101,8 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
         lang = names.take(np.where(has_letter, totals.argmax(axis=1), len(self.languages)))
         score = has_letter * totals.max(axis=1) / totals.sum(axis=1).clip(min=1e-9)
-        spans = _spans(words, chances.argmax(axis=1), names)
-        return pa.StructArray.from_arrays([lang, pa.array(score), spans], ["lang", "score", "spans"])
+        fields = [lang, pa.array(score), _spans(words, chances.argmax(axis=1), names)]
+        return pa.StructArray.from_arrays(fields, ["lang", "score", "spans"])
 
 
 def fit_languages(
@@ -117,9 +116,7 @@ def fit_languages(
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     known = labelled.groupBy("doc_id").agg(F.min(F.col("lang").cast("string")).alias("lang"))
-    order = [draws.uniform("sample", "doc_id"), "doc_id"]
-    in_turn = top_per_group(known, ["lang"], order, sample_rows, "turn").orderBy("turn", "lang")
-    sample = with_texts(in_turn.limit(sample_rows), labelled)
+    sample = with_texts(even_sample(known, "doc_id", "lang", sample_rows), labelled)
     excerpt = from_text(sample, lambda texts: _excerpts(texts, words_per_row), "array<string>")
     rows = sample.select("doc_id", "lang", excerpt.alias("words")).toArrow().sort_by("doc_id")
     return _train(rows.filter(pc.greater(pc.list_value_length(rows["words"]), 0)), epochs)
