@@ -137,7 +137,8 @@ def reported_speech() -> Transducer:
 @cache
 def grammar() -> Transducer:
     """All five transducers as one."""
-    return reduce(Transducer.then, [insults(), threats(), targets(), negations(), reported_speech()])
+    parts = (insults(), threats(), targets(), negations(), reported_speech())
+    return reduce(Transducer.then, parts)
 
 
 def match_clause(symbols: Iterable[Symbol]) -> list[float]:

@@ -121,11 +121,9 @@ def fit_mix(docs: DataFrame, weighting: Weighting, total: float = 1.0, max_copie
         cells = scratch.store(
             measured.groupBy("key", "source", "size").agg(F.sum("size").alias("words")), "sizes"
         )
+        words, squares = F.sum("words"), F.sum(F.col("words") * F.col("size").cast("double"))
         sources = cells.groupBy("key", "source").agg(
-            F.sum("words").alias("source_size"),
-            F.try_divide(F.sum(F.col("words") * F.col("size").cast("double")), F.sum("words")).alias(
-                "typical_size"
-            ),
+            words.alias("source_size"), F.try_divide(squares, words).alias("typical_size")
         )
         targets = _with_targets(scratch.store(weighting(sources), "sources"), total, max_copies)
         tilted = _solve_tilts(cells, targets, max_copies, scratch)

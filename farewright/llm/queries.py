@@ -45,7 +45,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of each label that point almost the same way, and keep one of each."""
-    return embedding_dedup.embedding_duplicates(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
+    vectors = read_table(spark, data_dir, "embeddings")
+    return embedding_dedup.embedding_duplicates(vectors, MIN_COSINE)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +92,13 @@ def token_records(
     """Write all documents' token ids as binary records, then read them back and list them."""
     folder = output_folder(spark, "token_records", output_dir)
     records.write_records(read_table(spark, data_dir, "documents"), folder, _encoder(tokenizer_dir))
-    digests = records.read_records(spark, folder).select(
-        "shard", "offset", "doc_id", "n_tokens", ids_crc32("token_ids", "n_tokens").alias("ids_crc32")
-    )
     index = records.read_index(spark, folder).select("shard", "offset", "start")
-    return digests.join(index, ["shard", "offset"]).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return (
+        records.read_records(spark, folder)
+        .withColumn("ids_crc32", ids_crc32("token_ids", "n_tokens"))
+        .join(index, ["shard", "offset"])
+        .select("doc_id", "start", "n_tokens", "ids_crc32")
+    )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +165,7 @@ def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
 def _encoder(tokenizer_dir: str | None) -> TokenEncoder:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder of {TOKENIZER_FILE}")
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     return TokenEncoder(os.path.join(folder, TOKENIZER_FILE), END_ID)
 
 

@@ -103,7 +103,7 @@ def fit_toxicity(
     terms that each sampled text matched. Without any label, the model is the plain English grammar.
     """
     with Scratch(docs.sparkSession) as scratch:
-        sample = scratch.store(labelled_sample(docs, labels, "toxic", sample_rows), "labelled-texts")
+        sample = scratch.store(labelled_sample(docs, labels, "toxic", sample_rows), "sample")
         lexicon = Lexicon.with_slurs(_telling_words(sample, max_slurs))
         matches = from_text(sample, lexicon.match, _MATCHES).alias("matches")
         rows = sample.select("doc_id", "label", matches).toArrow().sort_by("doc_id")
@@ -150,7 +150,8 @@ class _Evidence:
         for _ in range(_FITTING_STEPS):
             error = (self.probabilities(coefficients) - labels) * self._is_matched
             by_term = np.bincount(self._term, self._weight * error[self._text], len(prior) - 2)
-            gradient = np.append(by_term, [error.sum(), error @ self._length]) + coefficients - prior
+            gradient = np.append(by_term, [error.sum(), error @ self._length])
+            gradient += coefficients - prior
             squares += gradient**2
             coefficients -= gradient / np.sqrt(squares)
             coefficients[:-2] = coefficients[:-2].clip(min=0)
@@ -181,7 +182,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and word: texts with it, toxic ones, and a bit for each length class of those."""
     for batch in small_batches(batches):
         words = tokenize(pc.utf8_lower(batch["text"])).words()
-        entry, text = np.divmod(np.unique(words.entry * np.int64(len(batch)) + words.text), len(batch))
+        uses = np.unique(words.entry * np.int64(len(batch)) + words.text)
+        entry, text = np.divmod(uses, len(batch))
         used, firsts, counts = np.unique(entry, return_index=True, return_counts=True)
         label = batch["label"].to_numpy()
         length_class = (8 * np.log2(1 + words.count_per_text())).astype(np.int64) % 63
