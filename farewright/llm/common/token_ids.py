@@ -6,8 +6,10 @@ Ids are little-endian unsigned integers of two bytes where the vocabulary allows
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,13 +19,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-MEMO_BYTES = 160 * 2**20
+MEMO_BYTES = 48 * 2**20
 
-# What Python spends on a remembered word, besides its letters and ids.
-_ENTRY_BYTES = 130
-_WORDS_PER_CALL = 256
-_SEPARATOR = "^"
-_PROBE = " It's 42.\tA\x0bb\x0cc\r\n\n é ́ -  - 'll ΟΔΟΣ 東京 New York "
+_MEMO = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_SPACING_PROBE = " It's 42.\tA\x0bb\x0cc\r\n\n e\u0301 \u0301 -  - 'll ΟΔΟΣ 東京 New York "
+
+# A plain word is Latin, Greek or Cyrillic letters, followed by any of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_MARKS = ".,;:!?#$%&*)"
 
 
 def unpack_ids(packed: bytes, count: int) -> np.ndarray:
@@ -44,16 +47,16 @@ def ids_crc32(packed: str, count: str) -> Column:
 class TokenEncoder:
     """Encodes texts without added special tokens and closes each with ``end_id``.
 
-    It carries the tokenizer file's content, so executors need no copy of the file. If the
-    tokenizer drops white space, each distinct word is encoded once and remembered, which gives the
-    same ids several times faster. Broadcast the encoder, and that memory lasts from task to task.
+    It carries the tokenizer file's content, so executors need no copy of the file. Two short cuts
+    give the same ids several times faster, and each is taken only if a probe of the tokenizer
+    allows it: distinct words are encoded once and remembered, and plain words go straight to the
+    tokenizer's model. Broadcast the encoder, and what it remembers lasts from task to task.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._end_id = end_id
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _MEMO.empty_table()
 
     @cached_property
     def id_type(self) -> np.dtype:
@@ -85,34 +88,57 @@ class TokenEncoder:
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        word_by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        return np.array_equal(word_by_word, self._ids(_PROBE))
+        word_by_word = np.concatenate([self._ids(word) for word in _SPACING_PROBE.split()])
+        return np.array_equal(word_by_word, self._ids(_SPACING_PROBE))
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, self.id_type)
 
-    def _recall(self, distinct_words: pa.Array) -> pa.Array:
-        if self._known_bytes > MEMO_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = distinct_words.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self._known.get, words)), object)
-        unknown = np.flatnonzero(np.equal(packed, None))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            new_words = words[places].tolist()
-            new_ids = self._encode_words(new_words)
-            packed[places] = np.array(new_ids, object)
-            self._known.update(zip(new_words, new_ids, strict=True))
-            self._known_bytes += _ENTRY_BYTES * len(places) + sum(map(len, new_words + new_ids))
-        return pa.array(packed, pa.binary())
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode the words in one call, or one by one if some hold the separator themselves."""
-        separator = self._ids(_SEPARATOR)
-        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
-        stops = np.flatnonzero(np.isin(ids, separator)).tolist()
-        if len(separator) != 1 or len(stops) != len(words):
-            return [self._ids(word).tobytes() for word in words]
-        data, width = ids.tobytes(), ids.itemsize
-        return [data[width * (last + 1) : width * stop] for last, stop in zip([-1, *stops], stops)]
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words, encoding only those that are not remembered."""
+        known = self._known if self._known.nbytes <= MEMO_BYTES else _MEMO.empty_table()
+        places = pc.index_in(known["word"], words)
+        row = np.full(len(words), -1)
+        row[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(row < 0)
+        row[new] = len(known) + np.arange(len(new))
+
+        new_words = words.take(new)
+        new_ids = list(map(self._word_encoder, new_words.to_numpy(zero_copy_only=False)))
+        self._known = pa.concat_tables([known, pa.table([new_words, new_ids], schema=_MEMO)])
+        return self._known["ids"].combine_chunks().take(row)
+
+    @cached_property
+    def _word_encoder(self) -> Callable[[str], bytes]:
+        spelling, model, id_type = self._plain_spelling(), self._tokenizer.model, self.id_type
+        in_full = lru_cache(4096)(lambda word: self._ids(word).tobytes())
+        if not spelling:
+            return in_full
+        plain = re.compile(f"([{''.join(map(chr, spelling))}]+)([{_MARKS}]*)")
+
+        def encode(word: str) -> bytes:
+            parts = plain.fullmatch(word)
+            if not parts:
+                return in_full(word)
+            ids = [token.id for token in model.tokenize(parts[1].translate(spelling))]
+            return np.array(ids, id_type).tobytes() + in_full(parts[2])
+
+        return encode
+
+    def _plain_spelling(self) -> dict[int, str]:
+        """How each letter of a plain word reaches the model; nothing if that cannot be foreseen."""
+        tokenizer = self._tokenizer
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        could_be_plain = any(set(token) <= set(_LETTERS + _MARKS) for token in added)
+        if could_be_plain or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            normalized = tokenizer.normalizer.normalize_str(text)
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+        if any(pieces(f"a{mark}") != ["a", *pieces(mark)] for mark in _MARKS):
+            return {}
+        spelled = ((letter, "".join(pieces(letter))) for letter in _LETTERS)
+        return {ord(it): seen for it, seen in spelled if pieces(f"a{it}" * 2) == [f"a{seen}" * 2]}
