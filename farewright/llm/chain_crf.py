@@ -27,18 +27,19 @@ def forward_backward(
     fit[place] = np.exp(emissions - emissions.max(axis=1, keepdims=True))
     moves = np.exp(transitions - transitions.max()).astype(emissions.dtype)
     ones = np.ones((len(moves), 1), emissions.dtype)
-    starts = first_of_step.tolist()
-    steps = [
-        (slice(before, before + stop - start), slice(start, stop))
-        for before, start, stop in zip(starts, starts[1:], starts[2:])
-    ]
+    starts = memoryview(first_of_step)
+
+    def neighbours(at: int) -> tuple[slice, slice]:
+        """The rows of the step before whose chains go on, and the rows of this step."""
+        before, start, stop = starts[at - 1 : at + 2]
+        return slice(before, before + stop - start), slice(start, stop)
 
     forward = fit.copy()
-    for before, now in steps:
+    for before, now in map(neighbours, range(1, len(alive))):
         message = (forward[before] @ moves) * fit[now]
         np.divide(message, message @ ones, out=forward[now])
     backward = np.ones_like(fit)
-    for before, now in reversed(steps):
+    for before, now in map(neighbours, range(len(alive) - 1, 0, -1)):
         message = (backward[now] * fit[now]) @ moves.T
         np.divide(message, message @ ones, out=backward[before])
 

@@ -112,17 +112,21 @@ class TokenEncoder:
     @cached_property
     def _word_encoder(self) -> Callable[[str], bytes]:
         spelling, model, id_type = self._plain_spelling(), self._tokenizer.model, self.id_type
-        in_full = lru_cache(4096)(lambda word: self._ids(word).tobytes())
+
+        def in_full(word: str) -> bytes:
+            return self._ids(word).tobytes()
+
         if not spelling:
             return in_full
-        plain = re.compile(f"([{''.join(map(chr, spelling))}]+)([{_MARKS}]*)")
+        of_marks = lru_cache(4096)(in_full)
+        plain = re.compile(f"([{''.join(map(chr, spelling))}]+)([{_MARKS}]{{,8}})")
 
         def encode(word: str) -> bytes:
             parts = plain.fullmatch(word)
             if not parts:
                 return in_full(word)
             ids = [token.id for token in model.tokenize(parts[1].translate(spelling))]
-            return np.array(ids, id_type).tobytes() + in_full(parts[2])
+            return np.array(ids, id_type).tobytes() + of_marks(parts[2])
 
         return encode
 
