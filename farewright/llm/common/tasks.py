@@ -65,11 +65,13 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches with a ``text`` column, cut as :func:`text_slices` says."""
+def small_batches(batches: Iterator[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches, cut as :func:`text_slices` says for one of their columns."""
     for batch in batches:
-        for part in text_slices(batch["text"]):
+        for part in text_slices(batch[by]):
             yield batch[part]
+    # The worker outlives its task, and would otherwise sit on Arrow's freed buffers.
+    pa.default_memory_pool().release_unused()
 
 
 def from_text(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

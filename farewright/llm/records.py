@@ -1,10 +1,11 @@
 """Token ids as length-delimited binary records, with an offset index for shuffled reads.
 
-A data set is a folder with ``shards`` and a Parquet ``index``. A shard is a run of records and one
-closing line feed. All numbers are little-endian:
+A data set is a folder with ``shards`` and a Parquet ``index``. A shard is a run of records, each
+followed by a sync marker, which lets many tasks read one shard. All numbers are little-endian:
 
     record   uint64 size | uint32 checksum of the size | payload | uint32 checksum of the payload
-    payload  int64 doc_id | bool whether it has one | uint8 bytes per id | the ids
+    payload  uint64 offset of the record | int64 doc_id | bool whether it has one |
+             uint8 bytes per id | the ids
 
 Checksums are CRC-32 values, masked so that data which itself holds checksums is covered as well.
 Shards go through Spark's own writer and commit protocol, so they can lie on any file system that
@@ -31,15 +32,15 @@ from farewright.operators.ordering import with_running_totals
 from farewright.sources.files import join_path
 from farewright.sources.workspace import Scratch
 
-SHARD_BYTES = 16 * 2**20
+# Sixteen bytes. Should a record ever hold them, indexing finds it cut short and the write fails.
+SYNC_MARKER = "\U0010fffd\uf8ffrecord\ue000"
 
 _MASK_OFFSET = 0xA282EAD8
 _SIZE = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
-_HEADING = struct.Struct("<q?B")
-_SHARD_END = "\n"
+_HEADING = struct.Struct("<Qq?B")
 
-_NUMBERS = ("offset", "size", "doc_id", "n_tokens")
+_NUMBERS = ("size", "offset", "doc_id", "n_tokens")
 _STORED_RECORD = pa.schema(
     [("shard", pa.string()), *((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())]
 )
@@ -52,49 +53,50 @@ class CorruptRecordError(ValueError):
 class Record(NamedTuple):
     """One document; :func:`~farewright.llm.common.token_ids.unpack_ids` opens its ids."""
 
+    offset: int
     doc_id: int | None
     n_tokens: int
     token_ids: bytes
 
 
-def write_records(
-    docs: DataFrame, folder: str, encoder: TokenEncoder, shard_bytes: int = SHARD_BYTES
-) -> None:
+def write_records(docs: DataFrame, folder: str, encoder: TokenEncoder) -> None:
     """Write one record per row into a new folder, in ascending order of ``doc_id``.
 
-    A shard is closed once it has ``shard_bytes``, so it exceeds them by less than one record. A
-    null or empty text gives a record with just the end id. Repeated rows are all written, and
-    rows without id come last. The index is written last: a folder without it is incomplete.
+    Each shuffle partition becomes a shard. A null or empty text gives a record with just the end
+    id. Repeated rows are all written, and rows without id come last. The index is written last: a
+    folder without it is incomplete.
     """
     spark = docs.sparkSession
     supply_library(spark)
     shared = spark.sparkContext.broadcast(encoder)
 
-    def to_shards(batches):
-        for shard in _shards(batches, shared.value, shard_bytes):
-            yield pa.record_batch({"content": pa.array([shard], pa.binary())})
+    def frame(batches):
+        return _frames(batches, shared.value)
 
     # The reading task is the last key, so that even exact repeats spread over the ranges.
     order = [F.asc_nulls_last("doc_id"), "digest", "task"]
-    shards = (
+    frames = (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         .withColumns({"digest": F.xxhash64("text"), "task": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(to_shards, "content binary")
+        .mapInArrow(frame, "frame binary")
     )
-    # The text writer puts out a value's bytes as they are, and one value fills each file.
-    writer = shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(join_path(folder, "shards"), compression="none", lineSep=_SHARD_END)
+    # The text writer puts out each value's bytes as they are, and then its line separator.
+    writer = frames.select(F.col("frame").cast("string")).write.option("maxRecordsPerFile", 0)
+    writer.text(join_path(folder, "shards"), compression="none", lineSep=SYNC_MARKER)
     _write_index(spark, folder)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record, verified: ``shard``, ``offset``, ``size`` and the fields of ``Record``."""
+    """Every record, verified: its ``shard``, its ``size`` and the fields of :class:`Record`."""
     supply_library(spark)
-    files = spark.read.format("binaryFile").load(join_path(folder, "shards"))
-    named = files.select(F.substring_index("path", "/", -1).alias("shard"), "content")
-    return named.mapInArrow(_parse_shards, from_arrow_schema(_STORED_RECORD))
+    pieces = spark.read.text(join_path(folder, "shards"), lineSep=SYNC_MARKER)
+    frames = pieces.select(
+        pieces.metadataColumn("_metadata")["file_name"].alias("shard"),
+        F.col("value").cast("binary").alias("frame"),
+    )
+    return frames.mapInArrow(_parse_frames, from_arrow_schema(_STORED_RECORD))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,9 +117,9 @@ def read_record(shard: BinaryIO, offset: int) -> Record:
     shard.seek(offset)
     (size,) = _SIZE.unpack(_read_checked(shard, _SIZE.size))
     payload = _read_checked(shard, size)
-    doc_id, has_id, width = _HEADING.unpack_from(payload)
+    own_offset, doc_id, has_id, width = _HEADING.unpack_from(payload)
     ids = payload[_HEADING.size :]
-    return Record(doc_id if has_id else None, len(ids) // width, ids)
+    return Record(own_offset, doc_id if has_id else None, len(ids) // width, ids)
 
 
 def _checksum(data: bytes) -> bytes:
@@ -132,34 +134,31 @@ def _read_checked(shard: BinaryIO, size: int) -> bytes:
     return data
 
 
-def _shards(
-    batches: Iterator[pa.RecordBatch], encoder: TokenEncoder, shard_bytes: int
-) -> Iterator[bytes]:
-    shard = io.BytesIO()
+def _frames(batches: Iterator[pa.RecordBatch], encoder: TokenEncoder) -> Iterator[pa.RecordBatch]:
+    """The records of one shard."""
+    offset, width = 0, encoder.id_type.itemsize
     for batch in small_batches(batches):
+        frames = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-            payload = _HEADING.pack(doc_id or 0, doc_id is not None, encoder.id_type.itemsize) + ids
+            payload = _HEADING.pack(offset, doc_id or 0, doc_id is not None, width) + ids
             size = _SIZE.pack(len(payload))
-            shard.writelines([size, _checksum(size), payload, _checksum(payload)])
-            if shard.tell() >= shard_bytes:
-                yield shard.getvalue()
-                shard = io.BytesIO()
-    if shard.tell():
-        yield shard.getvalue()
-
-
-def _parse_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, content in zip(batch["shard"].to_pylist(), batch["content"], strict=True):
-            data = content.as_py()
-            shard, rows = io.BytesIO(data), []
+            frames.append(b"".join([size, _checksum(size), payload, _checksum(payload)]))
+            offset += len(frames[-1]) + len(SYNC_MARKER.encode())
+        yield pa.record_batch({"frame": frames})
+
+
+def _parse_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "frame"):
+        rows = []
+        for shard, frame in zip(*(column.to_pylist() for column in batch.columns)):
             try:
-                while (offset := shard.tell()) != len(data) - len(_SHARD_END):
-                    record = read_record(shard, offset)
-                    rows.append((name, offset, shard.tell() - offset, *record))
+                record = read_record(stream := io.BytesIO(frame), 0)
             except CorruptRecordError as error:
-                raise CorruptRecordError(f"in {name}, {error}") from None
-            yield pa.record_batch(list(zip(*rows)), schema=_STORED_RECORD)
+                raise CorruptRecordError(f"a record of {shard} is damaged") from error
+            if stream.tell() < len(frame):
+                raise CorruptRecordError(f"a sync marker of {shard} is damaged")
+            rows.append((shard, len(frame), *record))
+        yield pa.record_batch(list(zip(*rows)), schema=_STORED_RECORD)
 
 
 def _write_index(spark: SparkSession, folder: str) -> None:
