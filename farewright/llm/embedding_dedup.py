@@ -1,9 +1,9 @@
 """Near-duplicate vectors, found within the cells of a spherical k-means.
 
 A vector lives in the cell of its nearest centroid and also visits every cell whose border is
-close. Two linked vectors from different cells are compared in the one that is nearer to their
-midpoint; the other vector is then at most half their distance away from its border. So each link
-is found, and found once.
+close. Two linked vectors from different cells are compared once, in the cell that is nearer to
+their midpoint: the other vector is then at most half their distance away from its border. So no
+link is lost.
 
 Exact copies are collapsed before anything is compared, a crowded cell is cut into blocks, and a
 block reports one row per linked vector instead of its pairs.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from farewright.llm.common.vectors import as_matrix, compare_blocks, is_finite_v
 from farewright.llm.common.words import offsets_of
 from farewright.sources.workspace import Scratch, materialize
 
-BLOCK_ROWS = 1024
+# A task compares two blocks of about this many components, so many rows of each at a time.
+BLOCK_NUMBERS = 2**20
+ROWS_AT_ONCE = 512
 
 # Cells are chosen on unit vectors rounded to this grid. Their products are then exact, so every
 # task decides alike, in whatever order its matrix library adds.
@@ -41,17 +44,18 @@ class CellIndex:
     ``min_cells`` and ``max_cells``. Centroids are fitted in ``iterations`` passes over a sample
     of at most ``sample_numbers`` components in all. None of these changes the result.
 
-    ``reach`` scales how far from a border a vector still visits the cell beyond. At 1 no link can
-    be lost. Less saves much work in many dimensions, and still finds all links up to ``reach``
-    times the threshold's distance, and most others.
+    By default no link can be lost. The price is that evenly spread vectors of many dimensions
+    visit a good share of all cells. But only a small part of the difference between two such
+    vectors lies across any one border, and a finite ``sigmas`` limits visits to that many standard
+    deviations of it: 4 saves most visits and misses very few links, all close to the threshold.
     """
 
-    cell_rows: int = 256
-    min_cells: int = 4
-    max_cells: int = 4096
+    cell_rows: int = 2048
+    min_cells: int = 8
+    max_cells: int = 8192
     sample_numbers: int = 2**22
     iterations: int = 10
-    reach: float = 1.0
+    sigmas: float = math.inf
 
 
 def embedding_duplicates(
@@ -105,7 +109,7 @@ def embedding_duplicates(
 def spherical_kmeans(points: np.ndarray, cells: int, iterations: int) -> np.ndarray:
     """Unit centroids of unit vectors in random order, starting from the first of them."""
     centroids = points[:cells].copy()
-    blocks = np.array_split(points, len(points) // BLOCK_ROWS + 1)
+    blocks = [points[part] for part in _parts(len(points))]
     for _ in range(iterations):
         sums = np.zeros_like(centroids)
         for block in blocks:
@@ -134,10 +138,12 @@ def _links_by_cell(
     centroids = spark.sparkContext.broadcast(
         _on_grid(spherical_kmeans(points, cells, index.iterations))
     )
-    margin = index.reach * math.sqrt(2 - 2 * threshold) / 2 + math.sqrt(width) * _GRID
+    spanned = len(points) ** 2 / np.square(points.T @ points).sum()
+    reach = min(index.sigmas / math.sqrt(spanned), 1)
+    margin = reach * math.sqrt(2 - 2 * threshold) / 2 + math.sqrt(width) * _GRID
 
     def route(vectors):
-        blocks = (vectors[at : at + BLOCK_ROWS] for at in range(0, len(vectors), BLOCK_ROWS))
+        blocks = (vectors[part] for part in _parts(len(vectors)))
         return pa.concat_arrays([_route(block, centroids.value, margin) for block in blocks])
 
     def compare(residents, guests):
@@ -148,8 +154,8 @@ def _links_by_cell(
     visits = scratch.store(placed, "cells").withColumn("cell", F.explode("cells")).drop("cells")
     is_home = F.col("cell") == F.col("home")
     crowds = visits.groupBy("label", "cell").agg(
-        F.ceil(F.count_if(is_home) / BLOCK_ROWS).alias("resident_blocks"),
-        F.ceil(F.count("*") / BLOCK_ROWS).alias("guest_blocks"),
+        F.ceil(F.count_if(is_home) * width / BLOCK_NUMBERS).alias("resident_blocks"),
+        F.ceil(F.count("*") * width / BLOCK_NUMBERS).alias("guest_blocks"),
     )
     inhabited = scratch.store(crowds.where(F.col("resident_blocks") > 0), "cell-sizes")
     return compare_blocks(
@@ -162,6 +168,10 @@ def _links_by_cell(
     )
 
 
+def _parts(rows: int) -> list[slice]:
+    return [slice(start, start + ROWS_AT_ONCE) for start in range(0, rows, ROWS_AT_ONCE)]
+
+
 def _unit(matrix: np.ndarray) -> np.ndarray:
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
     scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
@@ -177,7 +187,7 @@ def _on_grid(matrix: np.ndarray) -> np.ndarray:
 
 
 def _route(vectors: pa.Array, centroids: np.ndarray, margin: float) -> pa.Array:
-    """Each vector's home, and all cells whose border with it is within the margin, home included."""
+    """Each vector's home, and the cells it visits: home, and those within the margin of it."""
     closeness = _on_grid(_directions(vectors, centroids.shape[1])) @ centroids.T
     home = closeness.argmax(axis=1)
     squares = np.square(centroids).sum(axis=1)
@@ -190,19 +200,30 @@ def _route(vectors: pa.Array, centroids: np.ndarray, margin: float) -> pa.Array:
 def _compare(
     residents: pa.Table, guests: pa.Table, centroids: np.ndarray, threshold: float
 ) -> pa.Table:
-    """Compare some of a cell's residents with some of its guests, which include its residents."""
-    sides = (residents, guests)
-    ours, theirs = (_directions(side["embedding"], centroids.shape[1]) for side in sides)
-    our_ids, their_ids = (side["id"].to_numpy() for side in sides)
-    cell, home = guests["cell"].to_numpy(), guests["home"].to_numpy()
-
-    inward = centroids[cell] - centroids[home]
-    lean = _on_grid(ours) @ inward.T + (_on_grid(theirs) * inward).sum(axis=1)
-    belongs_here = (lean > 0) | ((lean == 0) & (our_ids[:, None] < their_ids))
-    rows, columns = np.nonzero((ours @ theirs.T >= threshold) & belongs_here)
-
-    ids, roots = local_roots(our_ids[rows], their_ids[columns])
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, ids.searchsorted(our_ids)[rows], guests["copies"].to_numpy()[columns])
-    np.add.at(links, ids.searchsorted(their_ids)[columns], residents["copies"].to_numpy()[rows])
-    return pa.table({"id": ids, "links": links, "root": roots})
+    """Compare a block of a cell's residents with one of its guests, which include its residents."""
+    ids = np.union1d(residents["id"], guests["id"])
+    links, stars = np.zeros(len(ids), np.int64), [np.empty((2, 0), np.int64)]
+    for parts in product(_parts(len(residents)), _parts(len(guests))):
+        ours, theirs = (side[part] for side, part in zip((residents, guests), parts, strict=True))
+        rows, columns = _linked_pairs(ours, theirs, centroids, threshold)
+        left, right = ids.searchsorted(ours["id"])[rows], ids.searchsorted(theirs["id"])[columns]
+        np.add.at(links, left, theirs["copies"].to_numpy()[columns])
+        np.add.at(links, right, ours["copies"].to_numpy()[rows])
+        stars.append(np.stack(local_roots(left, right)))
+    linked, roots = local_roots(*np.hstack(stars))
+    return pa.table({"id": ids[linked], "links": links[linked], "root": ids[roots]})
+
+
+def _linked_pairs(
+    residents: pa.Table, guests: pa.Table, centroids: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the linked pairs whose midpoint is nearer to this cell than to the guest's home."""
+    width = centroids.shape[1]
+    ours, theirs = (_directions(side["embedding"], width) for side in (residents, guests))
+    is_close = ours @ theirs.T >= threshold
+    if is_close.any():
+        inward = centroids[guests["cell"].to_numpy()] - centroids[guests["home"].to_numpy()]
+        lean = _on_grid(ours) @ inward.T + (_on_grid(theirs) * inward).sum(axis=1)
+        comes_first = residents["id"].to_numpy()[:, None] < guests["id"].to_numpy()
+        is_close &= (lean > 0) | ((lean == 0) & comes_first)
+    return np.nonzero(is_close)
