@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewright.functions import draws
@@ -14,22 +14,19 @@ from farewright.sources.workspace import materialize
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The ``size`` rows whose unique ``key`` hashes lowest, whatever the table's layout."""
-    draw = draws.uniform("sample", key)
-    return rows.where(draw * rows.count() < _ample(size)).orderBy(draw, key).limit(size)
+    return _first_in_line(rows, key, F.lit(rows.count()), size)
 
 
 def even_sample(rows: DataFrame, key: str, group: str, size: int) -> DataFrame:
-    """Like :func:`bounded_sample`, but taken from the groups in turn, so that rare ones get in."""
-    draw = draws.uniform("sample", key)
+    """Like :func:`bounded_sample`, with about equal numbers from all groups that have enough."""
     counted = lookup_join(rows, materialize(rows.groupBy(group).count(), "group-sizes"), [group])
-    thinned = counted.where(draw * F.col("count") < _ample(size))
-    in_turn = top_per_group(thinned, [group], [draw, key], size, "turn").orderBy("turn", group)
-    return in_turn.limit(size).select(*rows.columns)
+    return _first_in_line(counted, key, F.col("count"), size).select(*rows.columns)
 
 
-def _ample(size: int) -> int:
-    """Rows are thinned to about this many before they are ranked, which leaves enough."""
-    return 2 * size + 100
+def _first_in_line(rows: DataFrame, key: str, rivals: Column, size: int) -> DataFrame:
+    """Rank rows by the place that their draw would have among so many, without sorting them all."""
+    place = draws.uniform("sample", key) * rivals
+    return rows.where(place < 2 * size + 100).orderBy(place, key).limit(size)
 
 
 def with_texts(chosen: DataFrame, docs: DataFrame) -> DataFrame:
