@@ -10,6 +10,8 @@ Scoring is one pass over whole texts without a shuffle.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,14 +81,18 @@ def fit_quality(
     sample = labelled_sample(docs, labels, "quality", sample_rows)
     packed = from_text(sample, _packed_frequencies, "binary").alias("terms")
     rows = sorted(sample.select("doc_id", "label", packed).collect())
-    terms = np.frombuffer(b"".join(row.terms for row in rows), np.float32).reshape(-1, TERMS)
 
-    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    blocks = np.array_split(terms, len(terms) // _BLOCK_ROWS + 1)
-    weighted = (_unit_rows(block * rarity) for block in blocks)
+    def blocks() -> Iterator[np.ndarray]:
+        for start in range(0, max(len(rows), 1), _BLOCK_ROWS):
+            terms = b"".join(zlib.decompress(row.terms) for row in rows[start:][:_BLOCK_ROWS])
+            yield np.frombuffer(terms, np.float32).reshape(-1, TERMS)
+
+    users = sum(np.count_nonzero(block, axis=0) for block in blocks())
+    rarity = 1 + np.log((1 + len(rows)) / (1 + users))
+    weighted = (_unit_rows(block * rarity) for block in blocks())
     _, axes = np.linalg.eigh(sum(block.T @ block for block in weighted))
-    projection = rarity[:, None] * axes[:, ::-1][:, : min(dimensions, len(terms))]
-    voters = np.vstack([_unit_rows(block @ projection) for block in blocks])
+    projection = rarity[:, None] * axes[:, ::-1][:, : min(dimensions, len(rows))]
+    voters = np.vstack([_unit_rows(block @ projection) for block in blocks()])
     return QualityModel(projection, voters, np.array([row.label for row in rows]), neighbours)
 
 
@@ -124,7 +130,7 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
 
 
 def _packed_frequencies(texts: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for row in term_frequencies(texts)], pa.binary())
+    return pa.array([zlib.compress(row, 1) for row in term_frequencies(texts)], pa.binary())
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
