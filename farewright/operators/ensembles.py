@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -106,15 +106,24 @@ class Model:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows and their number. Any number of threads may fit models on them."""
+    """Stored rows with a vector of their ``assembled`` features. Many threads may fit on them."""
 
-    rows: DataFrame
+    stored: DataFrame
     size: int
+    assembled: tuple[str, ...]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows as they were given."""
+        return self.stored.drop(VECTOR)
 
     def subsets(self, *conditions: Column) -> list[TrainingSet]:
         """The rows that meet each condition: filters on the same storage, counted in one pass."""
         _, *sizes = self.rows.agg(F.count("*"), *map(F.count_if, conditions)).first()
-        return list(map(TrainingSet, map(self.rows.where, conditions), sizes))
+        return [
+            replace(self, stored=self.stored.where(condition), size=size)
+            for condition, size in zip(conditions, sizes, strict=True)
+        ]
 
     def fit(self, spec: ModelSpec) -> Model:
         """Fit assembler, optional scaler and trees as one unit, on every row.
@@ -126,7 +135,7 @@ class TrainingSet:
             raise ValueError("there are no rows to fit a model on")
         spec = spec.suited_to(self.rows)
         stages: list[Transformer] = [assembler(spec.features)]
-        points = stages[0].transform(self.rows.select(*spec.features, spec.label))
+        points = self.stored if spec.features == self.assembled else stages[0].transform(self.rows)
         if spec.scaled:
             stages.append(MinMaxScaler(inputCol=VECTOR, outputCol=SCALED_VECTOR).fit(points))
             points = stages[-1].transform(points)
@@ -165,25 +174,27 @@ def in_key_order(rows: DataFrame, tasks: int) -> DataFrame:
 
 
 @contextmanager
-def training_set(rows: DataFrame) -> Iterator[TrainingSet]:
+def training_set(rows: DataFrame, features: Sequence[str]) -> Iterator[TrainingSet]:
     """Store the rows once for all the fits of a block, and remove them after it.
 
+    The vector of ``features`` is stored with them; a model with other features assembles its own.
     Spark draws bins and bootstrap samples partition by partition. Rows that have a ``row_key`` are
     therefore laid out by it, and give the same model however they were read.
     """
     size = rows.count()
     if ROW_KEY in rows.columns:
         rows = in_key_order(rows, task_count(size))
+    points = assembler(features).transform(rows)
     # Boosting pairs rows with their errors by position, so a lost partition must come back in the
     # same order. The checkpoint sees to that.
     with Scratch(rows.sparkSession) as scratch:
-        yield TrainingSet(scratch.checkpoint(rows), size)
+        yield TrainingSet(scratch.checkpoint(points), size, tuple(features))
 
 
 def fit_model(spec: ModelSpec, rows: DataFrame) -> Model:
     """Fit a single model; see :meth:`TrainingSet.fit`."""
     key = [ROW_KEY] if ROW_KEY in rows.columns else []
-    with training_set(rows.select(*key, *spec.features, spec.label)) as stored:
+    with training_set(rows.select(*key, *spec.features, spec.label), spec.features) as stored:
         return stored.fit(spec)
 
 

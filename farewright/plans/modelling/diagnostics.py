@@ -15,7 +15,7 @@ from farewright.operators.inspection import errors_by_tree_count
 from farewright.operators.tuning import merit
 from farewright.plans.modelling.presets import BOOSTED, FOREST, HOLDOUT_FIT_SHARE, MODELS
 from farewright.plans.modelling.training_table import TrainingTable
-from farewright.plans.preparation.rules import LABEL
+from farewright.plans.preparation.rules import FEATURES, LABEL
 from farewright.plans.preparation.splits import is_held_out, is_sampled, is_train
 from farewright.sources.tables import ROW_KEY, small_table
 
@@ -55,7 +55,7 @@ def models_without_base_fare(spark: SparkSession, data_dir: str) -> DataFrame:
         return (spec.family, "base_fare" in spec.features, table.size, *accuracy)
 
     specs = [spec for full in MODELS.values() for spec in (full, full.without("base_fare"))]
-    with training_set(table.train) as train, table.pool() as pool:
+    with training_set(table.train, FEATURES) as train, table.pool() as pool:
         return small_table(
             spark,
             pool.map(trial, specs),
@@ -72,11 +72,12 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     fare, which has the most to gain from remembering them.
     """
     table = TrainingTable.read(spark, data_dir, keep=["leg_id"])
+    spec = BOOSTED.without("base_fare")
 
     def trial(unit: str, key: str) -> tuple:
         trained_on = is_train(key)
         (train,) = stored.subsets(trained_on)
-        model = train.fit(BOOSTED.without("base_fare"))
+        model = train.fit(spec)
         test = model.evaluate(table.rows.where(~trained_on))
         itineraries = table.rows.groupBy("leg_id").agg(
             F.bool_or(trained_on).cast("int").alias("seen"), F.count_if(~trained_on).alias("tested")
@@ -85,7 +86,7 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
         (seen_share,) = itineraries.agg(seen).first()
         return (unit, model.fit_rows, test.rows, seen_share, test.r2, test.rmse)
 
-    with training_set(table.rows) as stored, table.pool() as pool:
+    with training_set(table.rows, spec.features) as stored, table.pool() as pool:
         return small_table(
             spark,
             pool.map(trial, ("quote", "itinerary"), (ROW_KEY, "leg_id")),
@@ -107,7 +108,7 @@ def unpriced_label_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         model = rows.fit(BOOSTED)
         return (trained_on, model.fit_rows, *model.evaluate(table.test.where(priced)))
 
-    with training_set(table.train) as train, table.pool() as pool:
+    with training_set(table.train, FEATURES) as train, table.pool() as pool:
         return small_table(
             spark,
             pool.map(trial, ("all", "priced"), (train, *train.subsets(priced))),
@@ -129,7 +130,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str, months: int = 3) -> Dat
         return (month, model.fit_rows, *model.evaluate(table.rows.where(within)))
 
     tested = sorted(latest[:-1])
-    with training_set(table.rows) as stored, table.pool() as pool:
+    with training_set(table.rows, FEATURES) as stored, table.pool() as pool:
         return small_table(
             spark,
             pool.map(trial, tested, stored.subsets(*(searched < month for month in tested))),
@@ -146,7 +147,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         fit, test = model.evaluate(sample.rows), model.evaluate(table.test)
         return (percent, table.size, fit.rows, test.rows, fit.rmse, test.r2, test.rmse)
 
-    with training_set(table.train) as train, table.pool() as pool:
+    with training_set(table.train, FEATURES) as train, table.pool() as pool:
         samples = train.subsets(*(is_sampled(percent / 100) for percent in LEARNING_CURVE_PERCENTS))
         return small_table(
             spark,
@@ -164,7 +165,7 @@ def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFram
 
     dropped, scoring = {}, {}
     spec = FOREST
-    with training_set(fitted) as train, table.pool() as pool:
+    with training_set(fitted, FEATURES) as train, table.pool() as pool:
         while spec.features:
             model = train.fit(spec)
             # The next fit needs only the importances, so it does not wait for this score.

@@ -56,11 +56,12 @@ def underpriced_quotes(spark: SparkSession, data_dir: str, bargain_share: float
     table = TrainingTable.read(spark, data_dir, keep=QUOTE_NAME)
     priced = table.rows.where(F.col(LABEL) > 0)
     dealt = priced.withColumn("fold", draws.one_of(FOLDS, "itinerary", "leg_id"))
+    spec = BOOSTED.without("base_fare")
 
     def price_fold(fold: int, others: TrainingSet) -> DataFrame:
-        return others.fit(BOOSTED.without("base_fare")).predict(dealt.where(F.col("fold") == fold))
+        return others.fit(spec).predict(dealt.where(F.col("fold") == fold))
 
-    with training_set(dealt.drop(*QUOTE_NAME)) as stored, table.pool() as pool:
+    with training_set(dealt.drop(*QUOTE_NAME), spec.features) as stored, table.pool() as pool:
         others = stored.subsets(*(F.col("fold") != fold for fold in range(FOLDS)))
         scored = stack(pool.map(price_fold, range(FOLDS), others))
     return scored.select(

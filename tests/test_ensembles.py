@@ -166,7 +166,7 @@ def test_all_folds_and_candidates_read_one_checkpoint_that_is_then_removed(spark
     shared = Path(shared_folder(spark).removeprefix("file:"))
     before, checkpoints = set(shared.rglob("rdd-*")), stop_at(Scratch, "checkpoint", 0)
     candidates = [FOREST, replace(BOOSTED, num_trees=7), ON_FLAGS]
-    with training_set(rows) as train, JobPool(spark, 4) as pool:
+    with training_set(rows, FEATURES) as train, JobPool(spark, 4) as pool:
         run_searches(train, [Search(candidates, [F.col("fold") == 0, F.col("fold") == 1])], pool)
         assert len(set(shared.rglob("rdd-*")) - before) == 1
     assert len(checkpoints) == 1 and set(shared.rglob("rdd-*")) == before
@@ -195,7 +195,7 @@ def test_k_fold_scores_agree_with_the_cross_validator(spark, rows):
     search = Search(
         candidate_grid(ON_FLAGS, max_depth=[0, 1, 2]), [F.col("fold") == fold for fold in range(3)]
     )
-    with training_set(rows) as train, JobPool(spark, 4) as pool:
+    with training_set(rows, FEATURES) as train, JobPool(spark, 4) as pool:
         (selection,) = run_searches(train, [search], pool)
     means = [tuning.mean_r2(scores) for scores in selection.scores.values()]
     assert means == pytest.approx(expected.avgMetrics)
@@ -205,7 +205,7 @@ def test_k_fold_scores_agree_with_the_cross_validator(spark, rows):
 def test_the_first_candidate_wins_a_tie_and_is_refitted_once(spark, rows):
     candidates = candidate_grid(ON_FLAGS, max_depth=[3, 2])
     searches = [Search(candidates, [F.col("fold") == fold]) for fold in (0, 1)]
-    with training_set(rows) as train, JobPool(spark, 1) as pool:
+    with training_set(rows, FEATURES) as train, JobPool(spark, 1) as pool:
         one, other = run_searches(train, searches, pool)
     assert one.winner.max_depth == 3 and one.model is other.model
 
