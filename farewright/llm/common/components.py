@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewright.operators.joins import lookup_join
 from farewright.sources.workspace import Scratch
 
 
@@ -31,15 +32,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest id of a component gets no row. Small-star and large-star steps alternate
     (Kiveris et al., 2014), so long chains need few passes and the links never multiply. A hub
-    never meets its links in one task: minima are taken on the map side, and the joins are between
-    plain shuffles, whose hot keys adaptive execution splits. Every pass is a stored table.
+    never meets its links in one task: minima are taken on the map side, and are then looked up by
+    a measured broadcast or with hot keys salted. Every step is a stored table.
     """
     scratch = Scratch(links.sparkSession)
     links = scratch.store(links.where(F.col("id") != F.col("root")).distinct(), "links")
     unsettled = links
     while not unsettled.isEmpty():
         least = scratch.store(links.groupBy("id").agg(F.min("root").alias("least")), "least-roots")
-        links = scratch.store(_large_star(_small_star(links, least), least), "links")
+        stars = scratch.store(_small_star(links, least), "stars")
+        links = scratch.store(_large_star(stars, least), "links")
         scratch.keep_only(links)
         unsettled = links.where("moved")
     return links.select("id", "root")
@@ -48,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Keep each id on its least root, and hang its other roots on that one too."""
     moved = F.col("root") != F.col("least")
-    return links.join(least, "id").select(
+    return lookup_join(links, least, ["id"]).select(
         F.when(moved, F.col("root")).otherwise(F.col("id")).alias("id"),
         F.col("least").alias("root"),
         moved.alias("moved"),
@@ -58,7 +60,7 @@ def _small_star(links: DataFrame, least: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Move each link up to its root's least root, where there is one."""
     return (
-        links.join(least.withColumnRenamed("id", "root"), "root", "left")
+        lookup_join(links, least.withColumnRenamed("id", "root"), ["root"], "left")
         .groupBy("id", F.coalesce("least", "root").alias("root"))
         .agg(F.max(F.col("moved") | F.col("least").isNotNull()).alias("moved"))
     )

@@ -6,7 +6,8 @@ their midpoint: the other vector is then at most half their distance away from i
 link is lost.
 
 Exact copies are collapsed before anything is compared, a crowded cell is cut into blocks, and a
-block reports one row per linked vector instead of its pairs.
+block reports one row per linked vector instead of its pairs. No join gathers the rows of a crowded
+cell or of a much-copied vector in one task.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from farewright.llm.common.samples import bounded_sample
 from farewright.llm.common.tasks import supply_library
 from farewright.llm.common.vectors import as_matrix, compare_blocks, is_finite_vector
 from farewright.llm.common.words import offsets_of
+from farewright.operators.joins import lookup_join
 from farewright.sources.workspace import Scratch, materialize
 
 # A task compares two blocks of about this many components, so many rows of each at a time.
@@ -75,7 +77,7 @@ def embedding_duplicates(
     vec_id, label, vector = F.col("vec_id").cast("long"), F.col("label"), F.col("embedding")
     has_direction = is_finite_vector(vector) & F.exists(vector, lambda component: component != 0)
     takes_part = vec_id.isNotNull() & label.isNotNull() & has_direction
-    digest = F.struct(*(F.xxhash64(F.lit(half), label, vector).alias(half) for half in "ab"))
+    digest = {half: F.xxhash64(F.lit(half), label, vector) for half in ("high_hash", "low_hash")}
 
     with Scratch(vectors.sparkSession) as scratch:
         collapsed = (
@@ -83,22 +85,23 @@ def embedding_duplicates(
             .groupBy("label", "embedding")
             .agg(F.min(vec_id).alias("id"), F.count("*").alias("copies"))
         )
-        distinct = scratch.store(collapsed.withColumn("digest", digest), "distinct-vectors")
+        distinct = scratch.store(collapsed, "distinct-vectors")
         found = scratch.store(_links_by_cell(distinct, threshold, index, scratch), "vector-links")
         classes = (
             distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
             .join(connected_components(found.select("id", "root")), "id", "left")
             .select(
-                "digest",
+                *(value.alias(half) for half, value in digest.items()),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
                 F.coalesce("root", "id").alias("root"),
             )
         )
-        classes = materialize(classes, "vector-classes")
+        classes = materialize(classes.where(F.col("links") > 0), "vector-classes")
 
-    rows = vectors.select(vec_id.alias("vec_id"), F.when(takes_part, digest).alias("digest"))
+    keys = (F.when(takes_part, value).alias(half) for half, value in digest.items())
+    rows = vectors.select(vec_id.alias("vec_id"), *keys)
     component = F.coalesce("root", "vec_id")
-    return rows.join(classes, "digest", "left").select(
+    return lookup_join(rows, classes, list(digest), "left").select(
         "vec_id",
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -150,7 +153,7 @@ def _links_by_cell(
         return _compare(residents, guests, centroids.value, threshold)
 
     place = F.arrow_udf(route, "home long, cells array<long>")("embedding")
-    placed = distinct.withColumn("place", place).select("*", "place.*").drop("place", "digest")
+    placed = distinct.withColumn("place", place).select("*", "place.*").drop("place")
     visits = scratch.store(placed, "cells").withColumn("cell", F.explode("cells")).drop("cells")
     is_home = F.col("cell") == F.col("home")
     crowds = visits.groupBy("label", "cell").agg(
@@ -158,9 +161,10 @@ def _links_by_cell(
         F.ceil(F.count("*") * width / BLOCK_NUMBERS).alias("guest_blocks"),
     )
     inhabited = scratch.store(crowds.where(F.col("resident_blocks") > 0), "cell-sizes")
+    guests = lookup_join(visits, inhabited, ["label", "cell"])
     return compare_blocks(
-        visits.where(is_home).join(inhabited, ["label", "cell"]),
-        visits.join(inhabited, ["label", "cell"]),
+        guests.where(is_home),
+        guests,
         (F.col("resident_blocks"), F.col("guest_blocks")),
         compare,
         schema,

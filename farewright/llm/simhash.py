@@ -8,7 +8,8 @@ that share a key must then keep to the budgets of longer chains before all bits
 No link is lost.
 
 Equal fingerprints are collapsed before the join, a crowded bucket is cut into blocks, and tasks
-report one row per linked fingerprint instead of pairs.
+report one row per linked fingerprint instead of pairs. No join gathers the copies of a text in one
+task.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from farewright.llm.common.columns import free_name
 from farewright.llm.common.components import connected_components, local_roots
 from farewright.llm.common.tasks import from_text, supply_library
 from farewright.llm.common.words import hash_strings
+from farewright.operators.joins import lookup_join
 from farewright.operators.ordering import top_per_group
 from farewright.sources.workspace import Scratch, materialize
 
@@ -86,16 +88,19 @@ def link_fingerprints(printed: DataFrame, max_distance: int = 3) -> DataFrame:
     if not 0 <= max_distance < SEGMENTS:
         raise ValueError(f"max_distance must be from 0 to {SEGMENTS - 1}, not {max_distance}")
     has_id = F.col("doc_id").isNotNull()
+    known = printed.where(has_id)
+    firsts = known.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
     with Scratch(printed.sparkSession) as scratch:
-        firsts = printed.where(has_id).groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
         distinct = scratch.store(firsts, "distinct-fingerprints")
-        roots = connected_components(_links(distinct, max_distance, scratch))
-        classes = distinct.join(roots, "id", "left").select(
-            "fingerprint", F.coalesce("root", "id").alias("root")
+        links = _links(distinct, max_distance, scratch).union(_id_links(known, distinct, scratch))
+        classes = (
+            distinct.join(connected_components(links), "id", "left")
+            .where((F.col("n") > 1) | F.col("root").isNotNull())
+            .select("fingerprint", F.coalesce("root", "id").alias("root"))
         )
         classes = materialize(classes, "fingerprint-classes")
-    return printed.join(classes, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.when(has_id, F.col("root")).alias("component_id")
+    return lookup_join(printed, classes, ["fingerprint"], "left").select(
+        "doc_id", "fingerprint", F.when(has_id, F.coalesce("root", "doc_id")).alias("component_id")
     )
 
 
@@ -141,6 +146,15 @@ def _majority_bits(hashes: np.ndarray, text: np.ndarray, texts: int) -> np.ndarr
     return np.packbits(np.hstack(majority), bitorder="little").view("<u8")
 
 
+def _id_links(printed: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFrame:
+    """Link each ``id`` that has several fingerprints to the least id, or ``root``, of each."""
+    varies = (F.min("fingerprint") < F.max("fingerprint")).alias("varies")
+    shared = scratch.store(printed.groupBy("doc_id").agg(varies).where("varies"), "shared-ids")
+    versions = lookup_join(printed, shared, ["doc_id"]).select("doc_id", "fingerprint").distinct()
+    linked = lookup_join(scratch.store(versions, "versions"), distinct, ["fingerprint"])
+    return linked.select(F.col("doc_id").alias("id"), F.col("id").alias("root"))
+
+
 def _links(distinct: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
     """Rows of ``id`` and ``root`` that connect exactly the ids whose fingerprints link."""
     supply_library(distinct.sparkSession)
@@ -155,7 +169,7 @@ def _links(distinct: DataFrame, max_distance: int, scratch: Scratch) -> DataFram
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     other = (own + F.col("ahead")) % blocks
     tiles = (
-        keyed.join(crowded, ["chain", "key"], "left")
+        lookup_join(keyed, crowded, ["chain", "key"], "left")
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.greatest(blocks - 1, F.lit(1)))))
         .withColumn("tile", F.least(own, other) * blocks + F.greatest(own, other))
         .select("chain", "key", "tile", "fingerprint", "id")

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farewright.llm import embedding_dedup
 from farewright.llm.embedding_dedup import CellIndex, embedding_duplicates, spherical_kmeans
@@ -42,6 +43,20 @@ def test_a_crowd_of_near_copies_is_counted_in_full(spark):
     assert rows_of(found.groupBy("n_links", "component_id").count()) == [(1499, 0, 1500)]
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_neither_copies_nor_null_vectors_meet_in_one_task(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    vectors = spark.range(0, 4000, 1, 32).select(
+        F.col("id").alias("vec_id"),
+        F.when(F.col("id") % 2 == 1, F.lit([1.0, 2.0])).alias("embedding"),
+        F.lit("a").alias("label"),
+    )
+    found = embedding_duplicates(vectors, 0.93).withColumn("task", F.spark_partition_id())
+    rows = found.toPandas()
+    assert rows.n_links.value_counts().to_dict() == {0: 2000, 1999: 2000}
+    assert rows.groupby(["n_links", "task"]).size().max() < 800
+
+
 def test_repeats_missing_ids_other_lengths_and_extreme_magnitudes(spark):
     rows = [
         (5, [1e300, 1e300], "a"),

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from farewright.llm import simhash
 from farewright.llm.queries import simhash_near_duplicates
@@ -74,6 +75,24 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, distance):
     assert dict(rows_of(found)) == plain_groups(prints, distance)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_the_copies_of_one_text_do_not_meet_in_one_task(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    fingerprint = F.when(F.col("id") % 2 == 1, 7).otherwise(F.xxhash64("id"))
+    table = spark.range(0, 4000, 1, 32).select(
+        F.col("id").alias("doc_id"), fingerprint.alias("fingerprint")
+    )
+    found = simhash.link_fingerprints(table).withColumn("task", F.spark_partition_id()).toPandas()
+    copies = found[found.component_id == 1]
+    assert len(copies) == 2000 and copies.task.value_counts().max() < 800
+
+
+def test_texts_that_share_an_id_join_their_groups(spark):
+    rows = [(1, 0), (2, -1), (3, 0), (3, -1), (4, 0xFFFF), (None, 0xFFFF)]
+    found = simhash.link_fingerprints(small_table(spark, rows, "doc_id long, fingerprint long"))
+    assert set(rows_of(found.drop("fingerprint"))) == {(1, 1), (2, 1), (3, 1), (4, 4), (None, None)}
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = (prose(random.Random(seed), "aa", 5000) for seed in (1, 2))
     rows = [(4, text), (4, text), (9, f"{text} more"), (6, text.upper()), (7, other), (None, text)]
