@@ -23,7 +23,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewright.llm.common.columns import free_name
 from farewright.llm.common.components import connected_components, local_roots
 from farewright.llm.common.tasks import from_text, supply_library
 from farewright.llm.common.words import hash_strings
@@ -73,14 +72,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the least id, then the least text.
 
-    Rows without id all stay.
+    Rows without id all stay. The choice is made on ids alone, so texts are shuffled only where
+    they share an id, or if the ids to drop are measured to be too many to broadcast.
     """
-    doc_id, copy = F.col("doc_id"), free_name(docs, "copy")
-    groups = simhash_duplicates(docs, shingle_words, max_distance)
-    losers = groups.where(doc_id != F.col("component_id")).select(doc_id.alias(copy)).distinct()
-    single = top_per_group(docs.where(doc_id.isNotNull()), ["doc_id"], ["text"], 1, copy).drop(copy)
-    kept = single.join(losers, doc_id == F.col(copy), "left_anti")
-    return kept.union(docs.where(doc_id.isNull()))
+    doc_id, leads = F.col("doc_id"), F.col("leads")
+    contested = materialize(
+        simhash_duplicates(docs, shingle_words, max_distance)
+        .where(doc_id.isNotNull())
+        .groupBy("doc_id", (doc_id == F.col("component_id")).alias("leads"))
+        .count()
+        .where(~leads | (F.col("count") > 1))
+        .drop("count"),
+        "contested-ids",
+    )
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = lookup_join(rows, contested, ["doc_id"], "left").where(leads.isNull()).select("row.*")
+    if contested.where(leads).isEmpty():
+        return kept
+    rivals = lookup_join(rows, contested.where(leads), ["doc_id"])
+    return kept.union(top_per_group(rivals, ["doc_id"], ["row.text"], 1, "place").select("row.*"))
 
 
 def link_fingerprints(printed: DataFrame, max_distance: int = 3) -> DataFrame:

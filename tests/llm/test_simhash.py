@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farewright.llm import simhash
 from farewright.llm.queries import simhash_near_duplicates
 from farewright.sources.tables import small_table
-from tests.compare import rows_of
+from tests.compare import physical_plan, rows_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     document,
@@ -93,7 +93,15 @@ def test_texts_that_share_an_id_join_their_groups(spark):
     assert set(rows_of(found.drop("fingerprint"))) == {(1, 1), (2, 1), (3, 1), (4, 4), (None, None)}
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_dropping_a_few_documents_shuffles_no_text(spark):
+    kept = simhash.drop_near_duplicates(texts_frame(spark, ["a b c", "A B C", "d e f"]))
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert sorted(row.text for row in kept.collect()) == ["a b c", "d e f"]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_one_row_of_each_group_stays(spark, settings, broadcast_limit):
+    settings("spark.farewright.broadcastLimitBytes", broadcast_limit)
     text, other = (prose(random.Random(seed), "aa", 5000) for seed in (1, 2))
     rows = [(4, text), (4, text), (9, f"{text} more"), (6, text.upper()), (7, other), (None, text)]
     docs = frame(spark, (document(*row) for row in [*rows, (2, None), (3, " ")]))
