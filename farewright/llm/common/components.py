@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewright.operators.joins import lookup_join
-from farewright.sources.workspace import Scratch
+from farewright.sources.workspace import Scratch, materialize
 
 
 def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,16 +30,48 @@ def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from an ``id`` to a smaller ``root`` into each id's smallest reachable root.
 
-    The smallest id of a component gets no row. Small-star and large-star steps alternate
-    (Kiveris et al., 2014), so long chains need few passes and the links never multiply. A hub
-    never meets its links in one task: minima are taken on the map side, and are then looked up by
-    a measured broadcast or with hot keys salted. Every step is a stored table.
+    The smallest id of a component gets no row. Each id is first merged into its least root. That
+    settles pairs, cliques and stars, which most groups of duplicates are, so only the bridges
+    between different roots go through repeated passes.
+
+    A hub never meets its links in one task: minima are taken on the map side, and are then looked
+    up by a measured broadcast or with hot keys salted. Every step is a stored table.
     """
     scratch = Scratch(links.sparkSession)
-    links = scratch.store(links.where(F.col("id") != F.col("root")).distinct(), "links")
+    with Scratch(links.sparkSession) as interim:
+        links = interim.store(links.where(F.col("id") != F.col("root")).distinct(), "links")
+        least = materialize(_least_roots(links), "least-roots")
+        bridges = scratch.store(_bridges(links, least, interim), "bridges")
+    merged = _merge_stars(bridges, scratch)
+    followers = lookup_join(least, merged.withColumnRenamed("id", "least"), ["least"], "left")
+    leaders = merged.join(least, "id", "anti")
+    return followers.select("id", F.coalesce("root", "least").alias("root")).union(leaders)
+
+
+def _least_roots(links: DataFrame) -> DataFrame:
+    return links.groupBy("id").agg(F.min("root").alias("least"))
+
+
+def _bridges(links: DataFrame, least: DataFrame, scratch: Scratch) -> DataFrame:
+    """The links that remain when both ends move to their least root, where they have one."""
+    halfway = lookup_join(links, least, ["id"]).select(F.col("least").alias("near"), "root")
+    halfway, near, far = scratch.store(halfway, "links"), F.col("near"), F.coalesce("least", "root")
+    return (
+        lookup_join(halfway, least.withColumnRenamed("id", "root"), ["root"], "left")
+        .where(near != far)
+        .select(F.greatest(near, far).alias("id"), F.least(near, far).alias("root"))
+        .distinct()
+    )
+
+
+def _merge_stars(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Alternate small-star and large-star steps (Kiveris et al., 2014) until no link moves.
+
+    Long chains need few passes, and the links never multiply.
+    """
     unsettled = links
     while not unsettled.isEmpty():
-        least = scratch.store(links.groupBy("id").agg(F.min("root").alias("least")), "least-roots")
+        least = scratch.store(_least_roots(links), "least-roots")
         stars = scratch.store(_small_star(links, least), "stars")
         links = scratch.store(_large_star(stars, least), "links")
         scratch.keep_only(links)

@@ -1,6 +1,6 @@
 import operator
 import random
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farewright.llm.common import tasks, token_ids
+from farewright.llm.common import components, tasks, token_ids
 from farewright.llm.common.columns import running, whole_text
 from farewright.llm.common.components import connected_components, local_roots
 from farewright.llm.common.samples import labelled_sample
@@ -69,6 +69,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_links(spark):
     rng = random.Random(3)
     links = [
         *pairwise(rng.sample(range(200), 200)),
+        *pairwise(range(500, 600)),
         *((2000, spoke) for spoke in range(1000, 1500)),
         *((rng.randrange(3000, 3300), rng.randrange(3000, 3300)) for _ in range(150)),
     ]
@@ -78,6 +79,14 @@ def test_components_of_a_long_chain_a_hub_and_loose_links(spark):
     assert found == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+def test_pairs_cliques_and_stars_need_no_repeated_pass(spark, stop_at):
+    passes = stop_at(components, "_small_star", 0)
+    links = [(1, 2), *combinations(range(10, 20), 2), *((30, spoke) for spoke in range(31, 40))]
+    table = small_table(spark, links, "root long, id long")
+    expected = [(2, 1), *((at, at // 10 * 10) for at in [*range(11, 20), *range(31, 40)])]
+    assert sorted(rows_of(connected_components(table))) == expected and not passes
+
+
 def test_a_labelled_sample_is_bounded_and_independent_of_layout(spark):
     docs = texts_frame(spark, map(str, range(500)))
     labels = docs.select("doc_id", F.when(F.col("doc_id") % 2 == 0, 1).alias("good"))
