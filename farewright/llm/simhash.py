@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewright.functions import draws
 from farewright.llm.common.components import connected_components, local_roots
 from farewright.llm.common.tasks import from_text, supply_library
 from farewright.llm.common.words import hash_strings
@@ -42,6 +43,7 @@ BLOCK_ROWS = 512
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 _PENDING_LINKS = 2**19
+_COUNTED_PER_BLOCK = 32
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -171,8 +173,7 @@ def _links(distinct: DataFrame, max_distance: int, scratch: Scratch) -> DataFram
     firsts, masks = (np.array(part, np.uint64) for part in zip(*chain_keys(max_distance)))
     masked = (F.col("fingerprint").bitwiseAND(mask) for mask in masks.view(np.int64).tolist())
     keyed = distinct.select("*", F.posexplode(F.array(*masked)).alias("chain", "key"))
-    sizes = keyed.groupBy("chain", "key").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    crowded = scratch.store(sizes.where(F.col("blocks") > 1), "crowded-buckets")
+    crowded = scratch.store(_crowded_buckets(keyed), "crowded-buckets")
 
     # A tile is two blocks of a crowded bucket, or all of an ordinary one.
     blocks = F.coalesce("blocks", F.lit(1))
@@ -195,6 +196,17 @@ def _links(distinct: DataFrame, max_distance: int, scratch: Scratch) -> DataFram
     return tiles.mapInArrow(link, "id long, root long")
 
 
+def _crowded_buckets(keyed: DataFrame) -> DataFrame:
+    """The buckets that are cut, and into how many ``blocks``.
+
+    Sizes are estimated, because counting them would shuffle every key a second time. They only
+    divide the work: all pairs of a bucket are compared, whatever its number of blocks.
+    """
+    is_counted = draws.uniform("bucket-sizes", "fingerprint") * BLOCK_ROWS < _COUNTED_PER_BLOCK
+    blocks = F.ceil(F.count("*") / _COUNTED_PER_BLOCK).alias("blocks")
+    return keyed.where(is_counted).groupBy("chain", "key").agg(blocks).where(F.col("blocks") > 1)
+
+
 def _tile_numbers(rows: np.ndarray) -> np.ndarray:
     opens_tile = (rows[1:, :3] != rows[:-1, :3]).any(axis=1)
     return np.concatenate([[0], np.cumsum(opens_tile)])

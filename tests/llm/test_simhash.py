@@ -75,6 +75,14 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, distance):
     assert dict(rows_of(found)) == plain_groups(prints, distance)
 
 
+def test_a_crowded_bucket_gets_blocks_of_about_the_right_size_and_others_stay_whole(spark):
+    row, crowd = F.col("id"), 100 * simhash.BLOCK_ROWS
+    key = F.when(row < crowd, -1).otherwise(row % 1000)
+    keyed = spark.range(3 * crowd).withColumns({"chain": F.lit(0), "key": key, "fingerprint": row})
+    (bucket,) = simhash._crowded_buckets(keyed).collect()
+    assert bucket.key == -1 and bucket.blocks == pytest.approx(100, rel=0.1)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_the_copies_of_one_text_do_not_meet_in_one_task(spark, settings):
     settings("spark.sql.adaptive.enabled", "false")
