@@ -31,8 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from an ``id`` to a smaller ``root`` into each id's smallest reachable root.
 
     The smallest id of a component gets no row. Each id is first merged into its least root. That
-    settles pairs, cliques and stars, which most groups of duplicates are, so only the bridges
-    between different roots go through repeated passes.
+    settles every group whose members all link to its smallest id, as in pairs and cliques, so only
+    the bridges between different roots go through repeated passes.
 
     A hub never meets its links in one task: minima are taken on the map side, and are then looked
     up by a measured broadcast or with hot keys salted. Every step is a stored table.
