@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
@@ -63,6 +63,39 @@ def test_the_second_tree_takes_a_step_along_the_gradient(rows):
     assert errors_by_tree_count(model, rows) == pytest.approx(staged)
 
 
+def test_boosting_on_few_values_reads_groups_and_grows_the_trees_of_the_rows(rows, stop_at):
+    spec = replace(BOOSTED, features=("flag", "level"), max_bins=40)
+    points = assembler(spec.features).transform(rows)
+    plain = GBTRegressor(maxIter=3, maxDepth=4, maxBins=40).fit(points)
+    fits = stop_at(GBTRegressor, "fit", 0)
+    with training_set(rows, FEATURES) as train:
+        model = train.fit(spec)
+        assert [given.count() for _, given in fits] == [80] and model.fit_rows == 3000
+
+    found, expected = (
+        scored.sort("id").select("prediction").toPandas()
+        for scored in (model.predict(rows), plain.transform(points))
+    )
+    assert np.allclose(found, expected, rtol=1e-10)
+    assert np.allclose(model.ensemble.featureImportances, plain.featureImportances)
+
+
+@pytest.mark.parametrize(
+    "spec",
+    [
+        replace(FOREST, features=ON_FLAGS.features),
+        replace(ON_FLAGS, features=("level",), scaled=True),
+    ],
+    ids=["a forest", "more values than bins"],
+)
+def test_rows_stay_single_where_groups_would_change_the_trees(rows, stop_at, monkeypatch, spec):
+    monkeypatch.setattr("farewright.operators.ensembles.GLANCE_ROWS", 1)
+    fits = stop_at(GBTRegressor if spec.family == "boosted" else RandomForestRegressor, "fit", 0)
+    with training_set(rows, FEATURES) as train:
+        train.fit(spec)
+        assert [given.count() for _, given in fits] == [3000]
+
+
 def test_a_category_is_split_as_a_set_with_as_many_bins_as_it_needs(rows):
     stump = replace(BOOSTED, features=("level",), num_trees=1, max_depth=1, max_bins=25)
     odd_levels = rows.withColumn("label", F.col("level") % 2)
