@@ -1,13 +1,20 @@
 """Probing a fitted model by changing one feature at a time.
 
-Each row is scored once per variant inside the task that read it, and only sums are shuffled.
+A row, or a group of rows that a tree cannot tell apart, is scored once per variant inside the task
+that read it, and only sums are shuffled.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from typing import Any
 
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +27,82 @@ from farewright.operators.ensembles import PREDICTION, Model
 SHUFFLE_BLOCK_ROWS = 2_000
 
 
-def _score_variants(
+class _Tree:
+    """A tree's thresholds and sets of levels by vector slot, and its leaves from left to right."""
+
+    def __init__(self, root: Any) -> None:
+        self.thresholds: dict[int, list[float]] = defaultdict(list)
+        self.level_sets: dict[int, list[set[int]]] = defaultdict(list)
+        self.leaves: list[float] = []
+        self._read(root)
+
+    def _read(self, node: Any) -> None:
+        if not node.numDescendants():
+            self.leaves.append(node.prediction())
+            return
+        split = node.split()
+        if split.getClass().getSimpleName() == "ContinuousSplit":
+            insort(self.thresholds[split.featureIndex()], split.threshold())
+        else:
+            self.level_sets[split.featureIndex()].append(set(map(int, split.leftCategories())))
+        self._read(node.leftChild())
+        self._read(node.rightChild())
+
+    def classes(self, slot: int, values: Iterable[float]) -> list[int]:
+        """Number a slot's values so that those which no split tells apart share a number."""
+        thresholds, level_sets, numbers = self.thresholds[slot], self.level_sets[slot], {}
+        sides = (
+            (bisect_left(thresholds, value), *(value in left for left in level_sets))
+            for value in values
+        )
+        return [numbers.setdefault(side, len(numbers)) for side in sides]
+
+
+def _per_tree(table: list[list[float]], item_type: str) -> Column:
+    """The list for a row's ``_tree``. Sent as JSON, the table is a single constant of the plan."""
+    return F.from_json(F.lit(json.dumps(table)), f"array<array<{item_type}>>")[F.col("_tree")]
+
+
+def _cells(model: Model, trees: Sequence[_Tree], rows: DataFrame) -> DataFrame:
+    """For each ``_tree``, one stand-in for all ``_rows`` on the same side of each of its splits."""
+    features = model.spec.features
+    vector = vector_to_array(F.col(model.ensemble.getFeaturesCol()))
+    placed = model.vectorize(rows).select(*features, vector.alias("_slots"))
+    places, classes = [], []
+    for slot in range(len(features)):
+        value, place = f"_value{slot}", f"_place{slot}"
+        placed = placed.withColumn(value, F.col("_slots")[slot])
+        edges = sorted({edge for tree in trees for edge in tree.thresholds[slot]})
+        levels = {level for tree in trees for left in tree.level_sets[slot] for level in left}
+        if edges:
+            # A bucket excludes its upper bound, whereas a split's left side includes the threshold.
+            bounds = [-math.inf, *(math.nextafter(edge, math.inf) for edge in edges), math.inf]
+            placed = Bucketizer(splits=bounds, inputCol=value, outputCol=place).transform(placed)
+            examples = [*edges, math.inf]
+        elif levels:
+            examples = range(max(levels) + 1)
+            placed = placed.withColumn(place, F.when(F.col(value) % 1 == 0, F.col(value)))
+        else:
+            continue
+        numbers = _per_tree([tree.classes(slot, examples) for tree in trees], "int")
+        at = F.col("_places")[len(places)]
+        # A level outside the table cannot be mistaken for a number in it, and is a class by itself.
+        classes.append(F.coalesce(F.get(numbers, at), at).alias(f"_class{slot}"))
+        places.append(F.col(place).try_cast("int"))
+
+    # Rows that no tree tells apart are counted first, so that fewer are copied for every tree.
+    stand_in = [F.min(name).alias(name) for name in features]
+    alike = placed.groupBy(F.array(*places).alias("_places"))
+    counted = alike.agg(F.count("*").alias("_rows"), *stand_in)
+    by_tree = counted.withColumn("_tree", F.explode(F.lit(list(range(len(trees))))))
+    cells = by_tree.groupBy("_tree", *classes).agg(F.sum("_rows").alias("_rows"), *stand_in)
+    return cells.select("_tree", "_rows", *features).repartition(shuffle_tasks(rows.sparkSession))
+
+
+def _with_variants(
     model: Model, rows: DataFrame, variants: Sequence[tuple[str, Column]]
 ) -> DataFrame:
-    """Each row scored once per ``(feature, new value)``, whose position is given as ``variant``."""
+    """Each row once per ``(feature, new value)``, whose position is given as ``variant``."""
     features = model.spec.features
     slots = F.lit([features.index(feature) for feature, _ in variants])
     values = F.posexplode(F.array(*(value.cast("double") for _, value in variants)))
@@ -33,16 +112,31 @@ def _score_variants(
         )
         for slot, name in enumerate(features)
     }
-    return model.predict(rows.select("*", values.alias("variant", "_value")).withColumns(changed))
+    return rows.select("*", values.alias("variant", "_value")).withColumns(changed)
 
 
 def mean_predictions(
     model: Model, rows: DataFrame, settings: Iterable[tuple[str, float]]
 ) -> dict[tuple[str, float], float]:
-    """Partial dependence: the mean prediction when one feature is set to one value in all rows."""
+    """Partial dependence: the mean prediction when one feature is set to one value in all rows.
+
+    Rows that agree on every split of a tree reach the same leaf whatever one feature is set to.
+    They are counted in one pass, so the scoring grows with the trees and not with the rows.
+    """
     distinct = sorted(set(settings))
     variants = [(feature, F.lit(value)) for feature, value in distinct]
-    means = _score_variants(model, rows, variants).groupBy("variant").agg(F.avg(PREDICTION))
+    ensemble = model.ensemble
+    # PySpark does not wrap tree nodes, so they are read from the model's JVM side.
+    trees = [_Tree(tree.rootNode()) for tree in ensemble._java_obj.trees()]
+    changed = model.vectorize(_with_variants(model, _cells(model, trees, rows), variants))
+    reached = ensemble.transform(changed, {ensemble.leafCol: "_leaves"})
+
+    weighted = zip(trees, ensemble.treeWeights, strict=True)
+    leaves = [[weight * value for value in tree.leaves] for tree, weight in weighted]
+    leaf = vector_to_array(F.col("_leaves"))[F.col("_tree")].cast("int")
+    tree_mean = F.sum(_per_tree(leaves, "double")[leaf] * F.col("_rows")) / F.sum("_rows")
+    added_up = 1 if model.spec.family == "forest" else len(trees)
+    means = reached.groupBy("variant").agg(tree_mean * added_up)
     return {distinct[variant]: mean for variant, mean in means.collect()}
 
 
@@ -70,7 +164,7 @@ def shuffled_errors(
     shuffled = with_shuffled(rows.select(key, *features, label), features, key)
     unchanged = (features[0], F.col(features[0]))
     variants = [unchanged, *((name, F.col("shuffled")[name]) for name in features)]
-    squares = _score_variants(model, shuffled, variants).select(
+    squares = model.predict(_with_variants(model, shuffled, variants)).select(
         "variant", squared_error(label, PREDICTION).alias("square")
     )
     # One aggregate row adds up all variants in the same order, so equal errors give equal sums.

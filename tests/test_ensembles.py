@@ -161,6 +161,35 @@ def test_partial_dependence_equals_rescoring_the_changed_rows(rows, spec):
     assert found == pytest.approx(dict(zip(points, expected, strict=True)))
 
 
+@pytest.mark.parametrize(
+    "spec", [FOREST, BOOSTED, replace(FOREST, scaled=True)], ids=["forest", "boosted", "scaled"]
+)
+def test_partial_dependence_scores_rows_that_a_tree_cannot_tell_apart_once(rows, stop_at, spec):
+    model = fit_model(spec, rows)
+    # The new rows also lie exactly on a threshold, and have levels that the model never saw.
+    many = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(19)))).withColumns(
+        {
+            "amount": F.expr("amount + copy / 7"),
+            "other_flag": F.expr("copy % 3 / 2"),
+            "level": F.expr("level + copy % 2"),
+        }
+    )
+    points = [("amount", 55.5), ("level", 3.0), ("other_flag", 0.5)]
+    changed = (model.predict(many.withColumn(name, F.lit(value))) for name, value in points)
+    expected = [scored.agg(F.avg("prediction")).first()[0] for scored in changed]
+
+    scorings = stop_at(type(model.ensemble), "transform", 0)
+    found = mean_predictions(model, many, points)
+    assert found == pytest.approx(dict(zip(points, expected, strict=True)), rel=1e-10)
+    assert 0 < sum(call[1].count() for call in scorings) < many.count() / 2
+
+
+def test_partial_dependence_of_trees_without_a_split_is_flat(rows):
+    model = fit_model(FOREST, rows.withColumn("label", F.lit(130.0)))
+    assert mean_predictions(model, rows, [("amount", 1.0)]) == {("amount", 1.0): 130}
+    assert mean_predictions(model, rows.where("id < 0"), [("amount", 1.0)]) == {}
+
+
 @both_families
 def test_contributions_add_up_to_the_prediction(rows, spec):
     parts = ["baseline", *(f"{name}_contribution" for name in FEATURES)]
