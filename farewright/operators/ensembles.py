@@ -225,11 +225,16 @@ def training_set(rows: DataFrame, features: Sequence[str]) -> Iterator[TrainingS
 
     The vector of ``features`` is stored with them; a model with other features assembles its own.
     Spark draws bins and bootstrap samples partition by partition. Rows that have a ``row_key`` are
-    therefore laid out by it, and give the same model however they were read.
+    therefore laid out by it, and give the same model however they were read. Other rows keep their
+    partitions unless one has over twice a task's share: a scan packs narrow rows by the million.
     """
-    size = rows.count()
+    partitions = rows.select(F.spark_partition_id().alias("partition")).groupBy("partition").count()
+    size, largest = partitions.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    tasks = task_count(size)
     if ROW_KEY in rows.columns:
-        rows = in_key_order(rows, task_count(size))
+        rows = in_key_order(rows, tasks)
+    elif largest > 2 * size / tasks:
+        rows = rows.repartition(tasks)
     points = assembler(features).transform(rows)
     # Boosting pairs rows with their errors by position, so a lost partition must come back in the
     # same order. The checkpoint sees to that.

@@ -139,6 +139,14 @@ def test_keyed_rows_give_the_same_model_however_they_are_laid_out(rows, spec):
     assert one == pytest.approx(other, rel=1e-12)
 
 
+@pytest.mark.parametrize(("read_by", "stored_in"), [(1, 5), (3, 3)])
+def test_rows_without_a_key_are_dealt_anew_only_from_crowded_partitions(spark, read_by, stored_in):
+    with training_set(spark.range(0, 150_000, 1, read_by), ["id"]) as train:
+        sizes = train.rows.groupBy(F.spark_partition_id()).count().collect()
+        assert [size for _, size in sizes] == [150_000 // stored_in] * stored_in
+        assert train.size == train.rows.distinct().count() == 150_000
+
+
 @both_families
 def test_importances_find_the_feature_that_matters(rows, spec):
     model = fit_model(spec, rows)
