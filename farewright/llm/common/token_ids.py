@@ -6,10 +6,9 @@ Ids are little-endian unsigned integers of two bytes where the vocabulary allows
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -17,11 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 MEMO_BYTES = 48 * 2**20
 
-_MEMO = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_WORDS_PER_CALL = 128
+_DIGEST_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SPACING_PROBE = " It's 42.\tA\x0bb\x0cc\r\n\n e\u0301 \u0301 -  - 'll ΟΔΟΣ 東京 New York "
 
 # A plain word is Latin, Greek or Cyrillic letters, followed by any of these marks.
@@ -44,19 +44,65 @@ def ids_crc32(packed: str, count: str) -> Column:
     return F.arrow_udf(digest, "long")(packed, count)
 
 
+def _digests(words: pa.Array) -> np.ndarray:
+    """A number from each word's size and its first, middle and last eight bytes."""
+    sizes = pc.binary_length(words).to_numpy().astype(np.int64)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0]
+    content = joined.as_buffer().to_pybytes() + bytes(8)
+    eight_bytes = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+    starts, spare = np.cumsum(sizes) - sizes, np.maximum(sizes - 8, 0)
+    bits_beyond = (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
+    digests = sizes.astype(np.uint64)
+    for at in (starts, starts + spare // 2, starts + spare):
+        digests = (digests ^ digests >> 32 ^ eight_bytes[at] << bits_beyond) * _DIGEST_FACTOR
+    return digests
+
+
+class _Memo:
+    """Words with their packed ids. A word is found by its digest, and then compared in full."""
+
+    def __init__(self) -> None:
+        # The empty word has no ids. Its entry stays last, so that every search ends at an entry.
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._digests, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that is held."""
+        return sum(part.nbytes for part in (self._words, self._ids, self._digests, self._rows))
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of distinct words, encoding only those that are not remembered."""
+        digests = _digests(words)
+        order = np.argsort(digests)
+        places = np.searchsorted(self._digests, digests[order])
+        row = np.empty(len(words), np.int32)
+        row[order] = self._rows[places]
+        is_new = pc.not_equal(self._words.take(row), words).to_numpy(zero_copy_only=False)
+        if is_new.any():
+            new_words, ranks = words.filter(is_new), np.flatnonzero(is_new[order])
+            row[is_new] = len(self._words) + np.arange(len(new_words))
+            self._ids = pa.concat_arrays([self._ids, encode(new_words)])
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._digests = np.insert(self._digests, places[ranks], digests[order[ranks]])
+            self._rows = np.insert(self._rows, places[ranks], row[order[ranks]])
+        return self._ids.take(row)
+
+
 class TokenEncoder:
     """Encodes texts without added special tokens and closes each with ``end_id``.
 
     It carries the tokenizer file's content, so executors need no copy of the file. Two short cuts
     give the same ids several times faster, and each is taken only if a probe of the tokenizer
     allows it: distinct words are encoded once and remembered, and plain words go straight to the
-    tokenizer's model. Broadcast the encoder, and what it remembers lasts from task to task.
+    tokenizer's model, many in one call. Broadcast the encoder, and what it remembers lasts from
+    task to task.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._end_id = end_id
-        self._known = _MEMO.empty_table()
+        self._known = _Memo()
 
     @cached_property
     def id_type(self) -> np.dtype:
@@ -69,7 +115,7 @@ class TokenEncoder:
         if self._drops_white_space:
             words = pc.ascii_split_whitespace(texts)
             coded = words.values.dictionary_encode()
-            per_word = self._recall(coded.dictionary).take(coded.indices)
+            per_word = self._word_ids(coded.dictionary).take(coded.indices)
             per_text = pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"")
             packed = per_text.to_numpy(zero_copy_only=False)
         else:
@@ -95,41 +141,74 @@ class TokenEncoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, self.id_type)
 
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of words. A plain word's letters and marks are remembered apart."""
+        stems, marks = pc.ascii_rtrim(words, _MARKS), self._after_letters(words)
+        in_word, in_stem, in_marks = (
+            pc.binary_length(part).to_numpy() for part in (words, stems, marks)
+        )
+        marked = pa.array((in_marks > 0) & (in_stem + in_marks == in_word))
+        parts = [pc.if_else(marked, stems, words), marks.filter(marked)]
+        ids = self._recall(pa.concat_arrays(parts))
+        of_stems, of_marks = ids[: len(words)], ids[len(words) :]
+        joined = pc.binary_join_element_wise(of_stems.filter(marked), of_marks, b"")
+        return pc.replace_with_mask(of_stems, marked, joined)
+
+    def _after_letters(self, words: pa.Array) -> pa.Array:
+        return pc.utf8_ltrim(words, "".join(map(chr, self._plain_spelling)))
+
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct words, encoding only those that are not remembered."""
-        known = self._known if self._known.nbytes <= MEMO_BYTES else _MEMO.empty_table()
-        places = pc.index_in(known["word"], words)
-        row = np.full(len(words), -1)
-        row[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        new = np.flatnonzero(row < 0)
-        row[new] = len(known) + np.arange(len(new))
-
-        new_words = words.take(new)
-        new_ids = list(map(self._word_encoder, new_words.to_numpy(zero_copy_only=False)))
-        self._known = pa.concat_tables([known, pa.table([new_words, new_ids], schema=_MEMO)])
-        return self._known["ids"].combine_chunks().take(row)
+        if self._known.nbytes > MEMO_BYTES:
+            self._known = _Memo()
+        coded = words.dictionary_encode()
+        return self._known.recall(coded.dictionary, self._new_ids).take(coded.indices)
+
+    def _new_ids(self, words: pa.Array) -> pa.Array:
+        plain = pc.and_(pc.equal(self._after_letters(words), ""), pc.not_equal(words, ""))
+        others = pc.invert(plain)
+        in_full = [self._ids(word).tobytes() for word in words.filter(others).to_pylist()]
+        ids = pa.nulls(len(words), pa.binary())
+        ids = pc.replace_with_mask(ids, others, pa.array(in_full, pa.binary()))
+        return pc.replace_with_mask(ids, plain, self._model_ids(words.filter(plain)))
+
+    def _model_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of words that are all plain letters."""
+        cuts = [*range(0, len(words), _WORDS_PER_CALL), len(words)]
+        runs = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist()
+        spelled = [run.translate(self._plain_spelling) for run in runs]
+        if self._ends_word.any():
+            found = []
+            for run in spelled:
+                found += self._bare_model.encode_batch_fast([run], add_special_tokens=False)[0].ids
+            ids = np.array(found, self.id_type)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            # A last letter that the model does not know leaves its word without an end.
+            if len(ends) == len(words):
+                offsets = (np.append(0, ends) * ids.itemsize).astype(np.int32)
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+                return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        tokenize = self._tokenizer.model.tokenize
+        tokens = (tokenize(word.translate(self._plain_spelling)) for word in words.to_pylist())
+        packed = (np.array([it.id for it in word], self.id_type).tobytes() for word in tokens)
+        return pa.array(packed, pa.binary())
 
     @cached_property
-    def _word_encoder(self) -> Callable[[str], bytes]:
-        spelling, model, id_type = self._plain_spelling(), self._tokenizer.model, self.id_type
-
-        def in_full(word: str) -> bytes:
-            return self._ids(word).tobytes()
-
-        if not spelling:
-            return in_full
-        of_marks = lru_cache(4096)(in_full)
-        plain = re.compile(f"([{''.join(map(chr, spelling))}]+)([{_MARKS}]{{,8}})")
+    def _bare_model(self) -> Tokenizer:
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        return bare
 
-        def encode(word: str) -> bytes:
-            parts = plain.fullmatch(word)
-            if not parts:
-                return in_full(word)
-            ids = [token.id for token in model.tokenize(parts[1].translate(spelling))]
-            return np.array(ids, id_type).tobytes() + of_marks(parts[2])
-
-        return encode
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """Per id, whether it carries the model's end-of-word suffix, if the model has one."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix and not set(suffix) <= set("".join(self._plain_spelling.values())):
+            ends[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
 
+    @cached_property
     def _plain_spelling(self) -> dict[int, str]:
         """How each letter of a plain word reaches the model; nothing if that cannot be foreseen."""
         tokenizer = self._tokenizer
