@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
@@ -242,6 +243,22 @@ def test_all_folds_and_candidates_read_one_checkpoint_that_is_then_removed(spark
     assert len(checkpoints) == 1 and set(shared.rglob("rdd-*")) == before
 
 
+@pytest.mark.parametrize(
+    ("spec", "assemblies"),
+    [(FOREST, 0), (replace(BOOSTED, scaled=True), 0), (FOREST.without("flag"), 2)],
+    ids=["stored features", "scaled", "other features"],
+)
+def test_held_out_rows_are_scored_from_their_stored_vectors(rows, stop_at, spec, assemblies):
+    held_out = F.col("fold") == 0
+    model = fit_model(spec, rows.where(~held_out))
+    expected = (model.fit_rows, *model.evaluate(rows.where(held_out)))
+    with training_set(rows, FEATURES) as train:
+        fold, _ = tuning.make_folds(train, [held_out, F.col("fold") == 1])
+        assembled = stop_at(VectorAssembler, "transform", 0)
+        assert tuple(fold.validate(spec)) == pytest.approx(expected, rel=1e-12)
+        assert len(assembled) == assemblies
+
+
 def test_a_constant_label_gives_no_importance(rows):
     model = fit_model(FOREST, rows.withColumn("label", F.lit(130.0)))
     assert model.ranked_features() == [(name, 0) for name in sorted(FEATURES)]
