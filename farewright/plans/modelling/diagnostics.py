@@ -73,28 +73,35 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = TrainingTable.read(spark, data_dir, keep=["leg_id"])
     spec = BOOSTED.without("base_fare")
+    splits = {"quote": is_train(ROW_KEY), "itinerary": is_train("leg_id")}
+    rows = table.rows.withColumns(splits)
+    seen_shares = _seen_shares(rows, list(splits))
 
-    def trial(unit: str, key: str) -> tuple:
-        trained_on = is_train(key)
-        (train,) = stored.subsets(trained_on)
+    def trial(unit: str, train: TrainingSet) -> tuple:
         model = train.fit(spec)
-        test = model.evaluate(table.rows.where(~trained_on))
-        itineraries = table.rows.groupBy("leg_id").agg(
-            F.bool_or(trained_on).cast("int").alias("seen"), F.count_if(~trained_on).alias("tested")
-        )
-        seen = F.try_divide(F.sum(F.col("seen") * F.col("tested")), F.sum("tested"))
-        (seen_share,) = itineraries.agg(seen).first()
-        return (unit, model.fit_rows, test.rows, seen_share, test.r2, test.rmse)
+        test = model.evaluate(rows.where(~F.col(unit)))
+        return (unit, model.fit_rows, test.rows, seen_shares[unit], test.r2, test.rmse)
 
-    with training_set(table.rows, spec.features) as stored, table.pool() as pool:
+    with training_set(rows.drop("leg_id"), spec.features) as stored, table.pool() as pool:
         return small_table(
             spark,
-            pool.map(trial, ("quote", "itinerary"), (ROW_KEY, "leg_id")),
+            pool.map(trial, splits, stored.subsets(*map(F.col, splits))),
             "split_by string, train_rows bigint, test_rows bigint, seen_share double,"
             " r2 double, rmse double",
         )
 
 
+def _seen_shares(rows: DataFrame, flags: list[str]) -> dict[str, float | None]:
+    """For each flag that marks training rows, the share of the others whose itinerary has one."""
+    tested = {flag: F.count_if(~F.col(flag)) for flag in flags}
+    itineraries = rows.groupBy("leg_id").agg(
+        *(tested[flag].alias(f"{flag}_tested") for flag in flags),
+        *((F.bool_or(flag).cast("int") * tested[flag]).alias(f"{flag}_seen") for flag in flags),
+    )
+    shares = (F.try_divide(F.sum(f"{flag}_seen"), F.sum(f"{flag}_tested")) for flag in flags)
+    return dict(zip(flags, itineraries.agg(*shares).first(), strict=True))
+
+
 def unpriced_label_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what the boosted model loses by training on quotes that have no real fare.
 

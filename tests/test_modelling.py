@@ -29,6 +29,7 @@ from farewright.plans.serving.fare_model import FareModel
 from farewright.plans.serving.tree_export import export_model_trees
 from farewright.schemas import FARE_QUOTES
 from farewright.sources.versions import published_folder, read_published
+from farewright.sources.workspace import Scratch
 from tests.compare import (
     assert_matches_sql,
     assert_same_rows,
@@ -243,6 +244,17 @@ def test_a_split_by_quote_flatters_the_model(spark, data_dir, history, sizes):
     assert by_quote.r2 > by_itinerary.r2
 
 
+def test_both_splits_share_one_grouping_and_no_fit_reads_itinerary_ids(spark, tmp_path, stop_at):
+    quotes = [quote(leg_id=f"leg{at % 20}") for at in range(400)]
+    data_dir = write_tables(tmp_path, fare_quotes=quotes)
+    checkpoints = stop_at(Scratch, "checkpoint", 0)
+    groupings = stop_at(type(spark.range(1)), "groupBy", 0)
+    result = diagnostics.split_leakage(spark, data_dir).collect()
+    assert [(row.split_by, row.seen_share) for row in result] == [("quote", 1), ("itinerary", 0)]
+    assert ["leg_id" in rows.columns for _, rows in checkpoints] == [False]
+    assert [str(key) for _, *keys in groupings for key in keys].count("leg_id") == 1
+
+
 def test_zero_filled_labels_pull_predictions_down(spark, tmp_path):
     quotes = [quote(total_fare=fare) for fare in (130.0, 130.0, None, math.nan)] * 250
     data_dir = write_tables(tmp_path, fare_quotes=quotes)
