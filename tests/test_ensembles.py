@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -264,6 +265,25 @@ def test_a_constant_label_gives_no_importance(rows):
     assert model.ranked_features() == [(name, 0) for name in sorted(FEATURES)]
 
 
+def test_a_fit_on_other_features_assembles_each_row_once(spark, rows, stop_at):
+    spec = FOREST.without("constant")
+    expected = fit_model(spec, rows).evaluate(rows)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    fits = stop_at(RandomForestRegressor, "fit", 0)
+    with training_set(rows, FEATURES) as train:
+        watched = replace(train, stored=train.stored.withColumn("amount", counted("amount")))
+        model = watched.fit(spec)
+        assert reads.value == 3000
+        assert [given.storageLevel for _, given in fits] == [StorageLevel.NONE]
+    assert model.evaluate(rows).rmse == pytest.approx(expected.rmse, rel=1e-12)
+
+
 def test_nothing_to_fit_on_and_unknown_families_are_refused(rows):
     with pytest.raises(ValueError, match="no rows"):
         fit_model(FOREST, rows.limit(0))
